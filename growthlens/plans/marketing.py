@@ -140,18 +140,27 @@ def acquisition_kpis(subs: DataFrame, ads: DataFrame, duration: str = SEVEN_DAY_
     the dollar price of charges within ``days`` of an offer; conversions
     are distinct converting subscriptions, so the rate never exceeds 100.
     """
+    return kpi_metrics(offer_payments(subs, duration, days), cohort_spend(ads, platform))
+
+
+def offer_payments(subs: DataFrame, duration: str = SEVEN_DAY_OFFER, days: int = FOLLOW_UP_DAYS) -> DataFrame:
+    """Per distinct offer (subs_id, day, country): free-trial flag, charges within ``days`` and their dollars."""
     offers = offer_rows(subs, duration)
     per_offer = offers.groupBy("subs_id", "offer_event_date", "country").agg(
         F.max(F.col("subscription_offer_type") == FREE_TRIAL).alias("_free_trial"))
     revenue = offer_revenue(subs, offers, F.col("status") == CHARGED, days)
-    per = per_offer.join(revenue, ["subs_id", "offer_event_date"], "left")
+    return per_offer.join(revenue, ["subs_id", "offer_event_date"], "left")
+
+
+def kpi_metrics(per: DataFrame, spend: DataFrame) -> DataFrame:
+    """Corrected cohort metrics from per-offer payments and per-cohort spend."""
     cohorts = per.groupBy("offer_event_date", "country").agg(
         F.count("subs_id").alias("N"),
         F.count(F.when(F.col("_free_trial") & F.col("subs_id").isNotNull(), 1)).alias("T"),
         F.count(F.when(F.col("events") > 0, 1)).alias("C"),
         F.coalesce(F.sum("usd"), F.lit(0).cast("decimal(38,8)")).alias("G"),
     )
-    joined = cohorts.join(cohort_spend(ads, platform), ["offer_event_date", "country"], "left")
+    joined = cohorts.join(spend, ["offer_event_date", "country"], "left")
     return joined.select(
         "country",
         "offer_event_date",

@@ -201,6 +201,11 @@ def trial_conversion(subs: DataFrame, duration: str = SEVEN_DAY_OFFER, days: int
     local-currency ``customer_price``, and a cohort with no match has nulls.
     """
     per = offer_conversions(subs, F.col("event_type") == CONVERSION_EVENT, duration, days)
+    return conversion_cohorts(per)
+
+
+def conversion_cohorts(per: DataFrame) -> DataFrame:
+    """Cohort rows of ``trial_conversion`` from per-offer rows of ``offer_conversions``."""
     cohorts = per.groupBy("offer_event_date", "country").agg(
         F.count("subs_id").alias("free_7dt"),
         F.sum(F.col("repeats") * F.col("c")).alias("purchase_from_7dt_10d"),
