@@ -430,3 +430,16 @@ def discount_vs_full_price(spark: SparkSession, folder: str) -> DataFrame:
 def shop_report(spark: SparkSession, folder: str) -> DataFrame:
     """The whole e-commerce report in long form: (section, label, metric, value)."""
     return commerce.shop_report(shop(spark, folder))
+
+
+# ------------------------------------------------------------------ database
+
+def publish_subscriptions_to_database(spark: SparkSession, folder: str, url: str, table: str,
+                                      properties: dict[str, str]) -> DataFrame:
+    """Load the subscription export and copy it into a database table over JDBC."""
+    from growthlens.sources.jdbc import publish_table
+    loaded = load_subscriptions(spark, folder, preview=False)
+    back = publish_table(loaded, url, table, properties,
+                         schemas.SUBSCRIPTION_WIDTHS | schemas.SUBSCRIPTION_DATE_TEXT_WIDTHS)
+    return back.select("id", "subs_id", "event_date", "country", "customer_price", "customer_price_usd",
+                       "developer_proceeds_usd", "status", "event_type")
