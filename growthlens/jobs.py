@@ -17,7 +17,7 @@ from growthlens import schemas
 from growthlens.functions import lenient_date
 from growthlens.operators.ids import with_dense_id
 from growthlens.operators.profiling import profile
-from growthlens.operators.validation import list_violations, width_violations
+from growthlens.operators.validation import any_too_wide, list_violations
 from growthlens.plans import commerce, fx, marketing
 from growthlens.plans import subscriptions as subs_plans
 from growthlens.plans.ingest import (
@@ -72,7 +72,7 @@ def subscription_checks() -> dict:
         F.col(c).isNotNull() & F.try_to_date(F.col(c), "yyyy-MM-dd").isNull()
         for c in ("event_date", "report_date")])
     return {
-        "too_wide": F.size(width_violations(text)) > 0,
+        "too_wide": any_too_wide(text),
         "bad_day": bad_day,
         "int_overflow": (out_of_int_range("developer_proceeds") | out_of_int_range("developer_proceeds_usd")
                          | out_of_int_range("units")),
@@ -92,7 +92,7 @@ def load_subscriptions(spark: SparkSession, folder: str, table: str = SUBSCRIPTI
 
 def ad_spend_checks() -> dict:
     """Row checks an ad-spend export must pass before the table is replaced."""
-    return {"too_wide": F.size(width_violations(schemas.AD_SPEND_WIDTHS)) > 0}
+    return {"too_wide": any_too_wide(schemas.AD_SPEND_WIDTHS)}
 
 
 def load_ad_spend(spark: SparkSession, folder: str, table: str = AD_SPEND_TABLE,

@@ -24,6 +24,15 @@ def width_violations(widths: dict[str, int]) -> Column:
                                                  x["length"].alias("length")))
 
 
+def any_too_wide(widths: dict[str, int]) -> Column:
+    """Per row: true when some value is longer than its declared width (no arrays built)."""
+    over = [F.coalesce(F.length(F.col(n)) > w, F.lit(False)) for n, w in widths.items()]
+    out = over[0]
+    for c in over[1:]:
+        out = out | c
+    return out
+
+
 def count_violations(widths: dict[str, int]) -> Column:
     """Aggregate: number of values over their width."""
     conds = [F.when(F.length(F.col(n)) > w, 1).otherwise(0) for n, w in widths.items()]

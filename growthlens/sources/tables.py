@@ -67,6 +67,9 @@ def validated_with_ids(df: DataFrame, checks: dict[str, Column], what: str) -> D
     """
     extra = {f"_gl_{k}": F.sum(F.when(v, 1).otherwise(0)) for k, v in checks.items()}
     numbered, per_partition = with_dense_id(df, "id", extra)
+    # One small row per input partition; kept so the write reuses the counts
+    # of the validation pass (recomputed from lineage if an executor is lost).
+    per_partition.cache()
     if extra:
         totals = per_partition.agg(*[F.coalesce(F.sum(k), F.lit(0)).alias(k) for k in extra]).first()
         problems = {k[4:]: totals[k] for k in extra if totals[k]}

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from growthlens import schemas
 from growthlens.operators.ids import with_dense_id
-from growthlens.operators.validation import width_violations
+from growthlens.operators.validation import any_too_wide
 from growthlens.plans import marketing
 from growthlens.plans import subscriptions as subs_plans
 from growthlens.plans.ingest import flatten_fx, parsed_fx_responses, typed_ad_spend, typed_subscriptions
@@ -64,7 +64,7 @@ def _append_with_ids(batch: DataFrame, batch_id: int, root: str, widths: dict[st
                      typer) -> None:
     """Validate a batch, number it after all earlier batches, and write it once."""
     spark = batch.sparkSession
-    bad = batch.where(F.size(width_violations(widths)) > 0).limit(1).count()
+    bad = batch.where(any_too_wide(widths)).limit(1).count()
     if bad:
         raise LoadValidationError(f"{what}: batch {batch_id} holds values wider than the table allows")
     ledger = read_batches(spark, f"{root}/ledger", extend(_LEDGER, ("batch", T.LongType())))
