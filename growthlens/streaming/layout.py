@@ -17,6 +17,11 @@ from pyspark.sql import types as T
 from growthlens.session import checkpoint_dir
 
 
+# Version of the folder layout below; part of every stream folder name, so
+# state written by an older layout is never resumed by newer code.
+LAYOUT_VERSION = "l2"
+
+
 def extend(schema: T.StructType, *fields: tuple[str, T.DataType]) -> T.StructType:
     """A copy of ``schema`` with nullable ``fields`` appended (``StructType.add`` mutates)."""
     return T.StructType(list(schema.fields) + [T.StructField(n, t, True) for n, t in fields])
@@ -31,7 +36,7 @@ def stream_root(spark: SparkSession, job: str, source: str) -> str:
     """
     base = checkpoint_dir(spark) or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_streams"
     tag = xxhash.xxh64_hexdigest(source.rstrip("/"))[:12]
-    return f"{base.rstrip('/')}/{job}-{tag}"
+    return f"{base.rstrip('/')}/{job}-{LAYOUT_VERSION}-{tag}"
 
 
 def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: list[str] | None = None) -> None:
