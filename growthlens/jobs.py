@@ -284,7 +284,7 @@ def daily_ad_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def acquisition_kpis_joined(spark: SparkSession, folder: str) -> DataFrame:
-    """Marketing metrics as the original joined query counts them (fan-out included)."""
+    """Marketing metrics as a join of raw offer, charge and ad rows counts them (fan-out included)."""
     return marketing.acquisition_kpis_joined(subscriptions(spark, folder), ad_spend(spark, folder))
 
 

@@ -77,13 +77,13 @@ def _metric(value: Column) -> Column:
 
 def acquisition_kpis_joined(subs: DataFrame, ads: DataFrame, duration: str = SEVEN_DAY_OFFER,
                             days: int = FOLLOW_UP_DAYS, platform: str = "IOS") -> DataFrame:
-    """Marketing metrics exactly as the original joined query produces them, fan-out included.
+    """Marketing metrics as a join of raw rows counts them, fan-out included.
 
-    That query joins raw offer rows, their charge groups and raw ad rows
-    before summing, so each measure is multiplied by the row counts of the
-    other sides.  The same numbers are computed here from per-cohort
-    aggregates (R = offer rows after the charge join, M = ad rows), without
-    building the R*M rows.  Prefer ``acquisition_kpis`` for decisions.
+    Joining raw offer rows, their charge groups and raw ad rows before
+    summing multiplies each measure by the row counts of the other sides.
+    These numbers are computed here from per-cohort aggregates (R = offer
+    rows after the charge join, M = ad rows), without building the R*M
+    rows.  Prefer ``acquisition_kpis`` for decisions.
     """
     per = offer_conversions(subs, F.col("status") == CHARGED, duration, days)
     cohorts = per.groupBy("offer_event_date", "country").agg(

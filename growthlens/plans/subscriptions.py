@@ -171,7 +171,7 @@ def offer_conversions(subs: DataFrame, qualifying, duration: str = SEVEN_DAY_OFF
 
     ``repeats`` counts the offer's rows; ``c`` the distinct prices of its
     conversions (null price included) and ``g`` their non-null sum, both as
-    a single offer row sees them in the reference's left join.  Offers with
+    a single offer row sees them in a left join of offers to charge groups.  Offers with
     a null country or subs_id match nothing.
     """
     offers = offer_rows(subs, duration)
@@ -196,7 +196,7 @@ def offer_conversions(subs: DataFrame, qualifying, duration: str = SEVEN_DAY_OFF
 def trial_conversion(subs: DataFrame, duration: str = SEVEN_DAY_OFFER, days: int = FOLLOW_UP_DAYS) -> DataFrame:
     """Per offer day and country: offers, conversions within ``days``, rate and gross revenue.
 
-    Counts exactly as the original report's query: a repeated offer row
+    Counted as a left join of raw offer rows to their charge groups: a repeated offer row
     repeats its conversions, two prices are two conversions, revenue is the
     local-currency ``customer_price``, and a cohort with no match has nulls.
     """
