@@ -19,11 +19,10 @@ from growthlens.plans.ingest import ios_ad_rows
 from growthlens.plans.subscriptions import (
     CHARGED,
     FOLLOW_UP_DAYS,
-    FREE_TRIAL,
     SEVEN_DAY_OFFER,
     offer_conversions,
     offer_days,
-    offer_rows,
+    offer_summary,
 )
 from growthlens.operators.sequences import expand_days
 
@@ -116,22 +115,42 @@ def acquisition_kpis_joined(subs: DataFrame, ads: DataFrame, duration: str = SEV
     )
 
 
-def offer_revenue(subs: DataFrame, offers: DataFrame, qualifying: Column,
-                  days: int = FOLLOW_UP_DAYS) -> DataFrame:
+def charge_days(subs: DataFrame, qualifying: Column | None = None) -> DataFrame:
+    """Per (subs_id, day): number of qualifying events and their exact dollar price sum.
+
+    Both measures merge by summing, so summaries of separate slices of
+    the events can be combined later.
+    """
+    if qualifying is None:
+        qualifying = F.col("status") == CHARGED
+    return (subs.where(qualifying & F.col("subs_id").isNotNull())
+            .groupBy("subs_id", F.col("event_date").alias("day"))
+            .agg(F.count(F.lit(1)).alias("_events"), F.sum(exact("customer_price_usd")).alias("_usd")))
+
+
+def merge_charge_days(summaries: DataFrame) -> DataFrame:
+    """Combine charge-day summaries of several slices."""
+    return summaries.groupBy("subs_id", "day").agg(F.sum("_events").alias("_events"), F.sum("_usd").alias("_usd"))
+
+
+def revenue_within(offers: DataFrame, charges: DataFrame, days: int = FOLLOW_UP_DAYS) -> DataFrame:
     """Per distinct (subs_id, offer day): qualifying events within ``days`` and their dollar revenue.
 
-    Events are first summed per (subs_id, day); each offer day then meets
-    at most ``days + 1`` of those sums through an equi-join.
+    Each offer day meets at most ``days + 1`` per-day charge sums through an
+    equi-join on (subs_id, day).
     """
-    daily = (subs.where(qualifying & F.col("subs_id").isNotNull())
-             .groupBy("subs_id", F.col("event_date").alias("day"))
-             .agg(F.count(F.lit(1)).alias("_events"), F.sum(exact("customer_price_usd")).alias("_usd")))
     windows = expand_days(offer_days(offers), "offer_event_date", days)
-    return (windows.join(daily, ["subs_id", "day"])
+    return (windows.join(charges, ["subs_id", "day"])
             .groupBy("subs_id", "offer_event_date")
             .agg(F.sum("_events").alias("events"), F.sum("_usd").alias("usd")))
 
 
+def offer_revenue(subs: DataFrame, offers: DataFrame, qualifying: Column,
+                  days: int = FOLLOW_UP_DAYS) -> DataFrame:
+    """``revenue_within`` over the qualifying events of ``subs``."""
+    return revenue_within(offers, charge_days(subs, qualifying), days)
+
+
 def acquisition_kpis(subs: DataFrame, ads: DataFrame, duration: str = SEVEN_DAY_OFFER,
                      days: int = FOLLOW_UP_DAYS, platform: str = "IOS") -> DataFrame:
     """Corrected marketing metrics per offer day and country.
@@ -145,11 +164,12 @@ def acquisition_kpis(subs: DataFrame, ads: DataFrame, duration: str = SEVEN_DAY_
 
 def offer_payments(subs: DataFrame, duration: str = SEVEN_DAY_OFFER, days: int = FOLLOW_UP_DAYS) -> DataFrame:
     """Per distinct offer (subs_id, day, country): free-trial flag, charges within ``days`` and their dollars."""
-    offers = offer_rows(subs, duration)
-    per_offer = offers.groupBy("subs_id", "offer_event_date", "country").agg(
-        F.max(F.col("subscription_offer_type") == FREE_TRIAL).alias("_free_trial"))
-    revenue = offer_revenue(subs, offers, F.col("status") == CHARGED, days)
-    return per_offer.join(revenue, ["subs_id", "offer_event_date"], "left")
+    return payments_from(offer_summary(subs, duration), charge_days(subs), days)
+
+
+def payments_from(summary: DataFrame, charges: DataFrame, days: int = FOLLOW_UP_DAYS) -> DataFrame:
+    """``offer_payments`` from an offer summary and per-day charge sums."""
+    return summary.join(revenue_within(summary, charges, days), ["subs_id", "offer_event_date"], "left")
 
 
 def kpi_metrics(per: DataFrame, spend: DataFrame) -> DataFrame:

@@ -131,12 +131,36 @@ def offer_rows(subs: DataFrame, duration: str = SEVEN_DAY_OFFER) -> DataFrame:
 
 
 def offer_days(offers: DataFrame) -> DataFrame:
-    """Distinct (subs_id, offer_event_date) of offers with a subscription id."""
+    """Distinct (subs_id, offer_event_date) of offers (rows or summaries) with a subscription id."""
     return offers.where(F.col("subs_id").isNotNull()).select("subs_id", "offer_event_date").distinct()
 
 
-def converted_prices(subs: DataFrame, offers: DataFrame, qualifying, days: int = FOLLOW_UP_DAYS) -> DataFrame:
-    """Distinct (subs_id, offer_event_date, customer_price) of qualifying events within ``days`` of an offer.
+def offer_summary(subs: DataFrame, duration: str = SEVEN_DAY_OFFER) -> DataFrame:
+    """One row per distinct offer (subs_id, offer day, country): its row count and free-trial flag.
+
+    Both measures merge by summing and or-ing, so summaries of separate
+    slices of the events can be combined later.
+    """
+    return offer_rows(subs, duration).groupBy("subs_id", "offer_event_date", "country").agg(
+        F.count(F.lit(1)).alias("repeats"),
+        F.max(F.col("subscription_offer_type") == FREE_TRIAL).alias("_free_trial"),
+    )
+
+
+def merge_offer_summaries(summaries: DataFrame) -> DataFrame:
+    """Combine offer summaries of several slices into one row per offer."""
+    return summaries.groupBy("subs_id", "offer_event_date", "country").agg(
+        F.sum("repeats").alias("repeats"), F.max("_free_trial").alias("_free_trial"))
+
+
+def qualifying_prices(subs: DataFrame, qualifying) -> DataFrame:
+    """Distinct (subs_id, day, customer_price) of qualifying events with a subscription id."""
+    return (subs.where(qualifying & F.col("subs_id").isNotNull())
+            .select("subs_id", F.col("event_date").alias("day"), "customer_price").distinct())
+
+
+def prices_within(offers: DataFrame, prices: DataFrame, days: int = FOLLOW_UP_DAYS) -> DataFrame:
+    """Distinct (subs_id, offer_event_date, customer_price) of qualifying prices within ``days`` of an offer.
 
     The date-range self-join is rewritten as an equi-join on (subs_id, day):
     each distinct offer day expands to its ``days + 1`` follow-up days and
@@ -144,13 +168,16 @@ def converted_prices(subs: DataFrame, offers: DataFrame, qualifying, days: int =
     are reduced before the join, so a subscription with many events a day
     adds no pairs.
     """
-    events = (subs.where(qualifying & F.col("subs_id").isNotNull())
-              .select("subs_id", F.col("event_date").alias("day"), "customer_price").distinct())
     windows = expand_days(offer_days(offers), "offer_event_date", days)
-    return (windows.join(events, ["subs_id", "day"])
+    return (windows.join(prices.distinct(), ["subs_id", "day"])
             .select("subs_id", "offer_event_date", "customer_price").distinct())
 
 
+def converted_prices(subs: DataFrame, offers: DataFrame, qualifying, days: int = FOLLOW_UP_DAYS) -> DataFrame:
+    """``prices_within`` over the qualifying events of ``subs``."""
+    return prices_within(offers, qualifying_prices(subs, qualifying), days)
+
+
 def conversion_detail(subs: DataFrame, qualifying=None, duration: str = SEVEN_DAY_OFFER,
                       days: int = FOLLOW_UP_DAYS) -> DataFrame:
     """Paid conversions per (subs_id, offer day, offer country, price); ``total_subscribed`` is 1."""
@@ -171,21 +198,21 @@ def offer_conversions(subs: DataFrame, qualifying, duration: str = SEVEN_DAY_OFF
 
     ``repeats`` counts the offer's rows; ``c`` the distinct prices of its
     conversions (null price included) and ``g`` their non-null sum, both as
-    a single offer row sees them in a left join of offers to charge groups.  Offers with
-    a null country or subs_id match nothing.
+    a single offer row sees them in a left join of offers to charge groups.
+    Offers with a null country or subs_id match nothing.
     """
-    offers = offer_rows(subs, duration)
-    per_offer = offers.groupBy("subs_id", "offer_event_date", "country").agg(
-        F.count(F.lit(1)).alias("repeats"),
-        F.max((F.col("subscription_offer_type") == FREE_TRIAL)).alias("_free_trial"),
-    )
-    prices = converted_prices(subs, offers, qualifying, days)
-    per_day = prices.groupBy("subs_id", "offer_event_date").agg(
+    return conversions_from(offer_summary(subs, duration), qualifying_prices(subs, qualifying), days)
+
+
+def conversions_from(summary: DataFrame, prices: DataFrame, days: int = FOLLOW_UP_DAYS) -> DataFrame:
+    """``offer_conversions`` from an offer summary and qualifying (subs_id, day, price) rows."""
+    matched = prices_within(summary, prices, days)
+    per_day = matched.groupBy("subs_id", "offer_event_date").agg(
         F.count(F.lit(1)).alias("c"),
         F.sum(exact("customer_price")).alias("g"),
         F.count("customer_price").alias("_priced"),
     )
-    joined = per_offer.join(per_day, ["subs_id", "offer_event_date"], "left")
+    joined = summary.join(per_day, ["subs_id", "offer_event_date"], "left")
     matchable = F.col("country").isNotNull()
     return (joined
             .withColumn("c", F.when(matchable, F.col("c")))

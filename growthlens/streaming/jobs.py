@@ -9,6 +9,7 @@ every batch write is replay-safe (see ``growthlens.streaming.layout``).
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,14 +27,10 @@ from growthlens.sources.tables import LoadValidationError
 from growthlens.streaming.layout import (
     extend,
     read_batches,
-    read_state,
     stream_root,
     write_batch,
-    write_state,
 )
 
-HISTORY_BUCKETS = 64
-
 _LEDGER = T.StructType([T.StructField("rows", T.LongType())])
 
 
@@ -155,103 +152,140 @@ def stream_daily_ad_totals(spark: SparkSession, folder: str, max_files: int | No
     return read_batches(spark, f"{root}/result", _DAILY)
 
 
-def _bucket() -> F.Column:
-    return F.pmod(F.xxhash64("subs_id"), F.lit(HISTORY_BUCKETS)).cast("int")
+# Cohort metrics are kept as month partitions.  A batch writes merge-able
+# summaries of its rows (offers, qualifying events, spend), each partitioned
+# by month, and then recomputes only the result months its rows can change:
+# an offer changes its own month; an event on day E changes offers made on
+# E-10 .. E, so the months of E and E-10.  A month's result depends only on
+# the summaries of that month and the next one, so a recomputation reads a
+# bounded slice of history, and a hot subscription is already reduced to a
+# few rows per day.
 
+_MONTH = T.DateType()
 
-def _refresh_offers(batch: DataFrame, batch_id: int, root: str, per_offer) -> DataFrame:
-    """Append a batch to the bucketed history and recompute the offers of touched subscriptions.
 
-    Only subscriptions present in the batch can change; their full history
-    is read back (pruned to their hash buckets) and their per-offer rows
-    replace the old ones in the state ring.  Returns the new state.
-    """
-    spark = batch.sparkSession
-    typed = typed_subscriptions(batch).withColumn("bucket", _bucket())
-    write_batch(typed, f"{root}/history", batch_id, partition_by=["bucket"])
-    touched = typed.select(F.col("subs_id").isNull().alias("_kn"),
-                           F.coalesce("subs_id", F.lit("")).alias("_kv"), "bucket").distinct()
-    buckets = [r[0] for r in touched.select("bucket").distinct().collect()]
-    history_schema = extend(schemas.SUBSCRIPTIONS, ("bucket", T.IntegerType()))
-    history = read_batches(spark, f"{root}/history", extend(history_schema, ("batch", T.LongType())))
-    history = history.where(F.col("bucket").isin(buckets) & (F.col("batch") <= batch_id))
-    keyed = (history.withColumn("_kn", F.col("subs_id").isNull())
-             .withColumn("_kv", F.coalesce("subs_id", F.lit(""))))
-    affected = keyed.join(touched.drop("bucket"), ["_kv", "_kn"], "left_semi").drop("_kv", "_kn", "bucket", "batch")
-    fresh = per_offer(affected)
-    state_schema = fresh.schema
-    old = read_state(spark, f"{root}/state", batch_id, state_schema)
-    kept = (old.withColumn("_kn", F.col("subs_id").isNull()).withColumn("_kv", F.coalesce("subs_id", F.lit("")))
-            .join(touched.drop("bucket"), ["_kv", "_kn"], "left_anti").drop("_kv", "_kn"))
-    state = kept.unionByName(fresh)
-    write_state(state, f"{root}/state", batch_id)
-    return read_state(spark, f"{root}/state", batch_id + 1, state_schema)
-
-
-def _trial_offers(subs: DataFrame) -> DataFrame:
-    return subs_plans.offer_conversions(subs, F.col("event_type") == subs_plans.CONVERSION_EVENT)
+def _month(col: str) -> F.Column:
+    return F.trunc(F.col(col), "month")
+
+
+def _write_summary(df: DataFrame, root: str, batch_id: int, date_col: str) -> None:
+    write_batch(df.withColumn("month", _month(date_col)), root, batch_id, partition_by=["month"])
+
+
+def _read_summary(spark: SparkSession, root: str, schema: T.StructType, months: list) -> DataFrame:
+    data = read_batches(spark, root, extend(schema, ("batch", T.LongType()), ("month", _MONTH)))
+    return data.where(F.col("month").isin(months)).drop("batch", "month")
+
+
+def _months_touched(df: DataFrame, date_col: str, back_days: int = 0) -> list:
+    """Distinct months of ``date_col`` and of ``back_days`` before it (a list bounded by the calendar)."""
+    months = df.select(F.explode(F.array(_month(date_col), F.trunc(F.date_sub(date_col, back_days), "month")))
+                       .alias("m")).where(F.col("m").isNotNull()).distinct()
+    return sorted(r[0] for r in months.collect())
+
+
+def _with_next_months(months: list) -> list:
+    out = set(months)
+    for m in months:
+        out.add((m.replace(day=28) + dt.timedelta(days=4)).replace(day=1))
+    return sorted(out)
+
+
+def _write_result_months(df: DataFrame, root: str) -> None:
+    (df.withColumn("month", _month("offer_event_date")).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(f"{root}/result"))
+
+
+def _read_result(spark: SparkSession, root: str, columns: list[str]) -> DataFrame:
+    return spark.read.parquet(f"{root}/result").select(*columns)
+
+
+_OFFERS = T.StructType([
+    T.StructField("subs_id", T.StringType()), T.StructField("offer_event_date", T.DateType()),
+    T.StructField("country", T.StringType()), T.StructField("repeats", T.LongType()),
+    T.StructField("_free_trial", T.BooleanType())])
+_PRICES = T.StructType([
+    T.StructField("subs_id", T.StringType()), T.StructField("day", T.DateType()),
+    T.StructField("customer_price", T.DoubleType())])
+_CHARGES = T.StructType([
+    T.StructField("subs_id", T.StringType()), T.StructField("day", T.DateType()),
+    T.StructField("_events", T.LongType()), T.StructField("_usd", T.DecimalType(38, 8))])
+_SPEND = T.StructType([
+    T.StructField("offer_event_date", T.DateType()), T.StructField("country", T.StringType()),
+    T.StructField("S", T.DecimalType(38, 8)), T.StructField("I", T.DecimalType(38, 8)),
+    T.StructField("K", T.DecimalType(38, 8)), T.StructField("M", T.LongType())])
+
+_TRIAL_COLUMNS = ["offer_event_date", "country", "free_7dt", "purchase_from_7dt_10d", "subscription_rate",
+                  "gross_revenue"]
 
 
 def stream_trial_conversion(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     """7-day trial cohorts kept current as subscription events arrive, late ones included."""
     root = stream_root(spark, "stream_trial_conversion", folder)
+    qualifying = F.col("event_type") == subs_plans.CONVERSION_EVENT
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        state = _refresh_offers(batch, batch_id, root, _trial_offers)
-        subs_plans.conversion_cohorts(state).write.mode("overwrite").parquet(f"{root}/result")
+        typed = typed_subscriptions(batch).persist()
+        offers = subs_plans.offer_summary(typed)
+        prices = subs_plans.qualifying_prices(typed, qualifying)
+        _write_summary(offers, f"{root}/offers", batch_id, "offer_event_date")
+        _write_summary(prices, f"{root}/prices", batch_id, "day")
+        months = sorted(set(_months_touched(offers, "offer_event_date"))
+                        | set(_months_touched(prices, "day", subs_plans.FOLLOW_UP_DAYS)))
+        typed.unpersist()
+        if not months:
+            return
+        summary = subs_plans.merge_offer_summaries(_read_summary(spark, f"{root}/offers", _OFFERS, months))
+        window = _read_summary(spark, f"{root}/prices", _PRICES, _with_next_months(months))
+        per = subs_plans.conversions_from(summary, window)
+        _write_result_months(subs_plans.conversion_cohorts(per), root)
 
     _run(_source(spark, folder, exports.SUBSCRIBER_EVENTS, max_files), root, handle)
-    return spark.read.parquet(f"{root}/result")
+    return _read_result(spark, root, _TRIAL_COLUMNS)
 
 
 def stream_acquisition_kpis(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     """Corrected marketing metrics kept current as events and ad rows both stream in.
 
-    Two streams maintain two states: per-offer payments (recomputed for
-    touched subscriptions) and per-cohort spend (a streaming aggregation).
-    After every batch of either, the metrics are rebuilt from both states.
+    Two streams write summaries into one place: subscription events give
+    offer and charge-day summaries, ad rows give per-cohort spend.  After
+    each batch of either, the result months that batch can change are
+    rebuilt from all summaries of those months.
     """
     root = stream_root(spark, "stream_acquisition_kpis", folder)
-    spend_path = f"{root}/spend"
-    offers_root = f"{root}/offers"
 
-    def rebuild(state: DataFrame) -> None:
-        spend = _read_or_empty(spark, spend_path, _SPEND)
-        marketing.kpi_metrics(state, spend).write.mode("overwrite").parquet(f"{root}/result")
+    def rebuild(months: list) -> None:
+        if not months:
+            return
+        summary = subs_plans.merge_offer_summaries(_read_summary(spark, f"{root}/offers", _OFFERS, months))
+        charges = marketing.merge_charge_days(
+            _read_summary(spark, f"{root}/charges", _CHARGES, _with_next_months(months)))
+        spend = (_read_summary(spark, f"{root}/spend", _SPEND, months)
+                 .groupBy("offer_event_date", "country")
+                 .agg(F.sum("S").alias("S"), F.sum("I").alias("I"), F.sum("K").alias("K"),
+                      F.sum("M").alias("M")))
+        per = marketing.payments_from(summary, charges)
+        _write_result_months(marketing.kpi_metrics(per, spend), root)
 
     def handle_events(batch: DataFrame, batch_id: int) -> None:
-        rebuild(_refresh_offers(batch, batch_id, offers_root, marketing.offer_payments))
+        typed = typed_subscriptions(batch).persist()
+        offers = subs_plans.offer_summary(typed)
+        charges = marketing.charge_days(typed)
+        _write_summary(offers, f"{root}/offers", batch_id, "offer_event_date")
+        _write_summary(charges, f"{root}/charges", batch_id, "day")
+        months = sorted(set(_months_touched(offers, "offer_event_date"))
+                        | set(_months_touched(charges, "day", subs_plans.FOLLOW_UP_DAYS)))
+        typed.unpersist()
+        rebuild(months)
 
     def handle_spend(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(spend_path)
-        state = _latest_offer_state(spark, offers_root)
-        if state is not None:
-            rebuild(state)
-
-    _run(_source(spark, folder, exports.SUBSCRIBER_EVENTS, max_files), offers_root, handle_events)
-    ads = typed_ad_spend(_source(spark, folder, exports.AD_SPEND, max_files))
-    _run(marketing.cohort_spend(ads), f"{root}/spend_stream", handle_spend, mode="complete")
-    return spark.read.parquet(f"{root}/result").select(*marketing.KPI_COLUMNS)
-
-
-_SPEND = T.StructType([
-    T.StructField("offer_event_date", T.DateType()), T.StructField("country", T.StringType()),
-    T.StructField("S", T.DecimalType(38, 8)), T.StructField("I", T.DecimalType(38, 8)),
-    T.StructField("K", T.DecimalType(38, 8)), T.StructField("M", T.LongType())])
-
-
-def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return read_batches(spark, path, schema)
-
+        spend = marketing.cohort_spend(typed_ad_spend(batch))
+        _write_summary(spend, f"{root}/spend", batch_id, "offer_event_date")
+        rebuild(_months_touched(spend, "offer_event_date"))
 
-def _latest_offer_state(spark: SparkSession, root: str) -> DataFrame | None:
-    probe = marketing.offer_payments(spark.createDataFrame([], schemas.SUBSCRIPTIONS))
-    state = read_batches(spark, f"{root}/state", extend(probe.schema, ("state_batch", T.LongType()),
-                                                                ("slot", T.IntegerType())))
-    newest = state.agg(F.max("state_batch")).first()[0]
-    if newest is None:
-        return None
-    return state.where(F.col("state_batch") == newest).drop("state_batch", "slot")
+    _run(_source(spark, folder, exports.SUBSCRIBER_EVENTS, max_files), f"{root}/events_stream", handle_events)
+    _run(_source(spark, folder, exports.AD_SPEND, max_files), f"{root}/spend_stream", handle_spend)
+    return _read_result(spark, root, marketing.KPI_COLUMNS)
 
 
 __all__ = [

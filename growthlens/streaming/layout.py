@@ -2,9 +2,9 @@
 
 Every micro-batch writes into its own ``batch=N`` folder with overwrite,
 so a batch replayed after a stop rewrites exactly what it wrote before
-and nothing is doubled.  State that is rewritten as a whole lives in a
-two-slot ring (``slot=0``, ``slot=1``): batch N reads the slot of batch
-N-1 and writes the other one, so a replay of N still finds N-1's state.
+and nothing is doubled.  Results derived from those folders are pure
+functions of them, so recomputing them after a replay gives the same
+rows.
 """
 
 from __future__ import annotations
@@ -55,22 +55,3 @@ def read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFr
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
             return spark.createDataFrame([], schema)
         raise
-
-
-def slot_path(root: str, batch_id: int) -> str:
-    return f"{root}/slot={batch_id % 2}"
-
-
-def read_state(spark: SparkSession, root: str, batch_id: int, schema: T.StructType) -> DataFrame:
-    """State left by batch ``batch_id - 1`` (empty before the first batch)."""
-    if batch_id == 0:
-        return spark.createDataFrame([], schema)
-    prev = batch_id - 1
-    state = read_batches(spark, slot_path(root, prev), extend(schema, ("state_batch", T.LongType())))
-    return state.where(F.col("state_batch") == prev).drop("state_batch")
-
-
-def write_state(df: DataFrame, root: str, batch_id: int) -> None:
-    """Write the state after batch ``batch_id`` into its ring slot."""
-    df.withColumn("state_batch", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
-        slot_path(root, batch_id))

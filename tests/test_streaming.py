@@ -44,6 +44,7 @@ CASES = [
     ("stream_trial_conversion", "subscriber_events", "report_date",
      lambda s, d: jobs.trial_conversion(s, d)),
     ("stream_daily_ad_totals", "ad_spend", "campaign_id", lambda s, d: jobs.daily_ad_totals(s, d)),
+    ("stream_acquisition_kpis", "subscriber_events", "report_date", lambda s, d: jobs.acquisition_kpis(s, d)),
     ("stream_load_ad_spend", "ad_spend", "campaign_id", None),
     ("stream_flatten_fx_rates", "fx_responses", "received_at",
      lambda s, d: jobs.fx_rate_rows(s, d).drop("response_id")),
@@ -54,6 +55,9 @@ CASES = [
 def test_stream_restart_matches_batch(spark, sf001, scratch, job, name, order, batch):
     folder = os.path.join(scratch, "exports")
     _arrive(spark, sf001, folder, name, order, 2)
+    for other in exports.RAW_SCHEMAS:
+        if other != name:
+            os.link(os.path.join(sf001, f"{other}.parquet"), os.path.join(folder, f"{other}.parquet"))
     first = getattr(streams, job)(spark, folder, max_files=1).count()
     assert first > 0
     _arrive(spark, sf001, folder, name, order, PARTS)
