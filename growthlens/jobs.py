@@ -443,3 +443,13 @@ def publish_subscriptions_to_database(spark: SparkSession, folder: str, url: str
                          schemas.SUBSCRIPTION_WIDTHS | schemas.SUBSCRIPTION_DATE_TEXT_WIDTHS)
     return back.select("id", "subs_id", "event_date", "country", "customer_price", "customer_price_usd",
                        "developer_proceeds_usd", "status", "event_type")
+
+
+def refund_rate_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Refunds as a share of charged events per country and month."""
+    return subs_plans.refund_rate_by_country(subscriptions(spark, folder))
+
+
+def offer_type_conversion(spark: SparkSession, folder: str) -> DataFrame:
+    """Conversion of 7-day offers to paid subscriptions by offer type and country."""
+    return subs_plans.offer_type_conversion(subscriptions(spark, folder))

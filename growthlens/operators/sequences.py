@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 # Hash buckets per (key, day).  A hot key's rows of one day are spread
 # over this many tasks; segments per key stay bounded by days * buckets.
-DEFAULT_BUCKETS = 64
+DEFAULT_BUCKETS = 32
 
 _FAR_FUTURE = "9999-12-31"
 

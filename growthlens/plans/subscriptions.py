@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from growthlens.functions import exact
-from growthlens.operators.sequences import attach_per_key, expand_days, first_last, with_neighbours
+from growthlens.operators.sequences import DEFAULT_BUCKETS, attach_per_key, expand_days, first_last, with_neighbours
 from growthlens.operators.shares import share_of_total
 
 # Event types and values the questions depend on.
@@ -86,7 +86,7 @@ def commission_share(subs: DataFrame, start: str = "2023-01-01", end: str = "202
     ).orderBy(F.desc_nulls_last("percentage_of_total"))
 
 
-def event_history(subs: DataFrame, buckets: int = 64) -> DataFrame:
+def event_history(subs: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Every event with the previous and next event of its subscription beside it.
 
     Needs a unique ``id`` for a stable same-day order.  Balanced for hot
@@ -257,3 +257,31 @@ def free_trial_cohorts(subs: DataFrame, duration: str = SEVEN_DAY_OFFER) -> Data
         F.count_distinct(F.when(F.col("subscription_offer_type") == FREE_TRIAL, F.col("subs_id")))
         .alias("free_trial_count"),
     )
+
+
+def refund_rate_by_country(subs: DataFrame) -> DataFrame:
+    """Refund events as a share of charged events, per country and month of the event."""
+    month = F.trunc("event_date", "month").alias("month")
+    return (subs.groupBy("country", month)
+            .agg(F.count(F.when(F.col("status") == CHARGED, 1)).alias("charged"),
+                 F.count(F.when(F.col("event_type") == REFUND, 1)).alias("refunds"))
+            .withColumn("refund_rate", F.try_divide(F.col("refunds") * F.lit(100.0),
+                                                    F.nullif(F.col("charged"), F.lit(0)))))
+
+
+def offer_type_conversion(subs: DataFrame, duration: str = SEVEN_DAY_OFFER, days: int = FOLLOW_UP_DAYS) -> DataFrame:
+    """Per offer type and country: subscriptions offered and those converting to paid within ``days``.
+
+    A subscription counts once per offer type and country; it converts when
+    a paid conversion event follows one of its offers of that type within
+    ``days`` (both ends included).
+    """
+    offers = offer_rows(subs, duration).where(F.col("subs_id").isNotNull())
+    converted = (converted_prices(subs, offers, F.col("event_type") == CONVERSION_EVENT, days)
+                 .select("subs_id", "offer_event_date").distinct().withColumn("_converted", F.lit(True)))
+    flagged = offers.join(converted, ["subs_id", "offer_event_date"], "left")
+    return (flagged.groupBy("subscription_offer_type", "country")
+            .agg(F.count_distinct("subs_id").alias("offered"),
+                 F.count_distinct(F.when(F.col("_converted"), F.col("subs_id"))).alias("converted"))
+            .withColumn("conversion_rate", F.try_divide(F.col("converted") * F.lit(100.0),
+                                                        F.nullif(F.col("offered"), F.lit(0)))))
