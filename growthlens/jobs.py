@@ -25,6 +25,7 @@ from growthlens.plans.ingest import (
     parsed_fx_responses,
     prepared_shop_purchases,
     typed_ad_spend,
+    typed_platform_rows,
     typed_subscriptions,
 )
 from growthlens.sources import exports
@@ -53,6 +54,11 @@ def ad_spend(spark: SparkSession, folder: str) -> DataFrame:
     return typed_ad_spend(exports.ad_spend(spark, folder))
 
 
+def ios_ad_spend(spark: SparkSession, folder: str, platform: str = "IOS") -> DataFrame:
+    """Typed ad rows of one platform, with the platform filter pushed into the scan."""
+    return typed_platform_rows(exports.ad_spend(spark, folder), platform)
+
+
 def shop(spark: SparkSession, folder: str) -> DataFrame:
     """Purchases prepared for reporting."""
     return prepared_shop_purchases(exports.shop_purchases(spark, folder))
@@ -270,42 +276,42 @@ def result_sizes(results: dict[str, DataFrame]) -> DataFrame:
 
 def spend_by_country(spark: SparkSession, folder: str) -> DataFrame:
     """IOS ad spend per country."""
-    return marketing.spend_by_country(ad_spend(spark, folder))
+    return marketing.spend_by_country(ios_ad_spend(spark, folder))
 
 
 def spend_share(spark: SparkSession, folder: str) -> DataFrame:
     """Each App Store market's share of IOS spend."""
-    return marketing.spend_share(ad_spend(spark, folder))
+    return marketing.spend_share(ios_ad_spend(spark, folder))
 
 
 def daily_ad_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Daily IOS spend, impressions and clicks per country."""
-    return marketing.daily_ad_totals(ad_spend(spark, folder))
+    return marketing.daily_ad_totals(ios_ad_spend(spark, folder))
 
 
 def acquisition_kpis_joined(spark: SparkSession, folder: str) -> DataFrame:
     """Marketing metrics as a join of raw offer, charge and ad rows counts them (fan-out included)."""
-    return marketing.acquisition_kpis_joined(subscriptions(spark, folder), ad_spend(spark, folder))
+    return marketing.acquisition_kpis_joined(subscriptions(spark, folder), ios_ad_spend(spark, folder))
 
 
 def acquisition_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """Corrected marketing metrics per offer day and country."""
-    return marketing.acquisition_kpis(subscriptions(spark, folder), ad_spend(spark, folder))
+    return marketing.acquisition_kpis(subscriptions(spark, folder), ios_ad_spend(spark, folder))
 
 
 def main_market_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """Corrected marketing metrics of the country with the most IOS spend."""
-    return marketing.main_market_kpis(subscriptions(spark, folder), ad_spend(spark, folder))
+    return marketing.main_market_kpis(subscriptions(spark, folder), ios_ad_spend(spark, folder))
 
 
 def country_gap(spark: SparkSession, folder: str) -> DataFrame:
     """Countries with IOS ad rows but no subscription events."""
-    return marketing.country_gap(ad_spend(spark, folder), subscriptions(spark, folder))
+    return marketing.country_gap(ios_ad_spend(spark, folder), subscriptions(spark, folder))
 
 
 def country_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """Advertised and subscribed countries side by side."""
-    return marketing.country_overlap(ad_spend(spark, folder), subscriptions(spark, folder))
+    return marketing.country_overlap(ios_ad_spend(spark, folder), subscriptions(spark, folder))
 
 
 def roas_trend(spark: SparkSession, folder: str) -> DataFrame:
@@ -315,12 +321,12 @@ def roas_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 def unattributed_spend(spark: SparkSession, folder: str) -> DataFrame:
     """IOS spend on days and countries without a 7-day offer."""
-    return marketing.unattributed_spend(ad_spend(spark, folder), subscriptions(spark, folder))
+    return marketing.unattributed_spend(ios_ad_spend(spark, folder), subscriptions(spark, folder))
 
 
 def investment_questions(spark: SparkSession, folder: str) -> DataFrame:
     """Run the ad-investment question set; one row per question with its result size."""
-    ads = ad_spend(spark, folder)
+    ads = ios_ad_spend(spark, folder)
     subs = subscriptions(spark, folder)
     return result_sizes({
         "spend_by_country": marketing.spend_by_country(ads),

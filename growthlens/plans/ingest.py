@@ -20,6 +20,7 @@ from growthlens.functions import (
     nan_to_null,
     round_half_away_int,
 )
+from growthlens.functions.text import MISSING_TOKENS
 
 _SUBS_DOUBLES = ("customer_price", "customer_price_usd", "comm_taxes_usd", "per_comm_taxes")
 _SUBS_ROUNDED = ("developer_proceeds", "developer_proceeds_usd")
@@ -80,6 +81,19 @@ def ios_ad_rows(ads: DataFrame, platform: str = "IOS") -> DataFrame:
     return ads.where(F.col("platform") == platform)
 
 
+def typed_platform_rows(raw: DataFrame, platform: str = "IOS") -> DataFrame:
+    """``typed_ad_spend`` of one platform, filtering the raw column first.
+
+    A platform name that is not a missing marker matches the raw text
+    exactly when it matches the cleaned one, and a filter on the raw
+    column reaches the Parquet scan, where one on the cleaned column (a
+    CASE expression) cannot.
+    """
+    if platform in MISSING_TOKENS:
+        return ios_ad_rows(typed_ad_spend(raw), platform)
+    return typed_ad_spend(raw.where(F.col("platform") == platform))
+
+
 def prepared_shop_purchases(raw: DataFrame) -> DataFrame:
     """Purchase export ready for reporting.
 

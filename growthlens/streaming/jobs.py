@@ -21,7 +21,13 @@ from growthlens.operators.ids import with_dense_id
 from growthlens.operators.validation import any_too_wide
 from growthlens.plans import marketing
 from growthlens.plans import subscriptions as subs_plans
-from growthlens.plans.ingest import flatten_fx, parsed_fx_responses, typed_ad_spend, typed_subscriptions
+from growthlens.plans.ingest import (
+    flatten_fx,
+    parsed_fx_responses,
+    typed_ad_spend,
+    typed_platform_rows,
+    typed_subscriptions,
+)
 from growthlens.sources import exports
 from growthlens.sources.tables import LoadValidationError
 from growthlens.streaming.layout import (
@@ -142,7 +148,7 @@ def stream_daily_ad_totals(spark: SparkSession, folder: str, max_files: int | No
     days.  Each batch rewrites the (small) result as a whole.
     """
     root = stream_root(spark, "stream_daily_ad_totals", folder)
-    ads = typed_ad_spend(_source(spark, folder, exports.AD_SPEND, max_files))
+    ads = typed_platform_rows(_source(spark, folder, exports.AD_SPEND, max_files))
     totals = marketing.daily_ad_totals(ads)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -279,7 +285,7 @@ def stream_acquisition_kpis(spark: SparkSession, folder: str, max_files: int | N
         rebuild(months)
 
     def handle_spend(batch: DataFrame, batch_id: int) -> None:
-        spend = marketing.cohort_spend(typed_ad_spend(batch))
+        spend = marketing.cohort_spend(typed_platform_rows(batch))
         _write_summary(spend, f"{root}/spend", batch_id, "offer_event_date")
         rebuild(_months_touched(spend, "offer_event_date"))
 
