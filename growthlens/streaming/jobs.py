@@ -159,8 +159,8 @@ def stream_daily_ad_totals(spark: SparkSession, folder: str, max_files: int | No
 
 
 # Cohort metrics are kept as month partitions.  A batch writes merge-able
-# summaries of its rows (offers, qualifying events, spend), each partitioned
-# by month, and then recomputes only the result months its rows can change:
+# summaries of its rows (offers, qualifying events, spend) into month-first
+# folders (month=M/batch=N), and then recomputes only the result months its rows can change:
 # an offer changes its own month; an event on day E changes offers made on
 # E-10 .. E, so the months of E and E-10.  A month's result depends only on
 # the summaries of that month and the next one, so a recomputation reads a
@@ -175,12 +175,25 @@ def _month(col: str) -> F.Column:
 
 
 def _write_summary(df: DataFrame, root: str, batch_id: int, date_col: str) -> None:
-    write_batch(df.withColumn("month", _month(date_col)), root, batch_id, partition_by=["month"])
+    """Write a batch's summary rows into ``root/month=M/batch=N`` (replaying the batch rewrites them)."""
+    (df.withColumn("month", _month(date_col)).withColumn("batch", F.lit(batch_id).cast("long"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("month", "batch").parquet(root))
 
 
 def _read_summary(spark: SparkSession, root: str, schema: T.StructType, months: list) -> DataFrame:
-    data = read_batches(spark, root, extend(schema, ("batch", T.LongType()), ("month", _MONTH)))
-    return data.where(F.col("month").isin(months)).drop("batch", "month")
+    """Summary rows of ``months`` from every batch; only those month folders are listed."""
+    full = extend(schema, ("month", _MONTH), ("batch", T.LongType()))
+    if not months:
+        return spark.createDataFrame([], schema)
+    pattern = f"{root}/month={{{','.join(m.isoformat() for m in months)}}}"
+    try:
+        data = spark.read.schema(full).option("basePath", root).parquet(pattern)
+    except Exception as err:  # none of these months has rows yet
+        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+            return spark.createDataFrame([], schema)
+        raise
+    return data.drop("batch", "month")
 
 
 def _months_touched(df: DataFrame, date_col: str, back_days: int = 0) -> list:
@@ -221,6 +234,10 @@ _SPEND = T.StructType([
     T.StructField("S", T.DecimalType(38, 8)), T.StructField("I", T.DecimalType(38, 8)),
     T.StructField("K", T.DecimalType(38, 8)), T.StructField("M", T.LongType())])
 
+# Columns the cohort summaries read; only these are typed and cached per batch.
+_COHORT_INPUT = ["subs_id", "event_date", "country", "subscription_offer_type", "subscription_offer_duration",
+                 "event_type", "status", "customer_price", "customer_price_usd"]
+
 _TRIAL_COLUMNS = ["offer_event_date", "country", "free_7dt", "purchase_from_7dt_10d", "subscription_rate",
                   "gross_revenue"]
 
@@ -231,7 +248,7 @@ def stream_trial_conversion(spark: SparkSession, folder: str, max_files: int | N
     qualifying = F.col("event_type") == subs_plans.CONVERSION_EVENT
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        typed = typed_subscriptions(batch).persist()
+        typed = typed_subscriptions(batch).select(*_COHORT_INPUT).persist()
         offers = subs_plans.offer_summary(typed)
         prices = subs_plans.qualifying_prices(typed, qualifying)
         _write_summary(offers, f"{root}/offers", batch_id, "offer_event_date")
@@ -274,7 +291,7 @@ def stream_acquisition_kpis(spark: SparkSession, folder: str, max_files: int | N
         _write_result_months(marketing.kpi_metrics(per, spend), root)
 
     def handle_events(batch: DataFrame, batch_id: int) -> None:
-        typed = typed_subscriptions(batch).persist()
+        typed = typed_subscriptions(batch).select(*_COHORT_INPUT).persist()
         offers = subs_plans.offer_summary(typed)
         charges = marketing.charge_days(typed)
         _write_summary(offers, f"{root}/offers", batch_id, "offer_event_date")

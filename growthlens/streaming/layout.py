@@ -19,7 +19,7 @@ from growthlens.session import checkpoint_dir
 
 # Version of the folder layout below; part of every stream folder name, so
 # state written by an older layout is never resumed by newer code.
-LAYOUT_VERSION = "l3"
+LAYOUT_VERSION = "l4"
 
 
 def extend(schema: T.StructType, *fields: tuple[str, T.DataType]) -> T.StructType:
