@@ -210,14 +210,25 @@ def approx_trials_by_country(spark: SparkSession, folder: str) -> DataFrame:
     return subs_plans.approx_trials_by_country(subscriptions(spark, folder))
 
 
+def subscriptions_between(spark: SparkSession, folder: str, start: str, end: str) -> DataFrame:
+    """Typed events of ``start`` .. ``end`` (ISO days), with the range also applied to the raw text.
+
+    Event days are ISO text, which sorts like the dates it spells, so the
+    raw comparison keeps exactly the same rows and reaches the Parquet
+    scan; the typed range is applied again by the plans.
+    """
+    raw = exports.subscriber_events(spark, folder)
+    return typed_subscriptions(raw.where(F.col("event_date").between(start, end)))
+
+
 def commission_by_currency(spark: SparkSession, folder: str) -> DataFrame:
     """2023 store commission per country and currency."""
-    return subs_plans.commission_by_currency(subscriptions(spark, folder))
+    return subs_plans.commission_by_currency(subscriptions_between(spark, folder, "2023-01-01", "2023-12-31"))
 
 
 def commission_share(spark: SparkSession, folder: str) -> DataFrame:
     """Each country's share of 2023 store commission, largest first."""
-    return subs_plans.commission_share(subscriptions(spark, folder))
+    return subs_plans.commission_share(subscriptions_between(spark, folder, "2023-01-01", "2023-12-31"))
 
 
 def event_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -459,3 +470,8 @@ def refund_rate_by_country(spark: SparkSession, folder: str) -> DataFrame:
 def offer_type_conversion(spark: SparkSession, folder: str) -> DataFrame:
     """Conversion of 7-day offers to paid subscriptions by offer type and country."""
     return subs_plans.offer_type_conversion(subscriptions(spark, folder))
+
+
+def price_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean final price by discount level and category."""
+    return commerce.price_matrix(shop(spark, folder))

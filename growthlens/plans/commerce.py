@@ -260,3 +260,18 @@ def shop_report(shop: DataFrame) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def price_matrix(shop: DataFrame, categories: list[str] | None = None) -> DataFrame:
+    """Mean final price by discount level (rows) and category (columns): the heatmap's data.
+
+    Rows with a null category are dropped first, so no ``null`` column
+    appears; empty cells are null.  Without ``categories`` the distinct
+    categories are found first (a list bounded by the catalogue) and used
+    in sorted order.
+    """
+    rows = shop.where(F.col("category").isNotNull())
+    if categories is None:
+        categories = sorted(r[0] for r in rows.select("category").distinct().collect())
+    return (rows.groupBy("discount_pct").pivot("category", categories).agg(F.avg("final_price"))
+            .orderBy("discount_pct"))

@@ -85,3 +85,18 @@ def fx_responses(spark: SparkSession, folder: str) -> DataFrame:
 def shop_purchases(spark: SparkSession, folder: str) -> DataFrame:
     """Raw e-commerce purchase export."""
     return read_export(spark, folder, SHOP_PURCHASES)
+
+
+def read_saved_responses(spark: SparkSession, path: str) -> DataFrame:
+    """Saved endpoint responses kept one per file (any folder of JSON or HTML bodies).
+
+    Returns the ``fx_responses`` layout: ``response_id`` is a hash of the
+    file's path, ``received_at`` its modification time, ``body`` its whole
+    text.
+    """
+    files = spark.read.option("wholetext", True).text(path)
+    return files.select(
+        F.xxhash64(F.col("_metadata.file_path")).alias("response_id"),
+        F.col("_metadata.file_modification_time").alias("received_at"),
+        F.col("value").alias("body"),
+    )

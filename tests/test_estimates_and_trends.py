@@ -103,3 +103,17 @@ def test_converted_revenue_against_as_of_merge(spark, sf001):
         assert g["events"] == row["events"] and g["unconverted"] == row["unconverted"]
         if row["unconverted"] < row["events"]:
             assert np.isclose(g["converted_usd"], row["converted_usd"], rtol=1e-9)
+
+
+def test_price_matrix_cells_are_group_means(spark, sf001):
+    matrix = jobs.price_matrix(spark, sf001).toPandas().set_index("discount_pct")
+    shop = jobs.shop(spark, sf001).select("category", "discount_pct", "final_price").toPandas()
+    shop = shop[shop["category"].notna()]
+    expected = shop.pivot_table(index="discount_pct", columns="category", values="final_price", aggfunc="mean")
+    assert list(matrix.columns) == sorted(expected.columns)
+    for cat in expected.columns:
+        for pct, val in expected[cat].items():
+            if pd.isna(val):
+                assert pd.isna(matrix.loc[pct, cat])
+            else:
+                assert np.isclose(matrix.loc[pct, cat], val)

@@ -72,3 +72,17 @@ def test_describe_interpolates_like_the_report(spark):
     df = spark.createDataFrame([(1,), (2,), (3,), (10,)], "v int")
     row = describe(df, ["v"]).collect()[0]
     assert row["p50"] == 2.5 and row["count"] == 4 and row["min"] == 1 and row["max"] == 10
+
+
+def test_saved_response_files_parse_like_the_table(spark, scratch):
+    import os
+    from growthlens.sources.exports import read_saved_responses
+    # Made-up saved bodies, one per file.
+    bodies = {"a.json": '{"source":"USD","timestamp":1736114884,"quotes":{"USDEUR":0.9}}',
+              "b.html": "<html>502</html>"}
+    for name, body in bodies.items():
+        with open(os.path.join(scratch, name), "w") as fh:
+            fh.write(body)
+    parsed = parse_summary(parsed_fx_responses(read_saved_responses(spark, scratch)))
+    assert sorted(r["usable"] for r in parsed.collect()) == [False, True]
+    assert parsed.select("response_id").distinct().count() == 2
