@@ -36,9 +36,8 @@ def sf001(data_root) -> str:
 
 @pytest.fixture(scope="session")
 def odd_dir(data_root) -> str:
-    # The small copy with nulls, repeated rows and repeated keys sits beside the scale folders.
-    return os.path.join(os.path.dirname(data_root.rstrip("/")), "odd") if not os.path.isdir(
-        os.path.join(data_root, "odd")) else os.path.join(data_root, "odd")
+    # The small copy with nulls, repeated rows and repeated keys.
+    return os.path.join(data_root, "odd")
 
 
 @pytest.fixture()

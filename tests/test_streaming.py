@@ -46,6 +46,7 @@ CASES = [
     ("stream_daily_ad_totals", "ad_spend", "campaign_id", lambda s, d: jobs.daily_ad_totals(s, d)),
     ("stream_acquisition_kpis", "subscriber_events", "report_date", lambda s, d: jobs.acquisition_kpis(s, d)),
     ("stream_load_ad_spend", "ad_spend", "campaign_id", None),
+    ("stream_load_subscriptions", "subscriber_events", "report_date", None),
     ("stream_flatten_fx_rates", "fx_responses", "received_at",
      lambda s, d: jobs.fx_rate_rows(s, d).drop("response_id")),
 ]
@@ -69,7 +70,8 @@ def test_stream_restart_matches_batch(spark, sf001, scratch, job, name, order, b
         expected_rows = exports.read_export(spark, sf001, name).count()
         stats = loaded.agg(F.count("id"), F.count_distinct("id"), F.max("id")).first()
         assert stats[0] == stats[1] == stats[2] == expected_rows
-        plain = jobs.ad_spend(spark, sf001).select(*[c for c in loaded.columns if c != "id"])
+        typed = jobs.ad_spend if name == "ad_spend" else jobs.subscriptions
+        plain = typed(spark, sf001).select(*[c for c in loaded.columns if c != "id"])
         assert loaded.drop("id").exceptAll(plain).count() == 0
     else:
         assert_same(final.toPandas()[batch(spark, sf001).columns], batch(spark, sf001).toPandas())
