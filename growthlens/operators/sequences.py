@@ -54,7 +54,9 @@ def with_neighbours(df: DataFrame, key: str, order: str, tiebreak: str,
         .withColumn("_has_prev", F.lag(F.col(tiebreak)).over(inner).isNotNull())
         .withColumn("_has_next", F.lead(F.col(tiebreak)).over(inner).isNotNull())
     )
-    segments = base.groupBy(*seg_keys).agg(
+    # Aggregating the windowed rows reuses their partitioning (and their
+    # shuffle): facts are exchanged once for both the window and the heads.
+    segments = within.groupBy(*seg_keys).agg(
         F.min_by(row, F.col(tiebreak)).alias("_head"),
         F.max_by(row, F.col(tiebreak)).alias("_tail"),
     )
