@@ -67,3 +67,12 @@ def test_shop_loader_adds_columns(spark, sf001):
     assert shop.columns[-3:] == ["month", "month_name", "total_discounted"]
     row = shop.where("month = 4").select("month_name").first()
     assert row is None or row[0] == "April"
+
+
+def test_jdbc_column_types_follow_the_loaded_schema(spark):
+    from growthlens.sources.jdbc import column_types
+    empty = spark.createDataFrame([], schemas.SUBSCRIPTIONS)
+    declared = dict(part.split(" ", 1) for part in column_types(empty, schemas.SUBSCRIPTION_WIDTHS).split(", "))
+    assert declared["id"] == "BIGINT" and declared["event_date"] == "DATE"
+    assert declared["country"] == "VARCHAR(50)" and declared["subscription_offer_name"] == "VARCHAR(250)"
+    assert declared["developer_proceeds_usd"] == "INT" and declared["customer_price"] == "DOUBLE PRECISION"
