@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from growthlens.llm import bpe, lz_fingerprint, sharding, toxicity, url_filter
+from growthlens.llm import bpe, language_model, lz_fingerprint, sharding, toxicity, url_filter
 
 SITE_RULES = (
     url_filter.Rule("allow", "com/"),
@@ -63,3 +63,10 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def fingerprint_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint every document and compare it with an edited text and the next document."""
     return lz_fingerprint.compare_with_successors(_table(spark, folder, "documents"))
+
+
+def score_language(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document with a language model of four fifths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
+    return language_model.score_documents(
+        _table(spark, folder, "documents"), F.coalesce(held_out, F.lit(False)))
