@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from growthlens.llm import bpe, language_model, lz_fingerprint, sharding, toxicity, url_filter
+from growthlens.llm import bpe, decontamination, language_model, lz_fingerprint, sharding, toxicity, url_filter
 
 SITE_RULES = (
     url_filter.Rule("allow", "com/"),
@@ -70,3 +70,10 @@ def score_language(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
     return language_model.score_documents(
         _table(spark, folder, "documents"), F.coalesce(held_out, F.lit(False)))
+
+
+def find_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every benchmark item that a document contains, with its edit distance."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    found = decontamination.with_leaks(documents, _table(spark, folder, "benchmark"))
+    return found.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.*")
