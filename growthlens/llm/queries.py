@@ -11,7 +11,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from growthlens.llm import bpe, decontamination, language_model, lz_fingerprint, sharding, toxicity, url_filter
+from growthlens.llm import (
+    bpe,
+    decontamination,
+    jaccard_join,
+    language_model,
+    line_dedup,
+    lz_fingerprint,
+    sharding,
+    toxicity,
+    url_filter,
+)
 
 SITE_RULES = (
     url_filter.Rule("allow", "com/"),
@@ -77,3 +87,16 @@ def find_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     documents = _table(spark, folder, "documents").select("doc_id", "text")
     found = decontamination.with_leaks(documents, _table(spark, folder, "benchmark"))
     return found.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.*")
+
+
+def group_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies that every document belongs to."""
+    return jaccard_join.similar_groups(_table(spark, folder, "documents"))
+
+
+def remove_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that nearly repeat an earlier one."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    return line_dedup.without_repeats(documents).select(
+        "doc_id", "n_removed", F.length("text").cast("long").alias("n_chars"),
+        F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("text_sha256"))
