@@ -19,6 +19,7 @@ from growthlens.llm import (
     line_dedup,
     lz_fingerprint,
     sharding,
+    suffix_dedup,
     toxicity,
     url_filter,
 )
@@ -100,3 +101,9 @@ def remove_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     return line_dedup.without_repeats(documents).select(
         "doc_id", "n_removed", F.length("text").cast("long").alias("n_chars"),
         F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("text_sha256"))
+
+
+def remove_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without strings of 100 bytes that have occurred before."""
+    return suffix_dedup.remove_repeats(_table(spark, folder, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
