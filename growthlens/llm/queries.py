@@ -63,12 +63,12 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 
     The remaining fifth is held out, so that its labels can judge the scores.
     """
-    documents = _table(spark, folder, "documents")
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
-    scores = toxicity.score_toxicity(documents, _table(spark, folder, "labels").where(~held_out))
+    scores = toxicity.with_toxicity(documents, _table(spark, folder, "labels").where(~held_out))
     return scores.select(
-        "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
-        (F.col("score") >= 0.5).cast("int").alias("predicted"))
+        "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
 
 
 def fingerprint_documents(spark: SparkSession, folder: str) -> DataFrame:

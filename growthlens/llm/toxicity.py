@@ -19,7 +19,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from growthlens.llm.common import record_batch, slices, texts
+from growthlens.llm.common import slices, texts
 
 SPACED = bytes(c if c >= 128 or chr(c).isalpha() else 32 for c in range(256))
 """Turns every ASCII character but letters into a space."""
@@ -162,26 +162,27 @@ def labelled_sample(documents: DataFrame, labels: DataFrame,
     return [(text, toxic) for _, text, toxic in sorted(picked)]
 
 
-def score_toxicity(documents: DataFrame, labels: DataFrame, per_label: int = 2500) -> DataFrame:
-    """Score every document from 0 to 1; toxic ones are likely above one half.
+def with_toxicity(documents: DataFrame, labels: DataFrame, per_label: int = 2500) -> DataFrame:
+    """Add ``toxicity``, a score from 0 to 1; toxic texts are likely above one half.
 
-    ``documents`` needs ``doc_id`` and ``text``; ``labels`` has ``doc_id`` and
-    ``toxic`` (0 or 1) for some of them, other values being ignored.  The
-    model learns from a bounded sample of ``per_label`` texts of each label.
-    Returns ``doc_id, score``, one row per input row, from the whole text
-    alone.  Null and empty texts get the score of a text without findings.
+    ``documents`` needs ``doc_id`` and ``text``; its rows and other columns stay
+    as they are, but for a column ``toxicity``, which is replaced.  ``labels``
+    has ``doc_id`` and ``toxic`` (0 or 1) for some documents, other values
+    being ignored.  The model learns from a bounded sample of ``per_label``
+    texts of each label; the score comes from the whole text alone.  Null and
+    empty texts get the score of a text without findings.
     """
     model = fit(labelled_sample(documents, labels, per_label))
     shared = documents.sparkSession.sparkContext.broadcast(tuple(model))
-    schema = pa.schema([("doc_id", pa.int64()), ("score", pa.float64())])
+    out = documents.drop("toxicity").withColumn("toxicity", F.lit(None).cast("double"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ordinary, toxic, slope, offset = shared.value
         meter = Meter(ordinary, toxic)
         for batch in slices(batches):
             odds = slope * np.array([meter.saving(t) for t in texts(batch)]) + offset
-            yield record_batch(schema, [batch.column("doc_id"),
-                                        1 / (1 + np.exp(-np.clip(odds, -700, 700)))])
+            column = batch.schema.get_field_index("toxicity")
+            yield batch.set_column(column, batch.schema.field(column),
+                                   pa.array(1 / (1 + np.exp(-np.clip(odds, -700, 700)))))
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "doc_id long, score double")
+    return out.mapInArrow(run, out.schema)
