@@ -26,7 +26,7 @@ from pyspark.sql import Window as W
 from growthlens.llm.common import mix, record_batch, slices, stored, texts
 from growthlens.llm.graph import connected_components
 
-BUCKETS = 1 << 16
+BUCKETS = 1 << 18
 """Counters for the frequency of shingles; the rarest are those in the lightest buckets."""
 PIVOTS = 6
 """Growth of the number of pivots from one round to the next."""
@@ -42,8 +42,8 @@ class WordHashes(dict):
         return code
 
 
-def shingle_set(text: str, size: int, hashes: WordHashes) -> np.ndarray:
-    """Sorted distinct hashes of all runs of ``size`` words.
+def shingle_hashes(text: str, size: int, hashes: WordHashes) -> np.ndarray:
+    """Hashes of all runs of ``size`` words.
 
     A shorter text is a single run, a text without words has none.
     """
@@ -55,7 +55,12 @@ def shingle_set(text: str, size: int, hashes: WordHashes) -> np.ndarray:
     runs = np.full(len(codes) - width + 1, width, np.uint64)
     for i in range(width):
         runs = mix(runs + codes[i:len(codes) - width + 1 + i])
-    return np.unique(runs)
+    return runs
+
+
+def shingle_set(text: str, size: int, hashes: WordHashes) -> np.ndarray:
+    """Sorted distinct hashes of all runs of ``size`` words."""
+    return np.unique(shingle_hashes(text, size, hashes))
 
 
 def _node(shingles: np.ndarray) -> int:
@@ -85,9 +90,8 @@ def bucket_weights(documents: DataFrame, size: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, total = WordHashes(), np.zeros(BUCKETS, np.int64)
         for batch in slices(batches):
-            for text in texts(batch):
-                found = shingle_set(text, size, hashes) >> np.uint64(48)
-                np.add.at(total, found.astype(np.int64), 1)
+            found = np.concatenate([shingle_hashes(t, size, hashes) for t in texts(batch)])
+            total += np.bincount((found >> np.uint64(46)).astype(np.int64), minlength=BUCKETS)
         yield record_batch(schema, [list(range(16)), [total[i * part:(i + 1) * part].tobytes()
                                                       for i in range(16)]])
 
@@ -116,7 +120,7 @@ def rare_shingles(documents: DataFrame, size: int, least: int) -> DataFrame:
                     continue
                 done.add(node)  # equal sets in a task need to be listed once
                 keep = len(found) - -(-least * len(found) // 100) + 1
-                order = np.lexsort((found, weights.value[(found >> np.uint64(48)).astype(np.int64)]))
+                order = np.lexsort((found, weights.value[(found >> np.uint64(46)).astype(np.int64)]))
                 shingles.append(found[order[:keep]])
                 nodes.append(node)
                 counts.append(keep)
@@ -137,17 +141,31 @@ def cells(postings: DataFrame) -> DataFrame:
         F.col("shingle").alias("cell"), "node").distinct()
 
 
-def distances(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Add ``common`` and ``total``, the sizes of intersection and union, to pairs ``a, b``."""
-    both = (pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a")
-            .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b"))
+def _distinct(data: pa.Scalar, kind: type) -> np.ndarray:
+    """The packed sorted values; equal ones are told apart by counting them."""
+    values = np.frombuffer(data.as_buffer(), kind)
+    if kind is np.uint64:
+        return values
+    places = np.arange(len(values))
+    first = np.flatnonzero(np.diff(values.astype(np.int64), prepend=-1))
+    return (values.astype(np.int64) << 40) + places - np.repeat(first, np.diff(np.append(first, len(values))))
+
+
+def distances(pairs: DataFrame, sets: DataFrame, column: str = "shingles",
+              kind: type = np.uint64) -> DataFrame:
+    """Add ``common`` and ``total``, the sizes of intersection and union, to pairs ``a, b``.
+
+    ``sets`` has ``node`` and the packed sorted values of its set.
+    """
+    both = (pairs.join(sets.select(F.col("node").alias("a"), F.col(column).alias("x")), "a")
+            .join(sets.select(F.col("node").alias("b"), F.col(column).alias("y")), "b"))
     schema = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("common", pa.int64()), ("total", pa.int64())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             common, total = [], []
             for x, y in zip(batch.column("x"), batch.column("y")):
-                x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
+                x, y = _distinct(x, kind), _distinct(y, kind)
                 n = len(np.intersect1d(x, y, assume_unique=True))
                 common.append(n)
                 total.append(len(x) + len(y) - n)
@@ -166,6 +184,10 @@ def linked_nodes(members: DataFrame, sets: DataFrame, least: int) -> DataFrame |
     document of region p can only link to one of region q if it is no more
     than 2e farther from q than from p.  Pivots are done after their round, so
     regions shrink until none joins two groups.
+
+    Regions are made with the Jaccard distance of the shingles' first 16 bits,
+    counted with repetition.  It is a metric too and never exceeds the real
+    distance, so no link is lost; pairs that it leaves are verified in full.
     """
     links = groups = None
     far, count = 1 - least / 100, 1
@@ -186,9 +208,10 @@ def linked_nodes(members: DataFrame, sets: DataFrame, least: int) -> DataFrame |
         measured = open_cells.join(pivots, "cell").where("node != pivot")
         pairs = measured.select(F.least("node", "pivot").alias("a"),
                                 F.greatest("node", "pivot").alias("b")).distinct()
-        known = stored(distances(pairs, sets), "similarity-distances")
-        found = known.where(F.col("common") * 100 >= F.col("total") * least).select(
-            F.col("a").alias("src"), F.col("b").alias("dst"))
+        known = stored(distances(pairs, sets, "coarse", np.uint16), "similarity-distances")
+        alike = F.col("common") * 100 >= F.col("total") * least
+        found = stored(distances(known.where(alike).select("a", "b"), sets).where(alike).select(
+            F.col("a").alias("src"), F.col("b").alias("dst")), "similarity-links")
         links = found if links is None else links.union(found)
         groups = stored(connected_components(links), "similarity-groups")
 
@@ -223,15 +246,18 @@ def similar_groups(documents: DataFrame, least: int = 80, size: int = 5) -> Data
     needed = (table.join(members.select("node").distinct(), "node").groupBy("node")
               .agg(F.min(key).alias("key")).select("key").distinct())
     chosen = documents.withColumn("key", key).join(needed, "key", "left_semi").select("text")
-    schema = pa.schema([("node", pa.int64()), ("shingles", pa.binary())])
+    schema = pa.schema([("node", pa.int64()), ("shingles", pa.binary()), ("coarse", pa.binary())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in slices(batches):
             sets = [s for t in texts(batch) if len(s := shingle_set(t, size, hashes))]
-            yield record_batch(schema, [[_node(s) for s in sets], [s.tobytes() for s in sets]])
+            yield record_batch(schema, [[_node(s) for s in sets], [s.tobytes() for s in sets],
+                                        [(s >> np.uint64(48)).astype(np.uint16).tobytes() for s in sets]])
 
-    sets = stored(chosen.mapInArrow(run, "node long, shingles binary"), "similarity-sets").dropDuplicates(["node"])
+    # A repeated id can bring in further texts, and the same text twice.
+    sets = stored(chosen.mapInArrow(run, "node long, shingles binary, coarse binary")
+                  .dropDuplicates(["node"]), "similarity-sets")
     groups = linked_nodes(members, sets, least)
     group = F.col("node")
     if groups is not None:
