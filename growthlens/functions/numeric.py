@@ -37,11 +37,12 @@ def exact(col: Column | str) -> Column:
 
 
 def safe_ratio(num: Column | str, den: Column | str, scale: float = 1) -> Column:
-    """``scale * num / den``; null when either side is null or ``den`` is 0."""
-    n = _c(num)
-    if scale != 1:
-        n = n * F.lit(scale)
-    return F.try_divide(n, _c(den))
+    """``scale * num / den`` as a double; null when either side is null or ``den`` is 0.
+
+    Both sides become doubles first: a quotient of decimals would keep only
+    a few places, which is too coarse for very small shares.
+    """
+    return F.try_divide(_c(num).cast("double") * F.lit(float(scale)), _c(den).cast("double"))
 
 
 def exact_ratio(num: Column | str, den: Column | str) -> Column:

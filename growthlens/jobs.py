@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from growthlens import schemas
 from growthlens.functions import lenient_date
-from growthlens.operators.ids import with_dense_id
 from growthlens.operators.profiling import profile
 from growthlens.operators.validation import any_too_wide, list_violations
 from growthlens.plans import commerce, fx, marketing
@@ -31,8 +30,8 @@ from growthlens.plans.ingest import (
 from growthlens.sources import exports
 from growthlens.sources.tables import out_of_int_range, refresh_table, validated_with_ids
 
-SUBSCRIPTIONS_TABLE = "growth.ios_subscribers"
-AD_SPEND_TABLE = "growth.investment_all_networks"
+SUBSCRIPTIONS_TABLE = "growth.subscription_events"
+AD_SPEND_TABLE = "growth.campaign_spend"
 FX_CSV_FOLDER = "exports/fx_rates_csv"
 
 
@@ -44,9 +43,9 @@ def subscriptions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def subscriptions_with_ids(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed subscription events with dense ids, numbered without a global sort."""
-    numbered, _ = with_dense_id(exports.subscriber_events(spark, folder))
-    return typed_subscriptions(numbered)
+    """Typed subscription events with unique ids in input order."""
+    raw = exports.subscriber_events(spark, folder)
+    return typed_subscriptions(raw.withColumn("id", F.monotonically_increasing_id()))
 
 
 def ad_spend(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,9 +111,10 @@ def load_ad_spend(spark: SparkSession, folder: str, table: str = AD_SPEND_TABLE,
     return stored
 
 
-def preview_ad_spend(spark: SparkSession, folder: str, table: str = AD_SPEND_TABLE) -> DataFrame:
-    """Up to five rows of the freshly loaded ad table."""
-    return load_ad_spend(spark, folder, table, preview=False).limit(5)
+def preview_ad_spend(spark: SparkSession, folder: str) -> DataFrame:
+    """Up to five ad-spend rows as a load would store them; nothing is written."""
+    first = exports.ad_spend(spark, folder).limit(5)
+    return typed_ad_spend(first.withColumn("id", F.monotonically_increasing_id() + 1))
 
 
 def load_shop_purchases(spark: SparkSession, folder: str) -> DataFrame:
@@ -238,12 +238,12 @@ def event_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def first_last_events(spark: SparkSession, folder: str) -> DataFrame:
     """First and last event of the subscription on every event row."""
-    return subs_plans.first_last_events(subscriptions_with_ids(spark, folder))
+    return subs_plans.first_last_events(subscriptions(spark, folder))
 
 
 def first_last_per_subscription(spark: SparkSession, folder: str) -> DataFrame:
     """First and last event, one row per subscription."""
-    return subs_plans.first_last_per_subscription(subscriptions_with_ids(spark, folder))
+    return subs_plans.first_last_per_subscription(subscriptions(spark, folder))
 
 
 def trial_conversion_detail(spark: SparkSession, folder: str) -> DataFrame:
@@ -262,25 +262,29 @@ def free_trial_cohorts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def subscription_questions(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the subscription question set; one row per question with its result size."""
-    subs = subscriptions(spark, folder)
-    with_ids = subscriptions_with_ids(spark, folder)
-    results = {
+    """Load the subscription table, answer its question set, and store every answer as a table.
+
+    Returns one row per question: the table that holds the answer and its row count.
+    """
+    subs = load_subscriptions(spark, folder, preview=False)
+    year = subs.where(F.col("event_date").between("2023-01-01", "2023-12-31"))
+    return store_answers({
         "operating_countries": subs_plans.operating_countries(subs),
         "trials_by_country": subs_plans.trials_by_country(subs),
-        "commission_share": subs_plans.commission_share(subs),
-        "event_history": subs_plans.event_history(with_ids),
-        "first_last_events": subs_plans.first_last_events(with_ids),
+        "commission_share": subs_plans.commission_share(year),
+        "event_history": subs_plans.event_history(subs),
+        "first_last_events": subs_plans.first_last_events(subs),
         "trial_conversion": subs_plans.trial_conversion(subs),
-    }
-    return result_sizes(results)
+    })
 
 
-def result_sizes(results: dict[str, DataFrame]) -> DataFrame:
-    """One row per named result: its row count, computed in one Spark job."""
-    parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("question"), "rows")
-             for name, df in results.items()]
-    return reduce(DataFrame.unionByName, parts)
+def store_answers(answers: dict[str, DataFrame]) -> DataFrame:
+    """Store each answer as ``growth.answer_<name>``; returns name, table and stored row count."""
+    rows = []
+    for name, answer in answers.items():
+        table = f"growth.answer_{name}"
+        rows.append((name, table, refresh_table(answer, table).count()))
+    return answer.sparkSession.createDataFrame(rows, "question string, answer_table string, rows long")
 
 
 # ---------------------------------------------------------------- marketing
@@ -336,10 +340,13 @@ def unattributed_spend(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def investment_questions(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the ad-investment question set; one row per question with its result size."""
-    ads = ios_ad_spend(spark, folder)
-    subs = subscriptions(spark, folder)
-    return result_sizes({
+    """Load both tables, answer the ad-investment question set, and store every answer as a table.
+
+    Returns one row per question: the table that holds the answer and its row count.
+    """
+    subs = load_subscriptions(spark, folder, preview=False)
+    ads = load_ad_spend(spark, folder, preview=False)
+    return store_answers({
         "spend_by_country": marketing.spend_by_country(ads),
         "spend_share": marketing.spend_share(ads),
         "daily_ad_totals": marketing.daily_ad_totals(ads),

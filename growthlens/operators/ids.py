@@ -13,11 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# The offsets table has one row per input partition (two longs).  Up to
-# this many partitions (about 16 MB) it is broadcast; beyond, it is joined
-# with a regular shuffle join.
-MAX_BROADCAST_PARTITIONS = 1_000_000
-
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
 
@@ -41,11 +36,10 @@ def with_dense_id(df: DataFrame, name: str = "id",
         "_gl_part",
         F.coalesce(F.sum("_gl_rows").over(ordered), F.lit(0)).alias("_gl_offset"),
     )
-    if df.rdd.getNumPartitions() <= MAX_BROADCAST_PARTITIONS:
-        offsets = F.broadcast(offsets)
     local = F.col("_gl_mid") - F.shiftleft(F.col("_gl_part"), _LOCAL_BITS)
     numbered = (
-        tagged.join(offsets, "_gl_part")
+        # Two numbers per input partition: some 13 MB for 100 TB in 128 MB splits.
+        tagged.join(F.broadcast(offsets), "_gl_part")
         .withColumn(name, (F.col("_gl_offset") + local + F.lit(1)).cast("long"))
         .drop("_gl_mid", "_gl_part", "_gl_offset")
     )

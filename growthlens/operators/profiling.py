@@ -34,32 +34,18 @@ def describe(df: DataFrame, columns: list[str]) -> DataFrame:
 
     Quartiles follow the linear interpolation between order statistics at
     position q*(n-1) (values 1, 2, 3, 10 give a median of 2.5), unlike
-    ``DataFrame.summary``.  All columns are measured in one aggregate.
+    ``DataFrame.summary``.  Rows are counted per column and value first, so
+    the final percentile merges one entry per distinct value.
     """
-    aggs = []
-    for i, name in enumerate(columns):
-        c = F.col(name).cast("double")
-        aggs += [
-            F.count(c).alias(f"c{i}"),
-            F.avg(c).alias(f"m{i}"),
-            F.stddev_samp(c).alias(f"s{i}"),
-            F.min(c).alias(f"lo{i}"),
-            F.percentile(c, [0.25, 0.5, 0.75]).alias(f"q{i}"),
-            F.max(c).alias(f"hi{i}"),
-        ]
-    stats = df.agg(*aggs)
-    entries = F.array(*[
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.col(f"c{i}").cast("long").alias("count"),
-            F.col(f"m{i}").alias("mean"),
-            F.col(f"s{i}").alias("std"),
-            F.col(f"lo{i}").alias("min"),
-            F.col(f"q{i}")[0].alias("p25"),
-            F.col(f"q{i}")[1].alias("p50"),
-            F.col(f"q{i}")[2].alias("p75"),
-            F.col(f"hi{i}").alias("max"),
-        )
-        for i, name in enumerate(columns)
-    ])
-    return stats.select(F.inline(entries))
+    cells = F.array(*[F.struct(F.lit(name).alias("column_name"), F.col(name).cast("double").alias("value"))
+                      for name in columns])
+    rows = df.select(F.inline(cells))
+    counted = rows.where("value is not null").groupBy("column_name", "value").agg(F.count("*").alias("n"))
+    quartiles = counted.groupBy("column_name").agg(
+        F.expr("percentile(value, array(0.25, 0.5, 0.75), n)").alias("q"))
+    stats = rows.groupBy("column_name").agg(
+        F.count("value").alias("count"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("std"),
+        F.min("value").alias("min"), F.max("value").alias("max"))
+    return stats.join(F.broadcast(quartiles), "column_name", "left").select(
+        "column_name", "count", "mean", "std", "min", F.col("q")[0].alias("p25"), F.col("q")[1].alias("p50"),
+        F.col("q")[2].alias("p75"), "max")

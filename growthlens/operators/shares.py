@@ -22,5 +22,4 @@ def share_of_total(groups: DataFrame, value: str, total: DataFrame | Column | No
     if isinstance(total, DataFrame):
         total = total.select(total.columns[0]).scalar()
     joined = groups.withColumn("_total", total)
-    return joined.withColumn(name, safe_ratio(F.col(value), F.nullif(F.col("_total"), F.lit(0)),
-                                              scale=100)).drop("_total")
+    return joined.withColumn(name, safe_ratio(F.col(value), "_total", scale=100)).drop("_total")

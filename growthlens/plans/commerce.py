@@ -9,12 +9,11 @@ report's dataframe tooling does.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from growthlens.functions import exact, month_name
+from growthlens.functions import exact, month_name, safe_ratio
 from growthlens.operators.profiling import describe
 from growthlens.operators.shares import share_of_total
 
@@ -95,8 +94,7 @@ def discount_totals(shop: DataFrame) -> DataFrame:
                    F.sum(exact("price")).alias("_p"))
     return agg.select(
         F.col("_d").cast("double").alias("total_discounted"),
-        F.try_divide(F.col("_d") * F.lit(100), F.nullif(F.col("_p"), F.lit(0))).cast("double")
-        .alias("percent_discounted"),
+        safe_ratio("_d", "_p", scale=100).alias("percent_discounted"),
     )
 
 
@@ -165,63 +163,44 @@ def discount_vs_full_price(shop: DataFrame) -> DataFrame:
 
 
 def bootstrap_discount_interval(shop: DataFrame, replicates: int = 1000, level: float = 0.95,
-                                seed: int = 42, partitions: int | None = None) -> DataFrame:
+                                seed: int = 42) -> DataFrame:
     """Bootstrap intervals of the mean discount per category, by repeated resampling.
 
     A Poisson bootstrap: in each replicate every purchase is drawn a
     Poisson(1) number of times.  Purchases with the same category and
     discount amount share one Poisson(count) draw, so the work grows with
-    the number of distinct amounts, not with rows, and each replicate mean
-    is a distributed weighted sum.  Draws come from hashes of (seed,
-    category, amount, replicate), so results do not depend on partitioning
-    and are repeatable.
+    the number of distinct amounts, not with rows.  The draws of an amount
+    are seeded by a hash of its category and value and summed as whole
+    numbers, so results do not depend on partitioning.
     """
-    d = _discount()
-    values = (shop.where(F.col("category").isNotNull() & d.isNotNull())
-              .groupBy("category", d.alias("d")).agg(F.count(F.lit(1)).alias("n")))
-    spread = partitions or shop.sparkSession.sparkContext.defaultParallelism
-    draws = (values.repartition(spread)
-             .withColumn("replicate", F.explode(F.sequence(F.lit(1), F.lit(replicates)))))
-    h1 = F.xxhash64(F.lit(seed), "category", "d", "replicate")
-    h2 = F.xxhash64(F.lit(seed + 1), "category", "d", "replicate")
-
-    # Defined inline so the function ships with the plan; executors need
-    # only numpy and pandas.  Inverse-CDF sampling for small means, a normal
-    # approximation (Box-Muller) for large ones; fully vectorised.
-    def poisson_weights(lam: pd.Series, a: pd.Series, b: pd.Series) -> pd.Series:
-        lam_v = lam.to_numpy(dtype=np.float64)
-        scale = float(2 ** 53)
-        u = ((a.to_numpy().astype(np.uint64) >> np.uint64(11)).astype(np.float64) + 0.5) / scale
-        out = np.zeros(len(lam_v), dtype=np.int64)
-        small = lam_v <= 50
-        if small.any():
-            lv, uv = lam_v[small], u[small]
-            p = np.exp(-lv)
-            cdf = p.copy()
-            k = np.zeros(len(lv), dtype=np.int64)
-            active = uv > cdf
-            while active.any() and k.max() < 1000:
-                k[active] += 1
-                p[active] *= lv[active] / k[active]
-                cdf[active] += p[active]
-                active = uv > cdf
-            out[small] = k
-        big = ~small
-        if big.any():
-            v = ((b.to_numpy().astype(np.uint64) >> np.uint64(11)).astype(np.float64) + 0.5) / scale
-            z = np.sqrt(-2.0 * np.log(u[big])) * np.cos(2.0 * np.pi * v[big])
-            out[big] = np.maximum(0, np.rint(lam_v[big] + np.sqrt(lam_v[big]) * z)).astype(np.int64)
-        return pd.Series(out)
-
-    weigh = F.pandas_udf(poisson_weights, T.LongType())
-    weighted = draws.withColumn("w", weigh(F.col("n"), h1, h2))
-    means = (weighted.groupBy("category", "replicate")
-             .agg(F.try_divide(F.sum(F.col("w") * F.col("d")), F.sum("w")).alias("m")))
+    amount = (exact("price") - exact("final_price")) * F.lit(10_000)
+    values = (shop.where(F.col("category").isNotNull() & amount.isNotNull())
+              .groupBy("category", amount.cast("long").alias("units")).agg(F.count(F.lit(1)).alias("n"))
+              .withColumn("key", F.xxhash64(F.lit(seed), "category", "units")))
+
+    def draw(batches):
+        for batch in batches:
+            columns = batch.to_pydict()
+            drawn, total = {}, {}
+            for category, units, n, key in zip(*(columns[c] for c in ("category", "units", "n", "key"))):
+                times = np.random.default_rng(key & (1 << 64) - 1).poisson(n, replicates)
+                drawn[category] = drawn.get(category, 0) + times
+                total[category] = total.get(category, 0) + times * units
+            for category in drawn:
+                yield pa.RecordBatch.from_pydict({
+                    "category": [category] * replicates, "replicate": pa.array(range(replicates), pa.int32()),
+                    "drawn": drawn[category], "total": total[category]})
+
+    sums = values.mapInArrow(draw, "category string, replicate int, drawn long, total long")
+    means = sums.groupBy("category", "replicate").agg(
+        F.try_divide(F.sum(F.col("total").cast("decimal(38,0)")).cast("double"),
+                     F.sum("drawn") * F.lit(10_000.0)).alias("m"))
     lo, hi = (1 - level) / 2, 1 - (1 - level) / 2
     intervals = means.groupBy("category").agg(
         F.percentile("m", [lo, hi]).alias("_q"), F.count("m").alias("replicates"))
     point = values.groupBy("category").agg(
-        (F.sum(F.col("d") * F.col("n")) / F.sum("n")).alias("mean_discounted"))
+        (F.sum((F.col("units") * F.col("n")).cast("decimal(38,0)")).cast("double")
+         / (F.sum("n") * F.lit(10_000.0))).alias("mean_discounted"))
     return point.join(intervals, "category").select(
         "category", "mean_discounted", F.col("_q")[0].alias("ci_low"), F.col("_q")[1].alias("ci_high"),
         "replicates")
@@ -235,7 +214,7 @@ def _long(df: DataFrame, section: str, label: str | None, metrics: list[str]) ->
 
 
 def shop_report(shop: DataFrame) -> DataFrame:
-    """Every monthly, category, discount and payment result of the report, in long form.
+    """Every result of the report, price matrix and descriptive statistics included, in long form.
 
     One row per (section, label, metric) with a double value, so the whole
     report is a single DataFrame that can be written or compared at once.
@@ -255,6 +234,10 @@ def shop_report(shop: DataFrame) -> DataFrame:
         _long(orders_by_payment(shop), "orders_by_payment", "payment_method", ["orders", "share_pct"]),
         _long(discount_vs_full_price(shop), "discount_vs_full_price", "discounted",
               ["purchases", "mean_final_price"]),
+        _long(price_matrix(shop).withColumn("cell", F.concat_ws("% ", "discount_pct", "category")),
+              "price_matrix", "cell", ["mean_final_price"]),
+        _long(shop_summary(shop), "summary", "column_name",
+              ["count", "mean", "std", "min", "p25", "p50", "p75", "max"]),
     ]
     out = parts[0]
     for p in parts[1:]:
@@ -262,16 +245,11 @@ def shop_report(shop: DataFrame) -> DataFrame:
     return out
 
 
-def price_matrix(shop: DataFrame, categories: list[str] | None = None) -> DataFrame:
-    """Mean final price by discount level (rows) and category (columns): the heatmap's data.
+def price_matrix(shop: DataFrame) -> DataFrame:
+    """Mean final price by discount level and category: the heatmap's data, one row per filled cell.
 
-    Rows with a null category are dropped first, so no ``null`` column
-    appears; empty cells are null.  Without ``categories`` the distinct
-    categories are found first (a list bounded by the catalogue) and used
-    in sorted order.
+    Category names stay values, so names that differ only in letter case can
+    be written to any format.  Rows without a category are left out.
     """
-    rows = shop.where(F.col("category").isNotNull())
-    if categories is None:
-        categories = sorted(r[0] for r in rows.select("category").distinct().collect())
-    return (rows.groupBy("discount_pct").pivot("category", categories).agg(F.avg("final_price"))
-            .orderBy("discount_pct"))
+    return (shop.where(F.col("category").isNotNull()).groupBy("discount_pct", "category")
+            .agg(F.avg("final_price").alias("mean_final_price")))

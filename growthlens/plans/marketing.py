@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from growthlens.functions import exact, exact_ratio, round_money
+from growthlens.functions import exact, exact_ratio, round_money, safe_ratio
 from growthlens.operators.shares import share_of_total
 from growthlens.plans.ingest import ios_ad_rows
 from growthlens.plans.subscriptions import (
@@ -247,25 +247,25 @@ def unattributed_spend(ads: DataFrame, subs: DataFrame, platform: str = "IOS",
                        duration: str = SEVEN_DAY_OFFER) -> DataFrame:
     """Platform spend on (country, day) pairs where no offer of ``duration`` started.
 
-    The attributed pairs are at most countries x days, so the left join is
-    many-to-one and never multiplies ad rows.
+    Spend is summed per country and day before it meets the offers, so the
+    join sees at most countries x days rows on either side.
     """
     attributed = (subs.where(F.col("subscription_offer_duration") == duration)
                   .select("country", F.col("event_date").alias("date")).distinct()
                   .withColumn("_attributed", F.lit(True)))
-    rows = ios_ad_rows(ads, platform).join(attributed, ["country", "date"], "left")
+    daily = ios_ad_rows(ads, platform).groupBy("country", "date").agg(
+        F.sum(exact("spend_usd")).alias("_spend"))
     free = F.col("_attributed").isNull()
-    per = rows.groupBy("country").agg(
+    per = daily.join(attributed, ["country", "date"], "left").groupBy("country").agg(
         F.count(F.when(free, 1)).alias("_rows"),
         F.count_distinct(F.when(free, F.col("date"))).alias("days"),
-        F.sum(F.when(free, exact("spend_usd"))).alias("_un"),
-        F.sum(exact("spend_usd")).alias("_total"),
+        F.sum(F.when(free, F.col("_spend"))).alias("_un"),
+        F.sum("_spend").alias("_total"),
     )
     return per.where(F.col("_rows") > 0).select(
         "country",
         F.col("days").cast("long"),
         F.col("_un").cast("double").alias("unattributed_spend"),
         F.col("_total").cast("double").alias("total_spend"),
-        F.try_divide(F.col("_un") * F.lit(100), F.nullif(F.col("_total"), F.lit(0))).cast("double")
-        .alias("share_pct"),
+        safe_ratio("_un", "_total", scale=100).alias("share_pct"),
     )

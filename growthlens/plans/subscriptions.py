@@ -103,9 +103,12 @@ def event_history(subs: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
 
 
 def first_last_per_subscription(subs: DataFrame) -> DataFrame:
-    """One row per subscription (null ids as one) with its first and last event type and date."""
-    with_tiebreak = subs if "id" in subs.columns else subs.withColumn("id", F.lit(0))
-    per = first_last(with_tiebreak, "subs_id", "event_date", "id", "event_type")
+    """One row per subscription (null ids as one) with its first and last event type and date.
+
+    Events of the same day are ordered by their type.
+    """
+    events = subs.select("subs_id", "event_date", "event_type", F.col("event_type").alias("_tie"))
+    per = first_last(events, "subs_id", "event_date", "_tie", "event_type")
     return per.select(
         "subs_id",
         F.col("first_event_type").alias("first_event"),

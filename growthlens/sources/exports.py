@@ -41,14 +41,17 @@ def export_path(folder: str, name: str) -> str:
     return parquet_path
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
+             multi_line: bool = False) -> DataFrame:
     """Read a CSV export with a header.
 
     With a schema, every column is read as text and cast by name, so the
     file's column order does not matter and a value that does not fit its
     type fails the read (ANSI cast).  Without one, types are inferred.
+    ``multi_line`` allows line breaks inside quoted values, at the price of
+    one task per file.
     """
-    reader = spark.read.option("header", True).option("escape", '"').option("multiLine", True)
+    reader = spark.read.option("header", True).option("escape", '"').option("multiLine", multi_line)
     if schema is None:
         return reader.option("inferSchema", True).csv(path)
     raw = reader.csv(path)
@@ -64,6 +67,10 @@ def read_export(spark: SparkSession, folder: str, name: str) -> DataFrame:
     path = export_path(folder, name)
     if path.endswith(".csv"):
         return read_csv(spark, path, schema)
+    present = set(spark.read.parquet(path).columns)
+    missing = [f.name for f in schema.fields if f.name not in present]
+    if missing:
+        raise ValueError(f"{path} lacks columns {missing}")
     return spark.read.schema(schema).parquet(path)
 
 

@@ -2,13 +2,13 @@
 
 A load validates every row first (one aggregate pass) and only then
 replaces the table, so a bad export leaves the previous table in place.
-Tables are external Parquet tables in the session's warehouse folder; the
-location is derived from the table name, so a rerun in a fresh session
-overwrites the same files and yields the same rows.
+Tables are external Parquet tables in the session's warehouse folder.
 """
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,19 +35,22 @@ def ensure_database(spark: SparkSession, table: str) -> None:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
 
 
-def refresh_table(df: DataFrame, table: str, partition_by: list[str] | None = None) -> DataFrame:
+def refresh_table(df: DataFrame, table: str) -> DataFrame:
     """Replace ``table`` as a whole with ``df`` and return the table as stored.
 
-    Creates the database if absent.  The write is a parallel Parquet write
-    (no collect); retried tasks and a rerun after a stop rewrite the same
-    files.
+    Creates the database if absent.  The rows go to a new folder first, and
+    the table is pointed at it once all files are complete, so a stop during
+    the write leaves the old table as it was.  Folders of earlier versions
+    stay until their owner removes them.
     """
     spark = df.sparkSession
     ensure_database(spark, table)
-    writer = df.write.mode("overwrite").format("parquet").option("path", table_location(spark, table))
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(table)
+    version = f"{table_location(spark, table)}/version={uuid4().hex}"
+    df.write.parquet(version)
+    name = ".".join(f"`{part}`" for part in table.split("."))
+    if spark.catalog.tableExists(table):
+        spark.sql(f"DROP TABLE {name}")  # an external table: its files stay
+    spark.catalog.createTable(table, path=version, source="parquet")
     return spark.table(table)
 
 

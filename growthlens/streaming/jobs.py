@@ -79,9 +79,10 @@ def _append_with_ids(batch: DataFrame, batch_id: int, root: str, widths: dict[st
     write_batch(spark.createDataFrame([(int(rows),)], _LEDGER), f"{root}/ledger", batch_id)
 
 
-def stream_load_subscriptions(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+def stream_load_subscriptions(spark: SparkSession, folder: str, max_files: int | None = None,
+                   state: str | None = None) -> DataFrame:
     """Append typed subscription rows to the streamed table as export files arrive."""
-    root = stream_root(spark, "stream_load_subscriptions", folder)
+    root = stream_root(spark, "stream_load_subscriptions", folder, state)
     widths = schemas.SUBSCRIPTION_WIDTHS | schemas.SUBSCRIPTION_DATE_TEXT_WIDTHS
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -93,9 +94,10 @@ def stream_load_subscriptions(spark: SparkSession, folder: str, max_files: int |
                         "developer_proceeds_usd", "purchase_date", "status", "event_type")
 
 
-def stream_load_ad_spend(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+def stream_load_ad_spend(spark: SparkSession, folder: str, max_files: int | None = None,
+                   state: str | None = None) -> DataFrame:
     """Append typed ad rows (restatements kept) to the streamed ad table as files arrive."""
-    root = stream_root(spark, "stream_load_ad_spend", folder)
+    root = stream_root(spark, "stream_load_ad_spend", folder, state)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         _append_with_ids(batch, batch_id, root, schemas.AD_SPEND_WIDTHS, "ad_spend", typed_ad_spend)
@@ -111,9 +113,10 @@ _SET_ASIDE = T.StructType([T.StructField("response_id", T.LongType()),
 _HISTORY = extend(schemas.FX_RATES, ("response_id", T.LongType()))
 
 
-def stream_flatten_fx_rates(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+def stream_flatten_fx_rates(spark: SparkSession, folder: str, max_files: int | None = None,
+                   state: str | None = None) -> DataFrame:
     """Grow a rate history from saved responses; unusable responses go to a set-aside table."""
-    root = stream_root(spark, "stream_flatten_fx_rates", folder)
+    root = stream_root(spark, "stream_flatten_fx_rates", folder, state)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         parsed = parsed_fx_responses(batch).persist()
@@ -140,14 +143,15 @@ _DAILY = T.StructType([
     T.StructField("spend", T.DoubleType())])
 
 
-def stream_daily_ad_totals(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+def stream_daily_ad_totals(spark: SparkSession, folder: str, max_files: int | None = None,
+                   state: str | None = None) -> DataFrame:
     """Daily IOS totals per country, kept current by a streaming aggregation.
 
     No watermark: a restatement for an old day must still change it, so
     state keeps one row per (country, day), a table bounded by countries x
     days.  Each batch rewrites the (small) result as a whole.
     """
-    root = stream_root(spark, "stream_daily_ad_totals", folder)
+    root = stream_root(spark, "stream_daily_ad_totals", folder, state)
     ads = typed_platform_rows(_source(spark, folder, exports.AD_SPEND, max_files))
     totals = marketing.daily_ad_totals(ads)
 
@@ -215,8 +219,13 @@ def _write_result_months(df: DataFrame, root: str) -> None:
      .option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(f"{root}/result"))
 
 
-def _read_result(spark: SparkSession, root: str, columns: list[str]) -> DataFrame:
-    return spark.read.parquet(f"{root}/result").select(*columns)
+def _read_result(spark: SparkSession, root: str, empty: DataFrame) -> DataFrame:
+    """The stored result, or no rows as long as no offer has arrived."""
+    return read_batches(spark, f"{root}/result", empty.schema).select(*empty.columns)
+
+
+def _no_rows(spark: SparkSession, name: str) -> DataFrame:
+    return spark.createDataFrame([], exports.RAW_SCHEMAS[name])
 
 
 _OFFERS = T.StructType([
@@ -238,13 +247,11 @@ _SPEND = T.StructType([
 _COHORT_INPUT = ["subs_id", "event_date", "country", "subscription_offer_type", "subscription_offer_duration",
                  "event_type", "status", "customer_price", "customer_price_usd"]
 
-_TRIAL_COLUMNS = ["offer_event_date", "country", "free_7dt", "purchase_from_7dt_10d", "subscription_rate",
-                  "gross_revenue"]
-
 
-def stream_trial_conversion(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+def stream_trial_conversion(spark: SparkSession, folder: str, max_files: int | None = None,
+                   state: str | None = None) -> DataFrame:
     """7-day trial cohorts kept current as subscription events arrive, late ones included."""
-    root = stream_root(spark, "stream_trial_conversion", folder)
+    root = stream_root(spark, "stream_trial_conversion", folder, state)
     qualifying = F.col("event_type") == subs_plans.CONVERSION_EVENT
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -264,10 +271,12 @@ def stream_trial_conversion(spark: SparkSession, folder: str, max_files: int | N
         _write_result_months(subs_plans.conversion_cohorts(per), root)
 
     _run(_source(spark, folder, exports.SUBSCRIBER_EVENTS, max_files), root, handle)
-    return _read_result(spark, root, _TRIAL_COLUMNS)
+    return _read_result(spark, root, subs_plans.trial_conversion(
+        typed_subscriptions(_no_rows(spark, exports.SUBSCRIBER_EVENTS))))
 
 
-def stream_acquisition_kpis(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+def stream_acquisition_kpis(spark: SparkSession, folder: str, max_files: int | None = None,
+                   state: str | None = None) -> DataFrame:
     """Corrected marketing metrics kept current as events and ad rows both stream in.
 
     Two streams write summaries into one place: subscription events give
@@ -275,7 +284,7 @@ def stream_acquisition_kpis(spark: SparkSession, folder: str, max_files: int | N
     each batch of either, the result months that batch can change are
     rebuilt from all summaries of those months.
     """
-    root = stream_root(spark, "stream_acquisition_kpis", folder)
+    root = stream_root(spark, "stream_acquisition_kpis", folder, state)
 
     def rebuild(months: list) -> None:
         if not months:
@@ -308,7 +317,9 @@ def stream_acquisition_kpis(spark: SparkSession, folder: str, max_files: int | N
 
     _run(_source(spark, folder, exports.SUBSCRIBER_EVENTS, max_files), f"{root}/events_stream", handle_events)
     _run(_source(spark, folder, exports.AD_SPEND, max_files), f"{root}/spend_stream", handle_spend)
-    return _read_result(spark, root, marketing.KPI_COLUMNS)
+    return _read_result(spark, root, marketing.acquisition_kpis(
+        typed_subscriptions(_no_rows(spark, exports.SUBSCRIBER_EVENTS)),
+        typed_ad_spend(_no_rows(spark, exports.AD_SPEND))).select(*marketing.KPI_COLUMNS))
 
 
 __all__ = [

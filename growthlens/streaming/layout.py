@@ -27,14 +27,14 @@ def extend(schema: T.StructType, *fields: tuple[str, T.DataType]) -> T.StructTyp
     return T.StructType(list(schema.fields) + [T.StructField(n, t, True) for n, t in fields])
 
 
-def stream_root(spark: SparkSession, job: str, source: str) -> str:
+def stream_root(spark: SparkSession, job: str, source: str, state: str | None = None) -> str:
     """Shared folder for one job over one source.
 
-    Lives under ``spark.checkpoint.dir`` when the cluster names one, else
+    Lives under ``state`` if given, under ``spark.checkpoint.dir`` when the cluster names one, else
     under the warehouse folder.  The source path is hashed into the name so
     a job pointed at another source starts from a fresh checkpoint.
     """
-    base = checkpoint_dir(spark) or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_streams"
+    base = state or checkpoint_dir(spark) or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_streams"
     tag = xxhash.xxh64_hexdigest(source.rstrip("/"))[:12]
     return f"{base.rstrip('/')}/{job}-{LAYOUT_VERSION}-{tag}"
 

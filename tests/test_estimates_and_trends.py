@@ -106,14 +106,8 @@ def test_converted_revenue_against_as_of_merge(spark, sf001):
 
 
 def test_price_matrix_cells_are_group_means(spark, sf001):
-    matrix = jobs.price_matrix(spark, sf001).toPandas().set_index("discount_pct")
+    cells = {(r.discount_pct, r.category): r.mean_final_price for r in jobs.price_matrix(spark, sf001).collect()}
     shop = jobs.shop(spark, sf001).select("category", "discount_pct", "final_price").toPandas()
-    shop = shop[shop["category"].notna()]
-    expected = shop.pivot_table(index="discount_pct", columns="category", values="final_price", aggfunc="mean")
-    assert list(matrix.columns) == sorted(expected.columns)
-    for cat in expected.columns:
-        for pct, val in expected[cat].items():
-            if pd.isna(val):
-                assert pd.isna(matrix.loc[pct, cat])
-            else:
-                assert np.isclose(matrix.loc[pct, cat], val)
+    expected = shop[shop["category"].notna()].groupby(["discount_pct", "category"])["final_price"].mean()
+    assert set(cells) == set(expected.index)
+    assert all(np.isclose(cells[key], value) for key, value in expected.items())

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 
 import pytest
 from pyspark.sql import Window
@@ -37,7 +38,7 @@ def _arrive(spark, source, target, name, order, upto):
         part_dir = os.path.join(staged, f"{name}.parquet", f"arrival={p:02d}")
         for f in os.listdir(part_dir):
             if f.endswith(".parquet") and not os.path.exists(os.path.join(dest, f"{p:02d}-{f}")):
-                os.link(os.path.join(part_dir, f), os.path.join(dest, f"{p:02d}-{f}"))
+                shutil.copy(os.path.join(part_dir, f), os.path.join(dest, f"{p:02d}-{f}"))
 
 
 CASES = [
@@ -58,7 +59,7 @@ def test_stream_restart_matches_batch(spark, sf001, scratch, job, name, order, b
     _arrive(spark, sf001, folder, name, order, 2)
     for other in exports.RAW_SCHEMAS:
         if other != name:
-            os.link(os.path.join(sf001, f"{other}.parquet"), os.path.join(folder, f"{other}.parquet"))
+            shutil.copy(os.path.join(sf001, f"{other}.parquet"), os.path.join(folder, f"{other}.parquet"))
     first = getattr(streams, job)(spark, folder, max_files=1).count()
     assert first > 0
     _arrive(spark, sf001, folder, name, order, PARTS)
