@@ -240,13 +240,15 @@ def sort_strings(texts: DataFrame, length: int) -> DataFrame:
         joined = b"".join(data)
         where = (np.cumsum(lengths) - lengths)[row] + inside
         group = deep_shallow(joined, where, length)
-        # Rows arrive ordered by document and start, so order decides which equal string is first.
         at = column("start")[row] + inside
         document = np.unique(np.column_stack([table.column("doc_id").fill_null(-(1 << 63)), column("version")]),
                              axis=0, return_inverse=True)[1].ravel()[row]
         order = np.lexsort((at, document, group))
+        heads = np.flatnonzero(np.diff(group[order], prepend=-1))
+        head = order[np.repeat(heads, np.diff(np.append(heads, len(order))))]
+        # A repeated row brings in the same string at the same place again.
         first = np.zeros(len(row), bool)
-        first[order[np.flatnonzero(np.diff(group[order], prepend=-1))]] = True
+        first[order] = (document[order] == document[head]) & (at[order] == at[head])
         shared = column("chunks")[row] > 1
         keep = np.flatnonzero(~first | shared)
         for i in range(0, len(keep), 1 << 16):
