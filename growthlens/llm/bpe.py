@@ -10,7 +10,6 @@ the vocabulary's rules.
 
 from __future__ import annotations
 
-import hashlib
 import heapq
 import json
 import os
@@ -18,6 +17,7 @@ import tempfile
 import unicodedata
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +30,10 @@ from growthlens.llm.common import record_batch, slices, texts
 
 # White space as Unicode defines it; unlike \s, this leaves out the separators U+001C-U+001F.
 SPACE = r"\t-\r\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-WORDS_IN_MEMORY = 200_000
+WORDS_IN_MEMORY = 500_000
 """How many encoded words a worker remembers before it starts afresh."""
+SHORT = 24
+"""Words of up to this many bytes are merged without a heap."""
 
 
 def byte_symbols() -> list[str]:
@@ -58,6 +60,8 @@ class WordBpe:
         """Token ids of one word: join the best-ranked neighbours until none can be."""
         parts = [self.symbols[b] for b in word.encode()]
         parts[-1] += self.end
+        if len(parts) <= SHORT:
+            return self._merge_short(parts)
         after = list(range(1, len(parts) + 1))
         before = list(range(-1, len(parts) - 1))
         ranks, last = self.ranks, len(parts)
@@ -80,6 +84,18 @@ class WordBpe:
                 heapq.heappush(heap, (r, h, new))
         return [self.ids[p] for p in parts if p and p in self.ids]
 
+    def _merge_short(self, parts: list[str]) -> list[int]:
+        """The same for few parts, where looking at all neighbours again costs less than a heap."""
+        rank, never = self.ranks.get, len(self.ranks)
+        while len(parts) > 1:
+            ranks = [rank(pair, never) for pair in zip(parts, parts[1:])]
+            best = min(ranks)
+            if best == never:
+                break
+            i = ranks.index(best)
+            parts[i:i + 2] = [parts[i] + parts[i + 1]]
+        return [self.ids[p] for p in parts if p in self.ids]
+
     def tokens(self) -> np.ndarray:
         """The text of every token by its id."""
         table = {**self.ids, **self.special}
@@ -171,7 +187,7 @@ def save_arrays(arrays: dict[str, np.ndarray], folder: str) -> str:
     data = b"".join(a.tobytes() for a in arrays.values())
     head = json.dumps({k: len(a) for k, a in arrays.items()}).encode()
     head += b" " * (-(len(head) + 1) % 8) + b"\n"
-    path = os.path.join(folder, f"lexicon-{hashlib.sha256(head + data).hexdigest()[:24]}")
+    path = os.path.join(folder, f"lexicon-{uuid4().hex}")  # a session takes each file name once
     with open(path, "wb") as f:
         f.write(head + data)
     return path

@@ -50,6 +50,8 @@ def test_encoding_equals_the_tokenizers_library(documents, rows):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     library = Tokenizer.from_file(path)
     coded = bpe.encode_and_decode(documents, path, lexicon_words=50).collect()
+    # The same words once more in the same session.
+    assert sorted(coded) == sorted(bpe.encode_and_decode(documents, path, lexicon_words=50).collect())
     assert len(coded) == len(rows)
     texts = dict(rows)
     for row in coded:
