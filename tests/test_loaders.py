@@ -47,7 +47,7 @@ def test_load_keeps_old_table_when_a_value_is_too_wide(spark, sf001, scratch):
 def test_load_ad_spend_and_preview(spark, sf001):
     loaded = jobs.load_ad_spend(spark, sf001, table="growth_test.ads", preview=False)
     assert loaded.count() == exports.ad_spend(spark, sf001).count() and _ids_dense(loaded)
-    preview = jobs.preview_ad_spend(spark, sf001, table="growth_test.ads_preview").collect()
+    preview = jobs.preview_ad_spend(spark, sf001).collect()
     assert len(preview) == 5 and len({r["id"] for r in preview}) == 5
     missing = loaded.where(F.col("account_name").isin("", "NaN") | F.col("country").isin("", "NaN")).count()
     assert missing == 0
