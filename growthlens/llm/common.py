@@ -8,6 +8,7 @@ from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -81,3 +82,30 @@ def mix(h: np.ndarray) -> np.ndarray:
     h = h ^ (h >> np.uint64(32))
     h = h * np.uint64(0xD6E8FEB86659FD93)
     return h ^ (h >> np.uint64(32))
+
+
+SPACES = np.zeros(256, bool)
+SPACES[list(b" \t\n\v\f\r")] = True
+LONG_WORD = 64
+"""Words of more bytes are hashed one at a time."""
+
+
+def word_hashes(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of every word of UTF-8 text, and the byte where it starts.
+
+    All words are hashed together, eight bytes of each in every step.
+    """
+    raw = np.frombuffer(data + b" " * 8, np.uint8)
+    edges = np.flatnonzero(np.diff(SPACES[raw[:len(data) + 1]], prepend=True))
+    starts, sizes = edges[::2], np.diff(edges)[::2]
+    eight = np.ndarray((len(data) + 1,), "<u8", raw, strides=(1,))
+    codes = sizes.astype(np.uint64)
+    which = np.flatnonzero(sizes <= LONG_WORD)
+    for step in range(0, LONG_WORD, 8):
+        left = np.minimum(sizes[which] - step, 8).astype(np.uint64)
+        piece = eight[starts[which] + step] << (np.uint64(64) - left * np.uint64(8))
+        codes[which] = mix(codes[which] * np.uint64(3) + piece)
+        which = which[sizes[which] > step + 8]
+    for i in np.flatnonzero(sizes > LONG_WORD).tolist():
+        codes[i] = xxhash.xxh3_64_intdigest(data[starts[i]:starts[i] + sizes[i]])
+    return codes, starts

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
-from growthlens.llm.common import mix, record_batch, slices, stored, texts
+from growthlens.llm.common import mix, record_batch, slices, stored, texts, word_hashes
 from growthlens.llm.graph import connected_components
 
 BUCKETS = 1 << 18
@@ -31,36 +31,34 @@ BUCKETS = 1 << 18
 PIVOTS = 6
 """Growth of the number of pivots from one round to the next."""
 NO_ID = -(1 << 63)
-WORDS_IN_MEMORY = 500_000
 
 
-class WordHashes(dict):
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= WORDS_IN_MEMORY:
-            self.clear()
-        code = self[word] = xxhash.xxh3_64_intdigest(word)
-        return code
-
-
-def shingle_hashes(text: str, size: int, hashes: WordHashes) -> np.ndarray:
-    """Hashes of all runs of ``size`` words.
+def shingle_hashes(batch: list[str], size: int) -> list[np.ndarray]:
+    """Hashes of all runs of ``size`` words of each text.
 
     A shorter text is a single run, a text without words has none.
     """
-    words = text.encode().lower().split()
-    codes = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
-    if not len(codes):
-        return codes
-    width = min(size, len(codes))
-    runs = np.full(len(codes) - width + 1, width, np.uint64)
-    for i in range(width):
-        runs = mix(runs + codes[i:len(codes) - width + 1 + i])
-    return runs
-
-
-def shingle_set(text: str, size: int, hashes: WordHashes) -> np.ndarray:
-    """Sorted distinct hashes of all runs of ``size`` words."""
-    return np.unique(shingle_hashes(text, size, hashes))
+    data = [text.encode() for text in batch]
+    codes, starts = word_hashes(b"\n".join(data).lower())
+    ends = np.searchsorted(starts, np.cumsum([len(d) + 1 for d in data])).tolist()
+    whole = np.full(max(0, len(codes) - size + 1), size, np.uint64)
+    for i in range(size):
+        whole = mix(whole + codes[i:len(whole) + i])
+    found = []
+    for a, b in zip([0, *ends], ends):
+        if b - a >= size:
+            found.append(whole[a:b - size + 1])
+            continue
+        run = np.full(min(1, b - a), b - a, np.uint64)
+        for i in range(a, b):
+            run = mix(run + codes[i])
+        found.append(run)
+    return found
+
+
+def shingle_sets_of(batch: list[str], size: int) -> list[np.ndarray]:
+    """Sorted distinct hashes of all runs of ``size`` words of each text."""
+    return [np.unique(runs) for runs in shingle_hashes(batch, size)]
 
 
 def _node(shingles: np.ndarray) -> int:
@@ -73,9 +71,8 @@ def shingle_sets(documents: DataFrame, size: int) -> DataFrame:
     schema = pa.schema([("doc_id", pa.int64()), ("node", pa.int64()), ("n_shingles", pa.int64())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
         for batch in slices(batches):
-            sets = [shingle_set(t, size, hashes) for t in texts(batch)]
+            sets = shingle_sets_of(texts(batch), size)
             yield record_batch(schema, [
                 batch.column("doc_id"), [_node(s) if len(s) else None for s in sets], list(map(len, sets))])
 
@@ -88,9 +85,9 @@ def bucket_weights(documents: DataFrame, size: int) -> np.ndarray:
     schema = pa.schema([("part", pa.int32()), ("counts", pa.binary())])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, total = WordHashes(), np.zeros(BUCKETS, np.int64)
+        total = np.zeros(BUCKETS, np.int64)
         for batch in slices(batches):
-            found = np.concatenate([shingle_hashes(t, size, hashes) for t in texts(batch)])
+            found = np.concatenate(shingle_hashes(texts(batch), size))
             total += np.bincount((found >> np.uint64(46)).astype(np.int64), minlength=BUCKETS)
         yield record_batch(schema, [list(range(16)), [total[i * part:(i + 1) * part].tobytes()
                                                       for i in range(16)]])
@@ -111,11 +108,10 @@ def rare_shingles(documents: DataFrame, size: int, least: int) -> DataFrame:
     schema = pa.schema([("shingle", pa.int64()), ("node", pa.int64())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, done = WordHashes(), set()
+        done = set()
         for batch in slices(batches):
             shingles, nodes, counts = [], [], []
-            for text in texts(batch):
-                found = shingle_set(text, size, hashes)
+            for found in shingle_sets_of(texts(batch), size):
                 if not len(found) or (node := _node(found)) in done:
                     continue
                 done.add(node)  # equal sets in a task need to be listed once
@@ -249,9 +245,8 @@ def similar_groups(documents: DataFrame, least: int = 80, size: int = 5) -> Data
     schema = pa.schema([("node", pa.int64()), ("shingles", pa.binary()), ("coarse", pa.binary())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
         for batch in slices(batches):
-            sets = [s for t in texts(batch) if len(s := shingle_set(t, size, hashes))]
+            sets = [s for s in shingle_sets_of(texts(batch), size) if len(s)]
             yield record_batch(schema, [[_node(s) for s in sets], [s.tobytes() for s in sets],
                                         [(s >> np.uint64(48)).astype(np.uint16).tobytes() for s in sets]])
 

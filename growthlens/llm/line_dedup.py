@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
-from growthlens.llm.common import mix, record_batch, slices, stored, texts
-from growthlens.llm.jaccard_join import WordHashes, distances
+from growthlens.llm.common import mix, record_batch, slices, stored, texts, word_hashes
+from growthlens.llm.jaccard_join import distances
 
 RUN = 5
 """Words in a run; shorter lines have none and always stay."""
@@ -27,38 +27,40 @@ BUCKETS = 1 << 16
 FIRST_PIVOTS = 2
 
 
+def by_line(line: np.ndarray, count: int) -> np.ndarray:
+    """The order that sorts by line and keeps the entries of a line in place."""
+    return np.argsort(line.astype(np.min_scalar_type(count)), kind="stable")
+
+
 class Lines:
     """The runs of all lines of some texts, as parallel arrays sorted by line and hash."""
 
-    def __init__(self, batch: list[str], hashes: WordHashes) -> None:
-        words: list[int] = []
-        counts, self.document, self.number = [], [], []
-        get = hashes.__getitem__
-        for i, text in enumerate(batch):
-            for j, line in enumerate(text.encode().lower().split(b"\n")):
-                found = line.split()
-                if len(found) >= RUN:
-                    words.extend(map(get, found))
-                    counts.append(len(found))
-                    self.document.append(i)
-                    self.number.append(j)
-        codes = np.array(words, np.uint64)
-        line = np.repeat(np.arange(len(counts)), counts)
+    def __init__(self, batch: list[str]) -> None:
+        data = [text.encode() for text in batch]
+        joined = b"\n".join(data).lower()
+        codes, starts = word_hashes(joined)
+        breaks = np.flatnonzero(np.frombuffer(joined, np.uint8) == ord("\n"))
+        line = np.searchsorted(breaks, starts)  # lines of all texts, numbered through
         size = max(0, len(codes) - RUN + 1)
         runs = np.zeros(size, np.uint64)
         for i in range(RUN):
             runs = mix(runs + codes[i:size + i])
         whole = line[:size] == line[RUN - 1:]
-        runs, line = runs[whole], line[:size][whole]
-        order = np.lexsort((runs, line))
+        numbers, line = np.unique(line[:size][whole], return_inverse=True)
+        runs = runs[whole]
+        order = np.argsort(runs)
+        order = order[by_line(line[order], len(numbers))]
         runs, line = runs[order], line[order]
         new = np.ones(len(runs), bool)
         new[1:] = (runs[1:] != runs[:-1]) | (line[1:] != line[:-1])
         self.runs, self.line = runs[new], line[new]
-        self.sizes = np.bincount(self.line, minlength=len(counts))
+        self.sizes = np.bincount(self.line, minlength=len(numbers))
         self.starts = np.cumsum(self.sizes) - self.sizes
+        first = np.searchsorted(breaks, np.cumsum([0, *(len(d) + 1 for d in data)])[:-1])
+        self.document = np.searchsorted(first, numbers, "right") - 1
+        self.number = numbers - first[self.document]
         # Sums of scrambled hashes name a set, whatever its order.
-        self.nodes = (np.add.reduceat(mix(self.runs + np.uint64(1)), self.starts) if len(counts)
+        self.nodes = (np.add.reduceat(mix(self.runs + np.uint64(1)), self.starts) if len(numbers)
                       else np.zeros(0, np.uint64)).view(np.int64)
 
 
@@ -66,9 +68,9 @@ def run_weights(documents: DataFrame) -> Broadcast:
     """How many runs of the whole corpus fall into each bucket; light buckets hold rare runs."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, total = WordHashes(), np.zeros(BUCKETS, np.int64)
+        total = np.zeros(BUCKETS, np.int64)
         for batch in slices(batches):
-            runs = Lines(texts(batch), hashes).runs
+            runs = Lines(texts(batch)).runs
             total += np.bincount((runs >> np.uint64(48)).astype(np.int64), minlength=BUCKETS)
         for part in range(16):
             yield pa.RecordBatch.from_pydict({
@@ -92,9 +94,8 @@ def line_table(documents: DataFrame) -> DataFrame:
                         ("node", pa.int64())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
         for batch in slices(batches):
-            lines = Lines(texts(batch), hashes)
+            lines = Lines(texts(batch))
             yield record_batch(schema, [batch.column("doc_id").take(pa.array(lines.document, pa.int64())),
                                         batch.column("version").take(pa.array(lines.document, pa.int64())),
                                         lines.number, lines.nodes])
@@ -108,11 +109,11 @@ def rare_runs(documents: DataFrame, least: int) -> DataFrame:
     schema = pa.schema([("run", pa.int64()), ("node", pa.int64()), ("place", pa.int32()), ("size", pa.int32())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
         for batch in slices(batches):
-            lines = Lines(texts(batch), hashes)
+            lines = Lines(texts(batch))
             weight = weights.value[(lines.runs >> np.uint64(48)).astype(np.int64)]
-            order = np.lexsort((lines.runs, weight, lines.line))
+            order = np.argsort(weight, kind="stable")
+            order = order[by_line(lines.line[order], len(lines.nodes))]
             place = np.arange(len(order)) - lines.starts[lines.line]
             size = lines.sizes[lines.line]
             first = np.zeros(len(lines.nodes), bool)
@@ -129,9 +130,8 @@ def line_sets(documents: DataFrame) -> DataFrame:
     schema = pa.schema([("node", pa.int64()), ("shingles", pa.binary())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
         for batch in slices(batches):
-            lines = Lines(texts(batch), hashes)
+            lines = Lines(texts(batch))
             yield record_batch(schema, [lines.nodes, [
                 lines.runs[a:a + n].tobytes() for a, n in zip(lines.starts.tolist(), lines.sizes.tolist())]])
 
