@@ -126,16 +126,21 @@ def rare_runs(documents: DataFrame, least: int) -> DataFrame:
 
 
 def line_sets(documents: DataFrame) -> DataFrame:
-    """``node, shingles`` of every line, the latter as packed sorted hashes."""
+    """``node, shingles`` of the lines that ``wanted`` lists, the latter as packed sorted hashes."""
     schema = pa.schema([("node", pa.int64()), ("shingles", pa.binary())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             lines = Lines(texts(batch))
-            yield record_batch(schema, [lines.nodes, [
-                lines.runs[a:a + n].tobytes() for a, n in zip(lines.starts.tolist(), lines.sizes.tolist())]])
+            wanted = batch.column("wanted")
+            place = np.repeat(np.arange(len(wanted)), pa.compute.list_value_length(wanted))
+            keep = np.flatnonzero(np.isin((lines.document << 40) + lines.number,
+                                          (place << 40) + np.asarray(wanted.flatten())))
+            yield record_batch(schema, [lines.nodes[keep], [
+                lines.runs[a:a + n].tobytes()
+                for a, n in zip(lines.starts[keep].tolist(), lines.sizes[keep].tolist())]])
 
-    return documents.select("text").mapInArrow(run, "node long, shingles binary")
+    return documents.select("text", "wanted").mapInArrow(run, "node long, shingles binary")
 
 
 def repeated_sets(members: DataFrame, sets: DataFrame, least: int) -> DataFrame | None:
@@ -154,12 +159,13 @@ def repeated_sets(members: DataFrame, sets: DataFrame, least: int) -> DataFrame
         open_sets = members.where(F.col("rank") > low)
         if found is not None:
             open_sets = open_sets.join(found, "node", "left_anti")
-        # Both sets have at least this much in common if they are similar.
+        # Similar sets have at least this much in common.  All of it lies at or after
+        # their first common run, whose cell therefore always lets the pair through.
         need = F.ceil((F.col("size") + F.col("s")) * least / (100 + least) - 1e-9)
         room = F.least(F.col("size") - F.col("place"), F.col("s") - F.col("p"))
         pairs = (open_sets.join(early, "cell").where("rank > r")
                  .where(F.least("size", "s") * 100 >= F.greatest("size", "s") * least)
-                 .where(room + F.least("place", "p") >= need)
+                 .where(room >= need)
                  .select(F.col("node").alias("a"), F.col("early").alias("b")).distinct())
         alike = distances(pairs, sets).where(F.col("common") * 100 >= F.col("total") * least)
         new = alike.select(F.col("a").alias("node")).distinct()
@@ -185,18 +191,17 @@ def with_repeats(documents: DataFrame, least: int = 80) -> DataFrame:
     at = F.struct("doc_id", "version", "line")
     firsts = stored(lines.groupBy("node").agg(F.min(at).alias("first")), "line-sets")
 
-    runs = stored(rare_runs(texts_only, least).distinct(), "line-runs")
-    shared = runs.groupBy("run").agg(F.min("node").alias("a"), F.max("node").alias("b"),
-                                     F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("x")).where("a != b")
-    kept = shared.select("run")
+    runs = stored(rare_runs(texts_only, least), "line-runs")
+    shared = runs.groupBy("run").agg(F.min("node").alias("a"), F.max("node").alias("b")).where("a != b")
     order = W.partitionBy("cell").orderBy("first")
-    members = stored(runs.join(kept, "run").withColumnRenamed("run", "cell").join(firsts, "node")
+    members = stored(runs.join(shared.select("run"), "run").distinct().withColumnRenamed("run", "cell").join(firsts, "node")
                      .withColumn("rank", F.row_number().over(order)).drop("first"), "line-members")
-    chosen = firsts.join(members.select("node").distinct(), "node").select("first.doc_id").distinct()
-    sources = texts_only.where("doc_id is null").unionByName(
-        texts_only.join(chosen, "doc_id", "left_semi"))
-    sets = stored(line_sets(sources).join(members.select("node").distinct(), "node", "left_semi")
-                  .dropDuplicates(["node"]), "line-contents")
+    chosen = (firsts.join(members.select("node").distinct(), "node")
+              .groupBy(F.col("first.doc_id").alias("_id"), F.col("first.version").alias("_version"))
+              .agg(F.collect_list("first.line").alias("wanted")))
+    sources = texts_only.join(chosen, F.col("doc_id").eqNullSafe(F.col("_id")) & (version == F.col("_version")))
+    # Repeated rows bring the same lines again.
+    sets = stored(line_sets(sources).dropDuplicates(["node"]), "line-contents")
     similar = repeated_sets(members, sets, least).distinct().withColumn("similar", F.lit(True))
 
     marked = (lines.join(firsts, "node").join(similar, "node", "left")
