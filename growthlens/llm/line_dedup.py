@@ -88,25 +88,15 @@ def run_weights(documents: DataFrame) -> Broadcast:
     return documents.sparkSession.sparkContext.broadcast(weights.ravel())
 
 
-def line_table(documents: DataFrame) -> DataFrame:
-    """``doc_id, version, line, node`` of every line that has a run."""
-    schema = pa.schema([("doc_id", pa.int64()), ("version", pa.int64()), ("line", pa.int64()),
-                        ("node", pa.int64())])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            lines = Lines(texts(batch))
-            yield record_batch(schema, [batch.column("doc_id").take(pa.array(lines.document, pa.int64())),
-                                        batch.column("version").take(pa.array(lines.document, pa.int64())),
-                                        lines.number, lines.nodes])
+def line_table(documents: DataFrame, least: int) -> DataFrame:
+    """``doc_id, version, line, node, size, rare`` of every line that has a run.
 
-    return documents.mapInArrow(run, "doc_id long, version long, line long, node long")
-
-
-def rare_runs(documents: DataFrame, least: int) -> DataFrame:
-    """``run, node, place, size``: the prefix of every line's ordered set."""
+    ``rare`` starts the line's runs in order of rarity: as many as any similar
+    line must share one of.  Equal lines of a batch list them once.
+    """
     weights = run_weights(documents)
-    schema = pa.schema([("run", pa.int64()), ("node", pa.int64()), ("place", pa.int32()), ("size", pa.int32())])
+    schema = pa.schema([("doc_id", pa.int64()), ("version", pa.int64()), ("line", pa.int64()),
+                        ("node", pa.int64()), ("size", pa.int32()), ("rare", pa.list_(pa.int64()))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -114,15 +104,20 @@ def rare_runs(documents: DataFrame, least: int) -> DataFrame:
             weight = weights.value[(lines.runs >> np.uint64(48)).astype(np.int64)]
             order = np.argsort(weight, kind="stable")
             order = order[by_line(lines.line[order], len(lines.nodes))]
+            listed = np.zeros(len(lines.nodes), np.int64)
+            first = np.unique(lines.nodes, return_index=True)[1]
+            listed[first] = lines.sizes[first] - -(-least * lines.sizes[first] // 100) + 1
+            listed = np.minimum(listed, lines.sizes)
             place = np.arange(len(order)) - lines.starts[lines.line]
-            size = lines.sizes[lines.line]
-            first = np.zeros(len(lines.nodes), bool)
-            first[np.unique(lines.nodes, return_index=True)[1]] = True
-            keep = (place <= size - -(-least * size // 100)) & first[lines.line]
+            rare = lines.runs[order][place < listed[lines.line]].view(np.int64)
+            document = pa.array(lines.document, pa.int64())
             yield record_batch(schema, [
-                lines.runs[order][keep].view(np.int64), lines.nodes[lines.line][keep], place[keep], size[keep]])
+                batch.column("doc_id").take(document), batch.column("version").take(document),
+                lines.number, lines.nodes, lines.sizes,
+                pa.ListArray.from_arrays(pa.array(np.cumsum([0, *listed]), pa.int32()), pa.array(rare))])
 
-    return documents.select("text").mapInArrow(run, "run long, node long, place int, size int")
+    return documents.mapInArrow(
+        run, "doc_id long, version long, line long, node long, size int, rare array<long>")
 
 
 def line_sets(documents: DataFrame) -> DataFrame:
@@ -187,15 +182,15 @@ def with_repeats(documents: DataFrame, least: int = 80) -> DataFrame:
     """
     version = F.xxhash64(F.coalesce("text", F.lit("")))
     texts_only = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", version.alias("version"))
-    lines = stored(line_table(texts_only).distinct(), "lines")
+    lines = stored(line_table(texts_only, least), "lines")
     at = F.struct("doc_id", "version", "line")
     firsts = stored(lines.groupBy("node").agg(F.min(at).alias("first")), "line-sets")
 
-    runs = stored(rare_runs(texts_only, least), "line-runs")
-    shared = runs.groupBy("run").agg(F.min("node").alias("a"), F.max("node").alias("b")).where("a != b")
-    order = W.partitionBy("cell").orderBy("first")
-    members = stored(runs.join(shared.select("run"), "run").distinct().withColumnRenamed("run", "cell").join(firsts, "node")
-                     .withColumn("rank", F.row_number().over(order)).drop("first"), "line-members")
+    runs = lines.select("node", "size", F.posexplode("rare").alias("place", "cell"))
+    cell = W.partitionBy("cell")
+    shared = runs.withColumns({"a": F.min("node").over(cell), "b": F.max("node").over(cell)}).where("a != b")
+    members = stored(shared.drop("a", "b").distinct().join(firsts, "node")
+                     .withColumn("rank", F.row_number().over(cell.orderBy("first"))).drop("first"), "line-members")
     chosen = (firsts.join(members.select("node").distinct(), "node")
               .groupBy(F.col("first.doc_id").alias("_id"), F.col("first.version").alias("_version"))
               .agg(F.collect_list("first.line").alias("wanted")))
@@ -206,7 +201,7 @@ def with_repeats(documents: DataFrame, least: int = 80) -> DataFrame:
 
     marked = (lines.join(firsts, "node").join(similar, "node", "left")
               .where(F.col("similar") | (F.col("first") != at))
-              .groupBy("doc_id", "version").agg(F.sort_array(F.collect_list("line")).alias("repeats")))
+              .groupBy("doc_id", "version").agg(F.sort_array(F.collect_set("line")).alias("repeats")))
     marked = marked.select(F.col("doc_id").alias("_id"), F.col("version").alias("_version"), "repeats")
     own = documents.drop("repeats")
     return own.join(marked, F.col("doc_id").eqNullSafe(F.col("_id")) & (version == F.col("_version")),
