@@ -28,8 +28,8 @@ from growthlens.llm.graph import connected_components
 
 BUCKETS = 1 << 18
 """Counters for the frequency of shingles; the rarest are those in the lightest buckets."""
-PIVOTS = 6
-"""Growth of the number of pivots from one round to the next."""
+FIRST_PIVOTS, MORE_PIVOTS = 6, 12
+"""Pivots of a cell in the first round, and their growth from one round to the next."""
 NO_ID = -(1 << 63)
 
 
@@ -103,14 +103,19 @@ def bucket_weights(documents: DataFrame, size: int) -> np.ndarray:
 
 
 def rare_shingles(documents: DataFrame, size: int, least: int) -> DataFrame:
-    """``shingle, node``: the rarest shingles of each set, enough for any similar pair to share one."""
+    """``shingle, node, core``: the rarest shingles of each set, enough for any similar pair to share one.
+
+    ``core`` marks the very first ones.  The smaller set of a similar pair has
+    their first common shingle among those, because everything the two share
+    must fit in from there on.
+    """
     weights = documents.sparkSession.sparkContext.broadcast(bucket_weights(documents, size))
-    schema = pa.schema([("shingle", pa.int64()), ("node", pa.int64())])
+    schema = pa.schema([("shingle", pa.int64()), ("node", pa.int64()), ("core", pa.bool_())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         done = set()
         for batch in slices(batches):
-            shingles, nodes, counts = [], [], []
+            shingles, nodes, counts, core = [], [], [], []
             for found in shingle_sets_of(texts(batch), size):
                 if not len(found) or (node := _node(found)) in done:
                     continue
@@ -120,21 +125,23 @@ def rare_shingles(documents: DataFrame, size: int, least: int) -> DataFrame:
                 shingles.append(found[order[:keep]])
                 nodes.append(node)
                 counts.append(keep)
+                core.append(np.arange(keep) <= len(found) - -(-2 * least * len(found) // (100 + least)))
             if nodes:
                 yield record_batch(schema, [np.concatenate(shingles).view(np.int64),
-                                            np.repeat(np.array(nodes, np.int64), counts)])
+                                            np.repeat(np.array(nodes, np.int64), counts), np.concatenate(core)])
 
-    return documents.select("text").mapInArrow(run, "shingle long, node long")
+    return documents.select("text").mapInArrow(run, "shingle long, node long, core boolean")
 
 
 def cells(postings: DataFrame) -> DataFrame:
-    """``cell, node``: documents that share a rare shingle; equal cells are kept once."""
+    """``cell, node, core``: documents that share a rare shingle; equal cells are kept once."""
     groups = postings.groupBy("shingle").agg(
         F.min("node").alias("low"), F.max("node").alias("high"), F.count("*").alias("n"),
-        F.bit_xor(F.xxhash64("node")).alias("members")).where("low != high")
+        F.sum(F.xxhash64("node", "core").cast("decimal(20,0)")).alias("members"),
+        F.max("core").alias("core")).where("low != high AND core")
     kept = groups.groupBy("low", "high", "n", "members").agg(F.min("shingle").alias("shingle"))
     return postings.join(kept.select("shingle"), "shingle").select(
-        F.col("shingle").alias("cell"), "node").distinct()
+        F.col("shingle").alias("cell"), "node", "core").distinct()
 
 
 def _distinct(data: pa.Scalar, kind: type) -> np.ndarray:
@@ -179,28 +186,29 @@ def linked_nodes(members: DataFrame, sets: DataFrame, least: int) -> DataFrame |
     similar one: with pivots p and q and the greatest distance e of a link, a
     document of region p can only link to one of region q if it is no more
     than 2e farther from q than from p.  Pivots are done after their round, so
-    regions shrink until none joins two groups.
+    regions shrink until none joins two groups.  One document of a link is a
+    core member of their cell, so only core members are copied.
 
     Regions are made with the Jaccard distance of the shingles' first 16 bits,
     counted with repetition.  It is a metric too and never exceeds the real
     distance, so no link is lost; pairs that it leaves are verified in full.
     """
     links = groups = None
-    far, count = 1 - least / 100, 1
+    far, count = 1 - least / 100, FIRST_PIVOTS
     while True:
         named = members if groups is None else members.join(groups, "node", "left")
         group = F.col("node") if groups is None else F.coalesce("component", "node")
-        named = named.select("cell", "node", group.alias("group"))
-        mixed = named.groupBy("cell").agg(F.min("group").alias("a"), F.max("group").alias("b")).where(
-            "a != b").select("cell")
+        named = named.select("cell", "node", "core", group.alias("group"))
+        mixed = named.groupBy("cell").agg(
+            F.min("group").alias("a"), F.max("group").alias("b"), F.max("core").alias("core")).where(
+            "a != b AND core").select("cell")
         open_cells = stored(named.join(mixed, "cell"), "similarity-cells")
         if open_cells.isEmpty():
             return groups
         heads = open_cells.groupBy("cell", "group").agg(F.min("node").alias("pivot"))
         # A cell's pivots are the least members of its first groups.
         rank = F.row_number().over(W.partitionBy("cell").orderBy("pivot"))
-        pivots = (heads.groupBy("cell").agg(F.min("pivot").alias("pivot")) if count == 1 else
-                  heads.withColumn("rank", rank).where(F.col("rank") <= count).select("cell", "pivot"))
+        pivots = heads.withColumn("rank", rank).where(F.col("rank") <= count).select("cell", "pivot")
         measured = open_cells.join(pivots, "cell").where("node != pivot")
         pairs = measured.select(F.least("node", "pivot").alias("a"),
                                 F.greatest("node", "pivot").alias("b")).distinct()
@@ -212,15 +220,16 @@ def linked_nodes(members: DataFrame, sets: DataFrame, least: int) -> DataFrame |
         groups = stored(connected_components(links), "similarity-groups")
 
         near = measured.withColumns({"a": F.least("node", "pivot"), "b": F.greatest("node", "pivot")}).join(
-            known, ["a", "b"]).select("cell", "node", "pivot", (1 - F.col("common") / F.col("total")).alias("d"))
+            known, ["a", "b"]).select("cell", "node", "core", "pivot", (1 - F.col("common") / F.col("total")).alias("d"))
         near = near.join(pivots.select("cell", F.col("pivot").alias("node")), ["cell", "node"], "left_anti")
         home = near.groupBy("cell", "node").agg(F.min(F.struct("d", "pivot")).alias("home"))
         spread = near.join(home, ["cell", "node"])
         settled = home.select("cell", F.col("home.pivot").alias("pivot")).distinct()
-        count *= PIVOTS
-        members = (spread.where(F.col("d") <= F.col("home.d") + 2 * far + 1e-9)
+        count *= MORE_PIVOTS
+        near_border = F.col("core") & (F.col("d") <= F.col("home.d") + 2 * far + 1e-9)
+        members = (spread.where(near_border | (F.col("pivot") == F.col("home.pivot")))
                    .join(settled, ["cell", "pivot"])
-                   .select(F.xxhash64("cell", "pivot").alias("cell"), "node"))
+                   .select(F.xxhash64("cell", "pivot").alias("cell"), "node", "core"))
 
 
 def similar_groups(documents: DataFrame, least: int = 80, size: int = 5) -> DataFrame:
