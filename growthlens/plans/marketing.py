@@ -20,9 +20,10 @@ from growthlens.plans.subscriptions import (
     CHARGED,
     FOLLOW_UP_DAYS,
     SEVEN_DAY_OFFER,
+    follow_up,
+    offer_and_event_days,
     offer_conversions,
     offer_days,
-    offer_summary,
 )
 from growthlens.operators.sequences import expand_days
 
@@ -145,12 +146,6 @@ def revenue_within(offers: DataFrame, charges: DataFrame, days: int = FOLLOW_UP_
             .agg(F.sum("_events").alias("events"), F.sum("_usd").alias("usd")))
 
 
-def offer_revenue(subs: DataFrame, offers: DataFrame, qualifying: Column,
-                  days: int = FOLLOW_UP_DAYS) -> DataFrame:
-    """``revenue_within`` over the qualifying events of ``subs``."""
-    return revenue_within(offers, charge_days(subs, qualifying), days)
-
-
 def acquisition_kpis(subs: DataFrame, ads: DataFrame, duration: str = SEVEN_DAY_OFFER,
                      days: int = FOLLOW_UP_DAYS, platform: str = "IOS") -> DataFrame:
     """Corrected marketing metrics per offer day and country.
@@ -164,11 +159,17 @@ def acquisition_kpis(subs: DataFrame, ads: DataFrame, duration: str = SEVEN_DAY_
 
 def offer_payments(subs: DataFrame, duration: str = SEVEN_DAY_OFFER, days: int = FOLLOW_UP_DAYS) -> DataFrame:
     """Per distinct offer (subs_id, day, country): free-trial flag, charges within ``days`` and their dollars."""
-    return payments_from(offer_summary(subs, duration), charge_days(subs), days)
+    charged = F.col("_qualifies")
+    rows = offer_and_event_days(
+        subs, F.col("status") == CHARGED, duration, _events=F.count(F.when(charged, 1)),
+        _usd=F.sum(F.when(charged, exact("customer_price_usd"))))
+    window = follow_up(days)
+    return (rows.withColumns({"events": F.sum("_events").over(window), "usd": F.sum("_usd").over(window)})
+            .where("repeats > 0").drop("_events", "_usd"))
 
 
 def payments_from(summary: DataFrame, charges: DataFrame, days: int = FOLLOW_UP_DAYS) -> DataFrame:
-    """``offer_payments`` from an offer summary and per-day charge sums."""
+    """The rows of ``offer_payments`` from an offer summary and per-day charge sums."""
     return summary.join(revenue_within(summary, charges, days), ["subs_id", "offer_event_date"], "left")
 
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from growthlens.functions import exact
@@ -195,7 +195,32 @@ def conversion_detail(subs: DataFrame, qualifying=None, duration: str = SEVEN_DA
                     F.lit(1).cast("long").alias("total_subscribed")))
 
 
-def offer_conversions(subs: DataFrame, qualifying, duration: str = SEVEN_DAY_OFFER,
+def offer_and_event_days(subs: DataFrame, qualifying: Column, duration: str, **measures: Column) -> DataFrame:
+    """One row per subscription, day and country with an offer or a qualifying event, from one scan.
+
+    Has the columns of ``offer_summary`` (``repeats`` is 0 on days without an
+    offer) and ``measures``: aggregates that see the qualifying events through
+    the flag ``_qualifies``.
+    """
+    offered = F.col("subscription_offer_duration") == duration
+    qualifies = qualifying & F.col("subs_id").isNotNull() & F.col("event_date").isNotNull()
+    return (subs.where(offered | qualifying).withColumns({"_offered": offered, "_qualifies": qualifies})
+            .groupBy("subs_id", F.col("event_date").alias("offer_event_date"), "country")
+            .agg(F.count(F.when(F.col("_offered"), 1)).alias("repeats"),
+                 F.max(F.when(F.col("_offered"), F.col("subscription_offer_type") == FREE_TRIAL)).alias("_free_trial"),
+                 *[measure.alias(name) for name, measure in measures.items()]))
+
+
+def follow_up(days: int) -> WindowSpec:
+    """A subscription's rows from a day through ``days`` days later, whatever their country.
+
+    Rows are already reduced to days, so a subscription with very many events
+    has few of them.
+    """
+    return Window.partitionBy("subs_id").orderBy(F.unix_date("offer_event_date")).rangeBetween(0, days)
+
+
+def offer_conversions(subs: DataFrame, qualifying: Column, duration: str = SEVEN_DAY_OFFER,
                       days: int = FOLLOW_UP_DAYS) -> DataFrame:
     """One row per distinct offer (subs_id, offer day, country) with its repeat count and matches.
 
@@ -204,11 +229,21 @@ def offer_conversions(subs: DataFrame, qualifying, duration: str = SEVEN_DAY_OFF
     a single offer row sees them in a left join of offers to charge groups.
     Offers with a null country or subs_id match nothing.
     """
-    return conversions_from(offer_summary(subs, duration), qualifying_prices(subs, qualifying), days)
+    price = F.struct(exact("customer_price").alias("price"))
+    rows = offer_and_event_days(subs, qualifying, duration,
+                                _prices=F.collect_set(F.when(F.col("_qualifies"), price)))
+    prices = F.array_distinct(F.flatten(F.collect_list("_prices").over(follow_up(days))))
+    known = F.filter(F.transform("_prices", lambda p: p["price"]), lambda p: p.isNotNull())
+    total = F.aggregate(known, F.lit(0).cast("decimal(38,8)"), lambda a, p: (a + p).cast("decimal(38,8)"))
+    matchable = F.col("country").isNotNull()
+    return (rows.withColumn("_prices", prices).where("repeats > 0")
+            .withColumn("c", F.when(matchable & (F.size("_prices") > 0), F.size("_prices")))
+            .withColumn("g", F.when(matchable & (F.size(known) > 0), total))
+            .drop("_prices"))
 
 
 def conversions_from(summary: DataFrame, prices: DataFrame, days: int = FOLLOW_UP_DAYS) -> DataFrame:
-    """``offer_conversions`` from an offer summary and qualifying (subs_id, day, price) rows."""
+    """The rows of ``offer_conversions`` from an offer summary and qualifying (subs_id, day, price) rows."""
     matched = prices_within(summary, prices, days)
     per_day = matched.groupBy("subs_id", "offer_event_date").agg(
         F.count(F.lit(1)).alias("c"),

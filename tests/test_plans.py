@@ -37,6 +37,13 @@ def test_offer_filter_reaches_the_scan(spark, sf001):
     assert scans and all("app_name" not in s and "subscription_offer_name" not in s for s in scans)
 
 
+@pytest.mark.parametrize("name", ["trial_conversion", "acquisition_kpis", "acquisition_kpis_joined"])
+def test_cohorts_read_events_once(spark, sf001, name):
+    text = plan_text(getattr(jobs, name)(spark, sf001))
+    scans = [line for line in text.splitlines() if line.startswith("Location") and "subscriber_events" in line]
+    assert len(scans) == 1
+
+
 def test_platform_filter_reaches_the_scan(spark, sf001):
     text = plan_text(jobs.daily_ad_totals(spark, sf001))
     assert "EqualTo(platform,IOS)" in text
