@@ -3,7 +3,8 @@
 Word counts are exact.  Word pairs are kept in a Bloom filter that stores the
 logarithm of their count: a pair of level three is entered three times, under
 the numbers 1, 2 and 3.  Membership probes in that order give the level back.
-The filter is small enough to send to every worker.
+The filter grows with the corpus.  A small one goes to every worker; of a large
+one, each slice meets the pairs that ask for it.
 
 The corpus is tokenised once, into blocks of documents that list their words
 once and refer to them by position.
@@ -128,47 +129,83 @@ def fill_slice(table: pa.Table, counts: str = "n") -> bytes:
     return np.packbits(bits, bitorder="little").tobytes()
 
 
+def slice_of(pair: np.ndarray, number: int) -> np.ndarray:
+    """Which of ``number`` slices holds each pair; it never falls from one hash to a larger one."""
+    return ((pair >> np.uint64(33)) * np.uint64(number) >> np.uint64(31)).astype(np.int64)
+
+
 def probe(filter_slices: np.ndarray, pair: np.ndarray) -> np.ndarray:
-    """The estimated count of each pair; 0 for pairs that were not entered."""
-    at = (pair % np.uint64(len(filter_slices))).astype(np.int64)
-    level, alive = np.zeros(len(pair), np.int64), np.arange(len(pair))
+    """The level of each pair; 0 for pairs that were not entered."""
+    at = slice_of(pair, len(filter_slices))
+    level, alive = np.zeros(len(pair), np.uint8), np.arange(len(pair))
     while len(alive):
         spots = positions(pair[alive], int(level[alive[0]]) + 1).astype(np.int64)
         found = (filter_slices[at[alive][:, None], spots >> 3] >> (spots & 7).astype(np.uint8) & 1).all(axis=1)
         alive = alive[found]
         level[alive] += 1
-    low = GROWTH ** (level - 1)
-    return np.where(level > 0, (low + np.maximum(low, GROWTH * low - 1)) / 2, 0.0)
+    return level
 
 
-def build_filter(counted: DataFrame, most_slices: int) -> np.ndarray:
-    """Enter pairs into a filter of at most ``most_slices`` slices.
+def estimates(level: np.ndarray) -> np.ndarray:
+    """The middle of the counts that each level stands for."""
+    low = GROWTH ** (level.astype(np.float64) - 1)
+    return np.where(level > 0, (low + np.maximum(low, GROWTH * low - 1)) / 2, 0.0)
 
-    The least count that gets in is the smallest for which all pairs with it
-    fit, found from the number of pairs at each level of the whole corpus.
-    """
-    level = (F.floor(F.log2("n") + F.lit(1e-9)) + 1).cast("int")
-    sizes = {r.level: r.entries for r in counted.groupBy(level.alias("level")).agg(
-        (F.count("*") * F.first(level)).alias("entries")).collect()}
-    room = most_slices * SLICE_BYTES * 8 // BITS_PER_ENTRY
-    least = min((a for a in sizes if sum(n for b, n in sizes.items() if b >= a) <= room), default=99)
-    entries = sum(n for b, n in sizes.items() if b >= least)
+
+def build_filter(counted: DataFrame) -> tuple[DataFrame, int]:
+    """Enter all pairs of ``pair, n``; the slices as ``part, bits``, and their number."""
+    level = (F.floor(F.log2("n") + F.lit(1e-9)) + 1).cast("long")
+    entries = counted.agg(F.coalesce(F.sum(level), F.lit(0))).first()[0]
     number = max(1, -(-entries * BITS_PER_ENTRY // (SLICE_BYTES * 8)))
-    part = F.pmod(F.conv(F.hex("pair"), 16, 10).cast("decimal(20,0)"), F.lit(number)).cast("int")
+    part = F.shiftright(F.shiftrightunsigned("pair", 33) * F.lit(number).cast("long"), 31)
 
     def fill(table: pa.Table) -> pa.Table:
         return pa.table({"part": table.column("part")[:1], "bits": pa.array([fill_slice(table)])})
 
-    rows = (counted.where(level >= least).withColumn("part", part)
-            .groupBy("part").applyInArrow(fill, "part int, bits binary").collect())
-    out = np.zeros((number, SLICE_BYTES), np.uint8)
-    for row in rows:
-        out[row.part] = np.frombuffer(row.bits, np.uint8)
-    return out
+    return stored(counted.withColumn("part", part).groupBy("part").applyInArrow(
+        fill, "part long, bits binary"), "language-model-filter"), number
+
+
+def look_up(blocks: DataFrame, filter_slices: DataFrame, number: int) -> DataFrame:
+    """``block, levels``: the levels of each block's distinct pairs, in pieces ordered by slice.
+
+    Pairs travel to their slice, so no worker needs more than one slice at a time.
+    """
+    asked = pa.schema([("part", pa.int64()), ("block", pa.int64()), ("pairs", pa.binary())])
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                words = np.asarray(batch.column("words")[row].values).view(np.uint64)
+                unique = np.unique(pairs(words, unpack(batch.column("codes")[row].as_py()),
+                                         np.asarray(batch.column("lengths")[row].values))[1])
+                part, first = np.unique(slice_of(unique, number), return_index=True)
+                for i in range(0, len(part), 1024):
+                    edges = [*first[i:i + 1025].tolist(), len(unique)]
+                    some = part[i:i + 1024]
+                    yield record_batch(asked, [
+                        some, np.full(len(some), batch.column("block")[row].as_py()),
+                        [unique[a:b].tobytes() for a, b in zip(edges[:len(some)], edges[1:])]])
+
+    def answer(questions: pa.Table, table: pa.Table) -> pa.Table:
+        bits = (np.frombuffer(table.column("bits")[0].as_py(), np.uint8) if table.num_rows
+                else np.zeros(SLICE_BYTES, np.uint8))
+        # One slice stands alone here, so it holds every pair.
+        found = [probe(bits[None], np.frombuffer(x.as_py(), np.uint64)).tobytes()
+                 for x in questions.column("pairs")]
+        return pa.table({"block": questions.column("block"), "part": questions.column("part"),
+                         "levels": pa.array(found, pa.binary())})
+
+    questions = blocks.select("block", "lengths", "words", "codes").mapInArrow(
+        ask, "part long, block long, pairs binary")
+    return (questions.groupBy("part").cogroup(filter_slices.groupBy("part"))
+            .applyInArrow(answer, "block long, part long, levels binary")
+            .groupBy("block").agg(F.sort_array(F.collect_list(F.struct("part", "levels"))).alias("found"))
+            .select("block", F.col("found.levels").alias("levels")))
 
 
 def score_documents(documents: DataFrame, held_out: Column, pair_weight: float = 0.1,
-                    most_slices: int = 32) -> DataFrame:
+                    sent_slices: int = 32) -> DataFrame:
     """Log probabilities of all documents under a model of those not held out.
 
     ``documents`` needs ``doc_id`` and ``text``.  Words are runs of characters
@@ -176,9 +213,10 @@ def score_documents(documents: DataFrame, held_out: Column, pair_weight: float =
     Returns ``doc_id, held_out, n_tokens, n_known, train_tokens, base_score,
     score``, one row per input row.  ``base_score`` adds up log10 probabilities
     of single words with half a count added to each; ``score`` mixes in the
-    word before with weight ``pair_weight``.  Pairs that occur once tell
-    nothing about other texts and are left out.  Null texts count as empty and
-    consist of the end token.  ``most_slices`` bounds the filter's megabytes.
+    word before with weight ``pair_weight``.  All pairs of the training
+    documents take part.  Null texts count as empty and consist of the end
+    token.  A filter of up to ``sent_slices`` megabytes is sent to every worker;
+    a larger one stays in the shared folder.  The scores are the same.
     """
     spark = documents.sparkSession
     blocks = stored(tokenised(documents, held_out), "language-model-blocks")
@@ -186,8 +224,13 @@ def score_documents(documents: DataFrame, held_out: Column, pair_weight: float =
     counts = stored(entries.where("word.counts > 0").groupBy(F.col("word.words").alias("word"))
                     .agg(F.sum("word.counts").alias("n")), "language-model-words")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    shared = spark.sparkContext.broadcast(build_filter(
-        stored(count_pairs(blocks).where("n > 1"), "language-model-pairs"), most_slices))
+    filter_slices, number = build_filter(stored(count_pairs(blocks), "language-model-pairs"))
+    shared = None
+    if number <= sent_slices:
+        whole = np.zeros((number, SLICE_BYTES), np.uint8)
+        for part in filter_slices.toLocalIterator():
+            whole[part.part] = np.frombuffer(part.bits, np.uint8)
+        shared = spark.sparkContext.broadcast(whole)
 
     known = (entries.select("block", "at", F.col("word.words").alias("word"))
              .join(counts, "word").groupBy("block")
@@ -212,7 +255,9 @@ def score_documents(documents: DataFrame, held_out: Column, pair_weight: float =
                 before, pair = pairs(words, codes, lengths)
                 unique, first, back = np.unique(pair, return_index=True, return_inverse=True)
                 a, b = before[first], codes[first]
-                n = np.minimum(probe(shared.value, unique), np.minimum(c[a], c[b]))
+                level = (probe(shared.value, unique) if shared else
+                         np.frombuffer(b"".join(get("levels").as_py()), np.uint8))
+                n = np.minimum(estimates(level), np.minimum(c[a], c[b]))
                 follows = np.where(c[a] > 0, n / np.maximum(c[a], 1), single[b])
                 mixed = np.log10(pair_weight * follows + (1 - pair_weight) * single[b])
                 yield record_batch(schema, [
@@ -221,6 +266,9 @@ def score_documents(documents: DataFrame, held_out: Column, pair_weight: float =
                     np.full(len(lengths), total), np.add.reduceat(np.log10(single)[codes], starts),
                     np.add.reduceat(mixed[back], starts)])
 
-    return blocks.drop("counts").join(known, "block", "left").mapInArrow(
+    asking = blocks.drop("counts").join(known, "block", "left")
+    if not shared:
+        asking = asking.join(look_up(blocks, filter_slices, number), "block")
+    return asking.mapInArrow(
         run, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
              "base_score double, score double")

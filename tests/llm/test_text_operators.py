@@ -113,12 +113,32 @@ def test_filter_returns_the_level_of_a_count():
     pairs = language_model.mix(np.arange(1, 2001, dtype=np.uint64))
     n = np.arange(1, 2001) % 60 + 2
     bits = language_model.fill_slice(pa.table({"pair": pairs.view(np.int64), "n": n}))
-    found = language_model.probe(np.frombuffer(bits, np.uint8)[None], pairs)
+    found = language_model.estimates(language_model.probe(np.frombuffer(bits, np.uint8)[None], pairs))
     assert (np.maximum(found / n, n / np.maximum(found, 1)) <= 2).all()
     absent = language_model.mix(np.arange(5000, 9000, dtype=np.uint64))
     assert (language_model.probe(np.frombuffer(bits, np.uint8)[None], absent) > 0).mean() < 0.01
 
 
+def test_filter_grows_and_keeps_every_pair(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "SLICE_BYTES", 1 << 10)
+    source = np.random.default_rng(5)
+    pairs = np.unique(language_model.mix(source.integers(1, 1 << 40, 30_000).astype(np.uint64)))
+    n = np.arange(len(pairs)) % 5 + 1
+    counted = spark.createDataFrame(list(zip(pairs.view(np.int64).tolist(), n.tolist())), "pair long, n long")
+    parts, number = language_model.build_filter(counted)
+    rows = {r.part: r.bits for r in parts.collect()}
+    assert number > 32 and set(rows) == set(range(number))
+    bits = np.stack([np.frombuffer(rows[i], np.uint8) for i in range(number)])
+    assert (language_model.probe(bits, pairs) >= language_model.levels(n)).all()
+
+
+def test_stored_filter_gives_the_scores_of_a_sent_one(documents):
+    held_out = F.col("doc_id") % 3 == 0
+    sent, kept = (sorted((r.doc_id, r.score) for r in language_model.score_documents(
+        documents, held_out, sent_slices=n).collect()) for n in (32, 0))
+    assert sent == kept
+
+
 def _sets(text: str | None) -> set:
     words = (text or "").encode().lower().split()
     return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
