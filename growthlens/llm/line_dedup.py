@@ -1,6 +1,7 @@
 """Removes lines that nearly repeat an earlier line of any document.
 
-An exact set-similarity join: a line is the set of its runs of five words.
+An exact set-similarity join: a line is the set of its runs of five words, and
+a shorter line is a single run.
 Sets are ordered by rarity, and two similar sets must share one of the first
 few entries (prefix filter) at places that leave enough room for the rest
 (positional filter), and be of similar size (length filter).  Remaining pairs
@@ -22,7 +23,7 @@ from growthlens.llm.common import mix, record_batch, slices, stored, texts, word
 from growthlens.llm.jaccard_join import distances
 
 RUN = 5
-"""Words in a run; shorter lines have none and always stay."""
+"""Words in a run; all words of a shorter line are one run."""
 BUCKETS = 1 << 16
 FIRST_PIVOTS = 2
 
@@ -46,8 +47,15 @@ class Lines:
         for i in range(RUN):
             runs = mix(runs + codes[i:size + i])
         whole = line[:size] == line[RUN - 1:]
-        numbers, line = np.unique(line[:size][whole], return_inverse=True)
-        runs = runs[whole]
+        begin = np.flatnonzero(np.diff(line, prepend=-1))
+        words = np.diff(begin, append=len(line))
+        begin, words = begin[words < RUN], words[words < RUN]
+        short = words.astype(np.uint64)
+        for i in range(RUN - 1):
+            more = words > i
+            short[more] = mix(short[more] + codes[begin[more] + i])
+        numbers, line = np.unique(np.concatenate([line[:size][whole], line[begin]]), return_inverse=True)
+        runs = np.concatenate([runs[whole], short])
         order = np.argsort(runs)
         order = order[by_line(line[order], len(numbers))]
         runs, line = runs[order], line[order]
@@ -89,7 +97,7 @@ def run_weights(documents: DataFrame) -> Broadcast:
 
 
 def line_table(documents: DataFrame, least: int) -> DataFrame:
-    """``doc_id, version, line, node, size, rare`` of every line that has a run.
+    """``doc_id, version, line, node, size, rare`` of every line that has words.
 
     ``rare`` starts the line's runs in order of rarity: as many as any similar
     line must share one of.  Equal lines of a batch list them once.
@@ -177,8 +185,9 @@ def with_repeats(documents: DataFrame, least: int = 80) -> DataFrame:
     as they are.  Lines count from 0 and are compared in the order of ``doc_id``
     and line, with null ids first, on the input as it is.  Two lines are
     similar if their common runs of five words are at least ``least`` percent
-    of all runs of both.  Lines of fewer words never match.  Rows that repeat
-    both id and text count as one document.  Null texts have no lines.
+    of all runs of both.  A line of fewer words is one run, so only lines of the
+    same words match it.  Lines without words always stay.  Rows that repeat both
+    id and text count as one document.  Null texts have no lines.
     """
     version = F.xxhash64(F.coalesce("text", F.lit("")))
     texts_only = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", version.alias("version"))

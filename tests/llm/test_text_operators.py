@@ -162,8 +162,7 @@ def test_later_similar_lines_go(documents, rows):
     earlier, expected = [], defaultdict(list)
     for doc_id, text in sorted({(i, t or "") for i, t in rows}):
         for number, line in enumerate(text.split("\n")):
-            words = line.encode().lower().split()
-            runs = {tuple(words[i:i + 5]) for i in range(len(words) - 4)}
+            runs = _sets(line)
             if runs:
                 if any(100 * len(runs & e) >= 80 * len(runs | e) for e in earlier):
                     expected[doc_id].append(number)
@@ -173,6 +172,13 @@ def test_later_similar_lines_go(documents, rows):
     assert all(r.repeats == expected[r.doc_id] for r in found)
 
 
+def test_repeats_of_short_lines_go(spark):
+    table = spark.createDataFrame([(1, "Read more\n\nRead less"), (2, "read  more\n\nmore read\nread")],
+                                  "doc_id long, text string")
+    assert {r.doc_id: r.text for r in line_dedup.without_repeats(table).collect()} == {
+        1: "Read more\n\nRead less", 2: "\nmore read\nread"}
+
+
 def test_leaks_are_found_with_edits(spark, documents):
     item = " ".join(_words(2, 60))
     changed = item.replace("ka", "ca", 3).upper() + "!"
