@@ -1,10 +1,10 @@
 """Finds benchmark items that leaked into documents, edited copies included.
 
-A window of an item's length is cut around every run of three words that a
-document shares with the item.  Random walks over both (the CGK embedding) turn
-a small edit distance into a small number of differing positions, so that a
-few sampled positions agree in some of many samples.  Windows that pass are
-verified with the exact edit distance of their characters.
+Random walks over the characters that follow each word start (the CGK
+embedding) fall back into step after an edit, so copies still agree in a few
+sampled positions of some walk.  Wherever a document's sample equals one of an
+item, a window of the item's length is verified with the exact edit distance,
+unless every piece of the item alone needs too many edits there.
 """
 
 from __future__ import annotations
@@ -21,11 +21,15 @@ from pyspark.sql import types as T
 from growthlens.llm.common import slices, texts
 
 SPACED = bytes(c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
-SEED = 3
-"""Words in a run that a window has to share with its item."""
 LEAST_WORDS = 5
-WALKS, SAMPLES, SAMPLED = 4, 24, 2
-"""Random walks, samples taken from each, and positions in a sample."""
+STEPS, SAMPLED = 32, 14
+"""Steps of a random walk, and how many of them make up its sample."""
+RECALL = 0.99
+"""The share of copies to find among those with as many edits as are allowed."""
+AGREE = 0.03
+"""How likely one word start of such a copy gives the item's sample, at the default similarity."""
+PIECE = 60
+"""Most characters of a piece; a column of its distance table fits one machine word."""
 BLOCK_BYTES = 8 << 20
 """Text of benchmark items that goes to the workers at once."""
 
@@ -73,102 +77,141 @@ class Item(NamedTuple):
     words: list[bytes]
 
 
+def symbols_of(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), np.uint32)
+
+
+def word_starts(symbols: np.ndarray) -> np.ndarray:
+    blank = np.concatenate([[True], symbols == 32])
+    return np.flatnonzero(blank[:-1] & ~blank[1:])
+
+
 class Matcher:
     """Finds the items of one block inside a task."""
 
     def __init__(self, items: list[Item], similarity: float, seed: int = 7) -> None:
-        self.items, self.similarity = items, similarity
-        self.lexicon: dict[bytes, int] = {}
-        coded = [[self.lexicon.setdefault(w, len(self.lexicon) + 1) for w in i.words] for i in items]
-        self.base = len(self.lexicon) + 1
-        self.lengths = np.array([len(c) for c in coded])
-        # Every run of three words, with the item and place it comes from.
-        runs = sorted((self._key(*c[o:o + SEED]), i, o)
-                      for i, c in enumerate(coded) for o in range(len(c) - SEED + 1))
-        self.runs, self.run_items, self.run_places = np.array(runs, np.int64).reshape(-1, 3).T
+        self.items = items
+        self.texts = [b" ".join(i.words).decode() for i in items]
+        self.lengths = np.array([len(t) for t in self.texts])
+        self.most = ((1 - similarity) * self.lengths + 1e-9).astype(np.int64)
+        # Short items have few word starts and need more walks.
+        words = np.array([len(i.words) for i in items])
+        walks = np.ceil(np.log(1 - RECALL) / (words * np.log(1 - AGREE))).astype(np.int64)
         random = np.random.default_rng(seed)
-        self.steps = 2 * int(self.lengths.max())
-        self.factors = random.integers(1, 1 << 31, (WALKS, self.steps), np.int64) * 2 + 1
-        self.samples = random.random((WALKS, SAMPLES, SAMPLED))
-        table = np.zeros((len(items), int(self.lengths.max())), np.int64)
-        for row, c in zip(table, coded):
-            row[:len(c)] = c
-        self.walked = [self._walk(table, self.lengths, w) for w in range(WALKS)]
-        self.texts = [b" ".join(i.words).decode(errors="replace") for i in items]
-
-    def _key(self, a, b, c):
-        return (a * self.base + b) * self.base + c
-
-    def _walk(self, symbols: np.ndarray, lengths: np.ndarray, walk: int) -> np.ndarray:
-        """Embed each row: write its current word, then move on or not, as a hash of both says."""
-        out = np.full((len(symbols), self.steps), -1, np.int64)
-        at, rows = np.zeros(len(symbols), np.int64), np.arange(len(symbols))
-        for step in range(self.steps):
-            now = symbols[rows, np.minimum(at, symbols.shape[1] - 1)]
-            now = np.where(at < lengths, now, -1)
-            out[:, step] = now
-            at += ((now + 7) * self.factors[walk, step] >> 17) & 1
-        return out
+        # One random number for each character and walk; its bits say at which steps to move on.
+        self.moves = random.integers(0, 1 << 63, (walks.max(), 1 << 16))
+        self.samples = [set(random.choice(STEPS, SAMPLED, replace=False).tolist()) for _ in self.moves]
+        symbols = symbols_of(" ".join(self.texts))
+        starts = word_starts(symbols)
+        begin = np.cumsum(self.lengths + 1) - self.lengths - 1
+        item = np.searchsorted(begin, starts, "right") - 1
+        self.tables = []
+        for walk in range(len(self.moves)):
+            own = walks[item] > walk
+            keys = self._sample(self._coded(symbols, walk), starts[own], walk)
+            order = np.argsort(keys)
+            self.tables.append((keys[order], item[own][order], (starts - begin[item])[own][order]))
 
-    def similar(self, codes: np.ndarray, starts: np.ndarray, ends: np.ndarray,
-                item: np.ndarray) -> np.ndarray:
-        """Whether a window agrees with its item in all positions of some sample."""
-        width = int(self.lengths.max())
-        spots = starts[:, None] + np.arange(width)
-        lengths = np.minimum(self.lengths[item], ends - starts)
-        windows = codes[np.minimum(spots, len(codes) - 1)]
-        found = np.zeros(len(starts), bool)
-        rows = np.arange(len(starts))[:, None]
-        for walk in range(WALKS):
-            agree = self._walk(windows, lengths, walk) == self.walked[walk][item]
-            for sample in self.samples[walk]:
-                # A walk passes a word in two steps on average.
-                places = (sample * (2 * self.lengths[item] - 1)[:, None]).astype(np.int64)
-                found |= agree[rows, places].all(axis=1)
-        return found
+        # The edits of a copy spread over the pieces, so one of them has no more than its share.
+        self.pieces = -(-self.lengths // PIECE)
+        self.first_piece = np.cumsum(self.pieces) - self.pieces
+        owner = np.repeat(np.arange(len(items)), self.pieces)
+        number = np.arange(len(owner)) - self.first_piece[owner]
+        self.offsets = number * self.lengths[owner] // self.pieces[owner]
+        self.sizes = (number + 1) * self.lengths[owner] // self.pieces[owner] - self.offsets
+        # Characters that share a class count as equal, which only lets more windows through.
+        self.masks = np.zeros((len(owner), 64), np.uint64)
+        for i in range(PIECE):
+            row = np.flatnonzero(self.sizes > i)
+            at = begin[owner[row]] + self.offsets[row] + i
+            self.masks[row, symbols[at] & np.uint32(63)] |= np.uint64(1 << i)
+
+    def _coded(self, symbols: np.ndarray, walk: int) -> np.ndarray:
+        return self.moves[walk][np.concatenate([symbols, np.zeros(STEPS, np.uint32)]) & np.uint32(0xFFFF)]
+
+    def _sample(self, coded: np.ndarray, starts: np.ndarray, walk: int) -> np.ndarray:
+        """Walk from each start: read the current character, then move on or not, as its number says."""
+        at, keys = starts.copy(), np.zeros(len(starts), np.int64)
+        for step in range(max(self.samples[walk]) + 1):
+            now = coded[at]
+            if step in self.samples[walk]:
+                keys ^= now
+                keys *= np.int64(0x1E3779B97F4A7C15)
+                keys ^= keys >> 29
+            now >>= step
+            now &= 1
+            at += now
+        return keys
+
+    def candidates(self, symbols: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Rows of document, item and place; the item would start less than its allowed edits after it."""
+        every, found = word_starts(symbols), [np.zeros((0, 3), np.int64)]
+        for walk, (keys, items, places) in enumerate(self.tables):
+            coded = self._coded(symbols, walk)
+            for i in range(0, len(every), 1 << 14):
+                starts = every[i:i + (1 << 14)]
+                own = self._sample(coded, starts, walk)
+                low = np.searchsorted(keys, own)
+                hit = np.flatnonzero(keys[np.minimum(low, len(keys) - 1)] == own)
+                low = low[hit]
+                many = np.searchsorted(keys, own[hit], "right") - low
+                row = np.repeat(low - np.cumsum(many) + many, many) + np.arange(many.sum())
+                start = np.repeat(starts[hit], many)
+                step = self.most[items[row]] + 1
+                found.append(np.column_stack([np.searchsorted(ends, start, "right"), items[row],
+                                              (start - places[row]) // step * step]))
+        return np.unique(np.concatenate(found), axis=0)
+
+    def plausible(self, symbols: np.ndarray, found: np.ndarray) -> np.ndarray:
+        """Those candidates that hold some piece of the item with its share of the edits."""
+        _, item, start = found.T
+        many = self.pieces[item]
+        row = np.repeat(np.arange(len(found)), many)
+        piece = np.arange(len(row)) + np.repeat(self.first_piece[item] - np.cumsum(many) + many, many)
+        most = self.most[item][row]
+        width = self.sizes[piece] + 3 * most + 1
+        begin = start[row] + self.offsets[piece] - most
+        classes = (symbols & np.uint32(63)).astype(np.int64)
+        good, order, one = np.zeros(len(found), bool), np.argsort(width), np.uint64(1)
+        for i in range(0, len(order), 4096):
+            part = order[i:i + 4096]
+            masks, at = self.masks[piece[part]].ravel(), begin[part]
+            base, last = np.arange(len(part)) * 64, (self.sizes[piece[part]] - 1).astype(np.uint64)
+            up, down = np.full(len(part), ~np.uint64(0)), np.zeros(len(part), np.uint64)
+            score = self.sizes[piece[part]]
+            best = score.copy()
+            for step in range(int(width[part[-1]])):  # as in nearest(), for all rows together
+                eq = masks[base + classes.take(at + step, mode="clip")]
+                d0 = (((eq & up) + up) ^ up) | eq | down
+                hp, hn = down | ~(d0 | up), up & d0
+                score = score + (hp >> last & one).view(np.int64) - (hn >> last & one).view(np.int64)
+                np.minimum(best, score, out=best)
+                hp <<= one
+                up = hn << one | ~(d0 | hp)
+                down = hp & d0
+            good[row[part[best <= most[part] // self.pieces[item[row[part]]]]]] = True
+        return found[good]
 
     def find(self, batch: list[str]) -> list[list[dict]]:
         """The leaked items of each text."""
+        split = [b" ".join(normal_words(t)).decode() for t in batch]
+        joined = " ".join(split)
+        ends = np.cumsum([len(t) + 1 for t in split])
+        symbols = symbols_of(joined)
+        best: dict[tuple[int, int], int] = {}
+        for d, i, start in self.plausible(symbols, self.candidates(symbols, ends)).tolist():
+            most = int(self.most[i])
+            begin, end = int(ends[d]) - len(split[d]) - 1, int(ends[d]) - 1
+            text = joined[max(begin, start - most):min(end, start + len(self.texts[i]) + 2 * most + 1)]
+            edits = nearest(self.texts[i], text)
+            if edits <= most:
+                best[d, i] = min(edits, best.get((d, i), edits))
         out: list[list[dict]] = [[] for _ in batch]
-        split = [normal_words(t) for t in batch]
-        get = self.lexicon.get
-        codes = np.array([get(w, 0) for words in split for w in words], np.int64)
-        ends = np.cumsum([len(words) for words in split])
-        if len(codes) < SEED:
-            return out
-        a, b, c = codes[:-2], codes[1:-1], codes[2:]
-        places = np.flatnonzero((a > 0) & (b > 0) & (c > 0))
-        keys = self._key(a[places], b[places], c[places])
-        low, high = np.searchsorted(self.runs, keys), np.searchsorted(self.runs, keys, "right")
-        many = high - low
-        run = np.repeat(low - np.cumsum(many) + many, many) + np.arange(many.sum())
-        place = np.repeat(places, many)
-        document = np.searchsorted(ends, place, "right")
-        begin = np.concatenate([[0], ends])[document]
-        item = self.run_items[run]
-        start = np.maximum(place - self.run_places[run], begin)
-        windows = np.unique(np.column_stack([document, item, start]), axis=0)
-        for i in range(0, len(windows), 4096):
-            document, item, start = windows[i:i + 4096].T
-            passed = self.similar(codes, start, ends[document], item)
-            self._verify(split, ends, document[passed], item[passed], start[passed], out)
+        for (d, i), edits in sorted(best.items()):
+            out[d].append({"item_id": self.items[i].item_id, "edits": edits,
+                           "similarity": 1 - edits / len(self.texts[i])})
         return out
 
-    def _verify(self, split, ends, document, item, start, out) -> None:
-        done = {(d, x["index"]) for d in set(document.tolist()) for x in out[d]}
-        for d, i, s in zip(document.tolist(), item.tolist(), start.tolist()):
-            if (d, i) in done:
-                continue
-            words, n = split[d], int(self.lengths[i])
-            at, slack = s - (int(ends[d]) - len(words)), n // 4 + 1
-            text = b" ".join(words[max(0, at - slack):at + n + slack]).decode(errors="replace")
-            pattern = self.texts[i]
-            edits = nearest(pattern, text)
-            if edits <= (1 - self.similarity) * len(pattern):
-                done.add((d, i))
-                out[d].append({"index": i, "item_id": self.items[i].item_id, "edits": edits,
-                               "similarity": 1 - edits / len(pattern)})
-
 
 def item_blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
     """The benchmark in blocks of bounded size, so that any benchmark can be searched."""
@@ -190,7 +233,8 @@ def with_leaks(documents: DataFrame, benchmark: DataFrame, similarity: float = 0
     but for a column ``leaks``, which is replaced.  ``benchmark`` has
     ``item_id`` and ``text``.  An item counts as leaked if some part of the
     document can be turned into it with edits of at most ``1 - similarity`` of
-    its characters, letter case and ASCII punctuation aside.  Items of fewer
+    its characters, letter case and ASCII punctuation aside.  About ``RECALL`` of
+    the copies at that limit are found, and nearly all with fewer edits.  Items of fewer
     than five words are left out, as ordinary text contains them by chance.
     Null and empty texts have no leaks.  Each block of items is one pass over
     the documents.
@@ -210,8 +254,7 @@ def with_leaks(documents: DataFrame, benchmark: DataFrame, similarity: float = 0
                 known = batch.column(column).to_pylist()
                 found = matcher.find(texts(batch)) if matcher else [[]] * batch.num_rows
                 kind = batch.schema.field(column).type
-                leaks = pa.array([a + [{k: x[k] for k in ("item_id", "edits", "similarity")} for x in b]
-                                  for a, b in zip(known, found)], kind)
+                leaks = pa.array([a + b for a, b in zip(known, found)], kind)
                 yield batch.set_column(column, batch.schema.field(column), leaks)
 
         out = out.mapInArrow(run, schema)

@@ -190,6 +190,32 @@ def test_leaks_are_found_with_edits(spark, documents):
     assert decontamination.nearest("abcd", "xxabxdyy") == 1
 
 
+def _edit_distance_to_part(pattern: str, text: str) -> int:
+    row = [0] * (len(text) + 1)
+    for i, p in enumerate(pattern, 1):
+        last, row[0] = row[0], i
+        for j, c in enumerate(text, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (p != c))
+    return min(row)
+
+
+def test_copies_with_scattered_typos_are_found():
+    # Items and typos are made up for this test.
+    source = random.Random(11)
+    texts = ["".join(source.choice("abcdefghijklmnoprstuvwy   ") for _ in range(160)) for _ in range(100)]
+    items = [decontamination.Item(i, decontamination.normal_words(t)) for i, t in enumerate(texts)]
+    matcher = decontamination.Matcher(items, 0.8)
+    third = [" ".join(w[:-1] + "z" if k % 3 == 0 else w for k, w in enumerate(t.split())) for t in texts]
+    edited = ["".join(source.choice(["z", "", c + "z"]) if c != " " and source.random() < 0.18 else c
+                      for c in t) for t in matcher.texts]
+    for copies in (third, [" ".join(c.split()) for c in edited]):
+        expected = {i: d for i, (t, c) in enumerate(zip(matcher.texts, copies))
+                    if (d := _edit_distance_to_part(t, c)) <= 0.2 * len(t)}
+        found = {i: x["edits"] for i, leaks in enumerate(matcher.find(copies)) for x in leaks}
+        assert len(expected) > 80 and len(found) >= 0.97 * len(expected)
+        assert all(expected[i] == edits for i, edits in found.items())
+
+
 def test_toxic_texts_score_higher(spark):
     # Made-up words stand for insults.
     texts = [(i, " ".join(_words(i, 80) + ["grobnak", "vilsnot"] * (i % 4 == 0) * 3)) for i in range(400)]
