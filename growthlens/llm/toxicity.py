@@ -148,7 +148,7 @@ def labelled_sample(documents: DataFrame, labels: DataFrame,
                     per_label: int) -> list[tuple[str, int]]:
     """Up to ``per_label`` texts of each label, spread evenly by a hash of the id.
 
-    Of a long text, the first 20,000 characters take part in training.
+    Long texts take part whole, as they do in scoring.
     """
     known = (labels.where("toxic in (0, 1) and doc_id is not null")
              .groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
@@ -156,7 +156,7 @@ def labelled_sample(documents: DataFrame, labels: DataFrame,
     chosen = [known.where(F.col("toxic") == value).orderBy(order, "doc_id").limit(per_label)
               for value in (0, 1)]
     # The chosen ids number at most 2 * per_label.
-    rows = documents.select("doc_id", F.substring("text", 1, 20_000).alias("text")).join(
+    rows = documents.select("doc_id", "text").join(
         F.broadcast(chosen[0].union(chosen[1])), "doc_id")
     picked = {(r.doc_id, r.text or "", r.toxic) for r in rows.toLocalIterator()}
     return [(text, toxic) for _, text, toxic in sorted(picked)]

@@ -227,6 +227,13 @@ def test_toxic_texts_score_higher(spark):
     assert scores[900] == scores[901] < 0.5
 
 
+def test_long_labelled_texts_teach_whole(spark):
+    text = "ordinary " * 5000 + "grobnak"
+    table = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 1)], "doc_id long, toxic int")
+    assert toxicity.labelled_sample(table, labels, 5) == [(text, 1)]
+
+
 def test_fingerprints_and_successors(documents, rows):
     found = lz_fingerprint.compare_with_successors(documents).collect()
     order = sorted(rows, key=lambda r: -r[0])
