@@ -65,22 +65,38 @@ def canonical_address(url: Column) -> Column:
     return F.when(url_host(url) != "", F.concat(F.lit("https://"), address))
 
 
+def resolved(href: Column, url: Column) -> Column:
+    """The address that a link on the page ``url`` leads to, or null if it is not on the web."""
+    target = F.regexp_extract(href, r"(?s)^[^?#]*", 0)
+    folder = F.concat(F.regexp_extract(url_path(url), r"(?s)^(.*)/", 1), F.lit("/"))
+    path = (F.when(target == "", url_path(url)).when(target.startswith("/"), target)
+            .otherwise(F.concat(folder, target)))
+    steps = F.aggregate(
+        F.split(path, "/"), F.array().cast("array<string>"),
+        lambda done, step: F.when(step == ".", done)
+        .when(step == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1))))
+        .otherwise(F.concat(done, F.array(step))))
+    return (F.when(href.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), F.when(href.contains("://"), href))
+            .when(href.startswith("//"), F.concat(F.lit("https:"), href))
+            .when(url_host(url) != "", F.concat(
+                F.lit("https://"), url_host(url), F.array_join(steps, "/"),
+                F.regexp_extract(href, r"(?s)^[^?#]*(.*)$", 1))))
+
+
 def page_links(pages: DataFrame) -> DataFrame:
     """Links ``src, dst`` between addresses of the same page.
 
-    They come from canonical links and refresh redirects in the page's HTML,
-    and from the redirects that :func:`canonical_address` describes.  Targets
-    relative to the page's own address are resolved against its host.
+    They come from the canonical link and the refresh redirect in the page's
+    HTML, and from the redirects that :func:`canonical_address` describes.
+    Relative targets are resolved against the page's own address.
     """
     html, url = F.col("html"), F.col("url")
-    href = F.coalesce(
-        F.nullif(F.regexp_extract(html, r"""(?is)<link\b(?=[^>]*\brel\s*=\s*["']?canonical\b)[^>]*\bhref\s*=\s*["']?([^"'\s>]+)""", 1), F.lit("")),
-        F.nullif(F.regexp_extract(html, r"""(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^>]*\burl\s*=\s*["']?([^"'\s>]+)""", 1), F.lit("")))
-    absolute = (F.when(href.startswith("//"), F.concat(F.lit("https:"), href))
-                .when(href.startswith("/"), F.concat(F.lit("https://"), url_host(url), href))
-                .when(href.contains("://"), href))
+    hrefs = F.array(
+        F.regexp_extract(html, r"""(?is)<link\b(?=[^>]*\brel\s*=\s*["']?canonical\b)[^>]*\bhref\s*=\s*["']?([^"'\s>]+)""", 1),
+        F.regexp_extract(html, r"""(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^>]*\burl\s*=\s*["']?([^"'\s>]+)""", 1))
     own = pages.select(url.alias("src"), canonical_address(url).alias("dst"))
-    named = pages.select(url.alias("src"), absolute.alias("dst")).where("dst is not null")
+    named = (pages.select("url", F.explode(hrefs).alias("href")).where("href != ''")
+             .select(url.alias("src"), resolved(F.col("href"), url).alias("dst")).where("dst is not null"))
     return own.union(named).union(named.select("dst", canonical_address(F.col("dst"))))
 
 

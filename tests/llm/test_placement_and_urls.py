@@ -48,3 +48,15 @@ def test_rules_reach_other_addresses(spark):
     assert verdicts[5][3] == verdicts[6][3] == "allow"
     assert verdicts[7] == ("", "", None, "allow") and verdicts[8] == ("", "", None, "allow")
     assert verdicts[9][2:] == ("ok.org/a/", "allow")
+
+
+def test_every_link_of_a_page_counts(spark):
+    refresh = '<meta http-equiv="refresh" content="0; url=%s">'
+    pages = spark.createDataFrame([
+        (1, "https://a.net/1", '<link rel="canonical" href="https://a.net/one">' + refresh % "http://bad.org/1"),
+        (2, "https://a.net/x/2", refresh % "page2.html"), (3, "https://a.net/x/page2.html", refresh % "//bad.org/2"),
+        (4, "https://a.net/x/y/4", refresh % "../page2.html?ref=4"), (5, "https://a.net", refresh % "x/./page2"),
+        (6, "https://a.net/x/6", refresh % "mailto:someone"), (7, "https://a.net/one", None),
+    ], "page_id long, url string, html string")
+    found = url_filter.judge_urls(pages, url_filter.page_links(pages), [url_filter.Rule("block", "bad.org/")])
+    assert {r.page_id for r in found.collect() if r.verdict == "block"} == {1, 2, 3, 4, 5, 7}
