@@ -90,13 +90,14 @@ LONG_WORD = 64
 """Words of more bytes are hashed one at a time."""
 
 
-def word_hashes(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(data: bytes, gaps: np.ndarray = SPACES) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of every word of UTF-8 text, and the byte where it starts.
 
-    All words are hashed together, eight bytes of each in every step.
+    ``gaps`` tells for each byte value whether it lies between words; a space
+    does.  All words are hashed together, eight bytes of each in every step.
     """
     raw = np.frombuffer(data + b" " * 8, np.uint8)
-    edges = np.flatnonzero(np.diff(SPACES[raw[:len(data) + 1]], prepend=True))
+    edges = np.flatnonzero(np.diff(gaps[raw[:len(data) + 1]], prepend=True))
     starts, sizes = edges[::2], np.diff(edges)[::2]
     eight = np.ndarray((len(data) + 1,), "<u8", raw, strides=(1,))
     codes = sizes.astype(np.uint64)

@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 
 from growthlens.llm import (
     bpe,
+    conversation_repair,
     decontamination,
     jaccard_join,
     language_model,
+    lexical_search,
     line_dedup,
     lz_fingerprint,
+    packing,
     sharding,
     suffix_dedup,
     toxicity,
@@ -107,3 +110,27 @@ def remove_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without strings of 100 bytes that have occurred before."""
     return suffix_dedup.remove_repeats(_table(spark, folder, "documents")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def pack_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each part of every document lies in training sequences of up to 4,096 tokens."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = packing.pack_documents(_table(spark, folder, "documents"), vocabulary, end_id=2)
+    return pieces.select("doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens",
+                         "sequence_id", "offset", "window", "step_group")
+
+
+def search_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that rank highest for the words of each benchmark item."""
+    return lexical_search.search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def conversation_repairs(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """Faults and repair of every conversation named in ``known``; one without rows is empty and sound."""
+    report = conversation_repair.repair_report(rows)
+    counts = ["gaps", "blank", "duplicate", "truncated", "illegal", "cost"]
+    every = known.select(F.col("conv_id").alias("known_id")).distinct()
+    return every.join(report, F.col("known_id").eqNullSafe(F.col("conv_id")), "left").select(
+        F.col("known_id").alias("conv_id"), *[F.coalesce(c, F.lit(0).cast("long")).alias(c) for c in counts],
+        F.coalesce("audit", F.lit("")).alias("audit"),
+        F.coalesce("repaired_sha256", F.sha2(F.lit("").cast("binary"), 256)).alias("repaired_sha256"))
