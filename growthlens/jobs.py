@@ -17,7 +17,7 @@ from growthlens import schemas
 from growthlens.functions import lenient_date
 from growthlens.operators.profiling import profile
 from growthlens.operators.validation import any_too_wide, list_violations
-from growthlens.plans import commerce, fx, marketing
+from growthlens.plans import commerce, fx, lifecycle, marketing
 from growthlens.plans import subscriptions as subs_plans
 from growthlens.plans.ingest import (
     flatten_fx,
@@ -28,6 +28,7 @@ from growthlens.plans.ingest import (
     typed_subscriptions,
 )
 from growthlens.sources import exports
+from growthlens.sources.csv_records import read_csv
 from growthlens.sources.tables import out_of_int_range, refresh_table, validated_with_ids
 
 SUBSCRIPTIONS_TABLE = "growth.subscription_events"
@@ -87,7 +88,21 @@ def subscription_checks() -> dict:
 def load_subscriptions(spark: SparkSession, folder: str, table: str = SUBSCRIPTIONS_TABLE,
                        preview: bool = True) -> DataFrame:
     """Load the subscription export into ``table``; the old table stays unless every row validates."""
-    raw = exports.subscriber_events(spark, folder)
+    return store_subscriptions(exports.subscriber_events(spark, folder), table, preview)
+
+
+def load_subscription_csv(spark: SparkSession, path: str, table: str = SUBSCRIPTIONS_TABLE,
+                          preview: bool = True) -> DataFrame:
+    """Load CSV files of subscription events into ``table``, as :func:`load_subscriptions` does.
+
+    ``path`` is a file or a folder of files with a header line each.  Values may
+    hold line breaks.  Empty text becomes null.
+    """
+    return store_subscriptions(read_csv(spark, path, schemas.SUBSCRIBER_EVENTS_RAW), table, preview)
+
+
+def store_subscriptions(raw: DataFrame, table: str, preview: bool) -> DataFrame:
+    """Validate raw subscription events, number them and replace ``table`` as a whole."""
     numbered = validated_with_ids(raw, subscription_checks(), "subscriber_events")
     stored = refresh_table(typed_subscriptions(numbered), table)
     if preview:
@@ -482,3 +497,40 @@ def offer_type_conversion(spark: SparkSession, folder: str) -> DataFrame:
 def price_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Mean final price by discount level and category."""
     return commerce.price_matrix(shop(spark, folder))
+
+
+# ---------------------------------------------------- subscription life cycle
+
+def paying_subscriptions(spark: SparkSession, folder: str) -> DataFrame:
+    """Paying subscriptions per country at each month end, with gains and losses."""
+    return lifecycle.paying_subscriptions(subscriptions(spark, folder))
+
+
+def renewal_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Converted subscriptions that still renew after 1, 3 and 6 months, per offer month and country."""
+    return lifecycle.renewal_retention(subscriptions(spark, folder))
+
+
+def conversion_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """Odds ratios of trial conversion per country, offer type, plan duration and device."""
+    return lifecycle.conversion_drivers(subscriptions(spark, folder))
+
+
+def cohort_payback(spark: SparkSession, folder: str) -> DataFrame:
+    """Days until new trial subscriptions have earned back their month's ad spend, per country."""
+    return lifecycle.cohort_payback(subscriptions(spark, folder), ios_ad_spend(spark, folder))
+
+
+def campaign_returns(spark: SparkSession, folder: str) -> DataFrame:
+    """Conversions, revenue and return on ad spend of every campaign."""
+    return marketing.campaign_returns(acquisition_kpis(spark, folder), ios_ad_spend(spark, folder))
+
+
+def buyer_value_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Recency, frequency and revenue scores of every buyer."""
+    return commerce.buyer_value_scores(shop(spark, folder))
+
+
+def bundle_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Product pairs that the same buyers purchase, with their lift."""
+    return commerce.bundle_candidates(exports.shop_purchases(spark, folder))

@@ -33,15 +33,6 @@ def any_too_wide(widths: dict[str, int]) -> Column:
     return out
 
 
-def count_violations(widths: dict[str, int]) -> Column:
-    """Aggregate: number of values over their width."""
-    conds = [F.when(F.length(F.col(n)) > w, 1).otherwise(0) for n, w in widths.items()]
-    total = conds[0]
-    for c in conds[1:]:
-        total = total + c
-    return F.sum(total)
-
-
 def list_violations(df: DataFrame, widths: dict[str, int], keep: list[str]) -> DataFrame:
     """One row per (input row, column) whose value is longer than its width."""
     return (

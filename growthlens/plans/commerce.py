@@ -10,12 +10,14 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from growthlens.functions import exact, month_name, safe_ratio
+from growthlens.functions import exact, month_name, nan_to_null, safe_ratio
 from growthlens.operators.profiling import describe
+from growthlens.operators.ranks import values_at_ranks
 from growthlens.operators.shares import share_of_total
+from growthlens.session import checkpointed
 
 Z_95 = 1.959964  # two-sided 95% quantile of the standard normal
 
@@ -253,3 +255,73 @@ def price_matrix(shop: DataFrame) -> DataFrame:
     """
     return (shop.where(F.col("category").isNotNull()).groupBy("discount_pct", "category")
             .agg(F.avg("final_price").alias("mean_final_price")))
+
+
+def buyer_value_scores(shop: DataFrame, classes: int = 5) -> DataFrame:
+    """Recency, frequency and revenue scores from 1 (lowest) to ``classes`` for every buyer.
+
+    A buyer's score is 1 plus the whole part of ``classes`` times the share of
+    buyers with a strictly lower value, so equal values score alike.  It is found
+    by comparing the value with the few values at which scores change.
+    """
+    revenue = F.round(exact(F.coalesce(nan_to_null("final_price"), F.lit(0.0))), 2)
+    buyers = checkpointed(shop.groupBy("user_id").agg(
+        F.max("purchase_date").alias("last_purchase"), F.count("*").alias("purchases"),
+        F.sum(revenue).alias("revenue")))
+    total = buyers.count()
+    scores = []
+    for column, name in (("last_purchase", "recency_score"), ("purchases", "frequency_score"),
+                         ("revenue", "revenue_score")):
+        ranks = [-(-i * total // classes) for i in range(1, classes)] if total else []
+        passed = [(F.col(column) > F.lit(v)).cast("int") for v in values_at_ranks(buyers, column, ranks)] if total else []
+        scores.append(sum(passed, F.lit(1)).cast("int").alias(name))
+    return buyers.select("user_id", "last_purchase", "purchases", F.col("revenue").cast("double"), *scores)
+
+
+def bundle_candidates(shop: DataFrame, least_buyers: int = 2, one_in: int = 5000) -> DataFrame:
+    """Product pairs that at least ``least_buyers`` buyers, and one in ``one_in`` of all, have both bought.
+
+    ``lift`` compares their number with what independent purchases would give.
+
+    Fewer buyers than a pair needs cannot make it frequent on their own.  So
+    that many of those with the most products are set aside: pairs are formed
+    from all other baskets, and the large ones are only asked whether they hold
+    them.  No basket with very many products is ever paired with itself.
+    """
+    baskets = checkpointed(shop.select("user_id", "product_id").distinct())
+    buyers = baskets.select(F.count_distinct("user_id")).first()[0]
+    needed = max(least_buyers, -(-buyers // one_in))
+    products = checkpointed(baskets.groupBy("product_id").agg(F.count("user_id").alias("buyers"))
+                            .where(F.col("buyers") >= needed))
+    # Products with too few buyers are in no pair; without them most baskets are small.
+    kept = baskets.where("user_id IS NOT NULL").join(products.select("product_id"), "product_id")
+    sizes = kept.groupBy("user_id").agg(F.count("*").alias("size"))
+    above = F.sum("buyers").over(Window.orderBy(F.desc("size")))
+    cut = (sizes.groupBy("size").agg(F.count("*").alias("buyers"))  # a row per basket size
+           .withColumn("above", above).where(F.col("above") < needed).agg(F.min("size")).first()[0])
+    heavy = sizes.where(F.col("size") >= cut) if cut else sizes.limit(0)
+    heavy = checkpointed(heavy.select("user_id"))
+    light = kept.join(heavy, "user_id", "left_anti")
+    large = checkpointed(kept.join(heavy, "user_id", "left_semi"))
+
+    a, b = (light.select("user_id", F.col("product_id").alias(name)) for name in ("product_a", "product_b"))
+    pairs = (a.join(b, "user_id").where("product_a < product_b").groupBy("product_a", "product_b")
+             .agg(F.count("*").alias("light")))
+    # At most this many large baskets can hold the pair as well.
+    room = large.groupBy("product_id").agg(F.count("*").alias("room"))
+    for name in ("product_a", "product_b"):
+        pairs = pairs.join(room.withColumnsRenamed({"product_id": name, "room": f"room_{name}"}), name, "left")
+    more = F.coalesce(F.least(*[F.coalesce(f"room_{n}", F.lit(0)) for n in ("product_a", "product_b")]), F.lit(0))
+    likely = checkpointed(pairs.where(F.col("light") + more >= needed).select("product_a", "product_b", "light"))
+    holders = (likely.join(large.withColumnRenamed("product_id", "product_a"), "product_a")
+               .join(large.withColumnRenamed("product_id", "product_b"), ["user_id", "product_b"])
+               .groupBy("product_a", "product_b").agg(F.count("*").alias("heavy")))
+    found = (likely.join(holders, ["product_a", "product_b"], "left")
+             .withColumn("buyers_both", F.col("light") + F.coalesce("heavy", F.lit(0)))
+             .where(F.col("buyers_both") >= needed))
+    for name in ("a", "b"):
+        found = found.join(products.withColumnsRenamed({"product_id": f"product_{name}", "buyers": f"buyers_{name}"}),
+                           f"product_{name}")
+    expected = F.col("buyers_a").cast("double") * F.col("buyers_b")
+    return found.select("product_a", "product_b", "buyers_a", "buyers_b", "buyers_both",
+                        (F.col("buyers_both").cast("double") * buyers / expected).alias("lift"))

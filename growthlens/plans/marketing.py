@@ -270,3 +270,24 @@ def unattributed_spend(ads: DataFrame, subs: DataFrame, platform: str = "IOS",
         F.col("_total").cast("double").alias("total_spend"),
         safe_ratio("_un", "_total", scale=100).alias("share_pct"),
     )
+
+
+def campaign_returns(kpis: DataFrame, ads: DataFrame, platform: str = "IOS") -> DataFrame:
+    """Conversions and revenue of ``acquisition_kpis`` rows shared among the campaigns that advertised there.
+
+    Each row's numbers go to the ad rows of its day and country in proportion
+    to their spend, so totals are kept.  Days without spend share nothing.
+    """
+    rows = ios_ad_rows(ads, platform).groupBy("campaign_id", "country", "date").agg(
+        F.sum(exact("spend_usd")).alias("own"))
+    days = (cohort_spend(ads, platform).where("S != 0")
+            .join(kpis.select("country", "offer_event_date", "purchase_from_7dt_10d", "gross_revenue"),
+                  ["country", "offer_event_date"])
+            .withColumnRenamed("offer_event_date", "date"))
+    share = F.col("own").cast("double") / F.col("S").cast("double")
+    campaigns = rows.join(days, ["country", "date"], "left").groupBy("campaign_id").agg(
+        F.sum("own").cast("double").alias("spend"),
+        F.coalesce(F.sum(share * F.col("purchase_from_7dt_10d")), F.lit(0.0)).alias("conversions"),
+        F.coalesce(F.sum(share * F.col("gross_revenue")), F.lit(0.0)).alias("revenue"))
+    return campaigns.select("campaign_id", "spend", "conversions", "revenue",
+                            safe_ratio("revenue", "spend").alias("roas"), safe_ratio("spend", "conversions").alias("cpa"))

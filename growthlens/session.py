@@ -8,7 +8,7 @@ lineage cuts.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 LOCAL_CONF: dict[str, str] = {
     "spark.sql.session.timeZone": "UTC",
@@ -51,3 +51,15 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
         return current
     spark.sparkContext.setCheckpointDir(fallback)
     return fallback
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and go on from there.
+
+    Its rows and their partitions then stay the same for all later steps, also
+    when an executor is lost.  A session without such a folder gets one in its
+    warehouse.
+    """
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark, f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/checkpoints")
+    return df.checkpoint()

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from growthlens import schemas
+from growthlens.sources.csv_records import read_csv
 
 SUBSCRIBER_EVENTS = "subscriber_events"
 AD_SPEND = "ad_spend"
@@ -41,26 +42,6 @@ def export_path(folder: str, name: str) -> str:
     return parquet_path
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
-             multi_line: bool = False) -> DataFrame:
-    """Read a CSV export with a header.
-
-    With a schema, every column is read as text and cast by name, so the
-    file's column order does not matter and a value that does not fit its
-    type fails the read (ANSI cast).  Without one, types are inferred.
-    ``multi_line`` allows line breaks inside quoted values, at the price of
-    one task per file.
-    """
-    reader = spark.read.option("header", True).option("escape", '"').option("multiLine", multi_line)
-    if schema is None:
-        return reader.option("inferSchema", True).csv(path)
-    raw = reader.csv(path)
-    missing = [f.name for f in schema.fields if f.name not in raw.columns]
-    if missing:
-        raise ValueError(f"{path} lacks columns {missing}")
-    return raw.select([F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields])
-
-
 def read_export(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read export ``name`` from ``folder`` with its declared raw schema."""
     schema = RAW_SCHEMAS[name]

@@ -39,16 +39,22 @@ def refresh_table(df: DataFrame, table: str) -> DataFrame:
     """Replace ``table`` as a whole with ``df`` and return the table as stored.
 
     Creates the database if absent.  The rows go to a new folder first, and
-    the table is pointed at it once all files are complete, so a stop during
-    the write leaves the old table as it was.  Folders of earlier versions
-    stay until their owner removes them.
+    the table is pointed at it once all files are complete, so readers find
+    the old rows or the new ones at any moment.  Only a table whose columns
+    change is created anew.  Folders of earlier versions stay until their
+    owner removes them.
     """
     spark = df.sparkSession
     ensure_database(spark, table)
     version = f"{table_location(spark, table)}/version={uuid4().hex}"
     df.write.parquet(version)
     name = ".".join(f"`{part}`" for part in table.split("."))
-    if spark.catalog.tableExists(table):
+    exists = spark.catalog.tableExists(table)
+    if exists and spark.table(table).schema == spark.read.parquet(version).schema:
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{version}'")
+        spark.catalog.refreshTable(table)
+        return spark.table(table)
+    if exists:
         spark.sql(f"DROP TABLE {name}")  # an external table: its files stay
     spark.catalog.createTable(table, path=version, source="parquet")
     return spark.table(table)

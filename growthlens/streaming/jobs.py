@@ -129,10 +129,12 @@ def stream_flatten_fx_rates(spark: SparkSession, folder: str, max_files: int | N
     return read_batches(spark, f"{root}/rates", _HISTORY).select("currency", "rate", "base", "date")
 
 
-def stream_fx_set_aside(spark: SparkSession, folder: str) -> DataFrame:
-    """Ids of responses the rate stream set aside as unusable."""
-    root = stream_root(spark, "stream_flatten_fx_rates", folder)
-    return read_batches(spark, f"{root}/set_aside", _SET_ASIDE)
+def stream_fx_set_aside(spark: SparkSession, folder: str, max_files: int | None = None,
+                        state: str | None = None) -> DataFrame:
+    """Ids of the responses that the rate stream sets aside as unusable, after all input so far."""
+    stream_flatten_fx_rates(spark, folder, max_files, state)
+    root = stream_root(spark, "stream_flatten_fx_rates", folder, state)
+    return read_batches(spark, f"{root}/set_aside", _SET_ASIDE).select("response_id")
 
 
 # ------------------------------------------------------ maintained results
