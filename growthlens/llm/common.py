@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from typing import Any
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,10 @@ def ascii_lower(column: Column) -> Column:
     return F.translate(column, UPPER, LOWER)
 
 
+STORED: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+"""Where each table lies that :func:`stored` has written."""
+
+
 def shared_path(spark: SparkSession, name: str) -> str:
     """A new folder name below the folder that all executors share.
 
@@ -44,7 +49,23 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """
     path = shared_path(df.sparkSession, name)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    STORED[table] = path
+    return table
+
+
+def discard(*tables: DataFrame | None) -> None:
+    """Remove tables made by :func:`stored` that no later step reads.
+
+    Files of finished shuffles go too: Spark removes those once the driver has
+    collected the objects that refer to them, which it may otherwise put off
+    until the disks are full.
+    """
+    for table in filter(None, tables):
+        spark, path = table.sparkSession, STORED.pop(table)
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+        spark._jvm.System.gc()
 
 
 def slices(batches: Iterator[pa.RecordBatch], text: str = "text",

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
-from growthlens.llm.common import mix, record_batch, slices, stored, texts, word_hashes
+from growthlens.llm.common import discard, mix, record_batch, slices, stored, texts, word_hashes
 from growthlens.llm.graph import connected_components
 
 BUCKETS = 1 << 18
@@ -79,6 +79,38 @@ def shingle_sets(documents: DataFrame, size: int) -> DataFrame:
     return documents.mapInArrow(run, "doc_id long, node long, n_shingles long")
 
 
+class SetSource:
+    """Makes the shingle sets of chosen nodes from one document each, whenever they are needed.
+
+    Sets take more room than the texts, so only the texts are kept.
+    """
+
+    def __init__(self, documents: DataFrame, table: DataFrame, size: int) -> None:
+        self.size = size
+        self.key = F.coalesce("doc_id", F.lit(NO_ID))
+        self.documents = documents.withColumn("key", self.key)
+        self.first = stored(table.where("node IS NOT NULL").groupBy("node").agg(F.min(self.key).alias("key")),
+                            "similarity-sources")
+
+    def texts(self, nodes: DataFrame | None = None) -> DataFrame:
+        """The text behind each node, or behind those of ``nodes``.  Repeated ids can bring in others."""
+        chosen = self.first if nodes is None else self.first.join(nodes.select("node").distinct(), "node", "left_semi")
+        return self.documents.join(chosen.select("key").distinct(), "key", "left_semi").select("text")
+
+    def packed(self, nodes: DataFrame, bits: int = 64) -> DataFrame:
+        """``node, shingles``: the first ``bits`` bits of all hashes of a set, sorted and packed."""
+        size, kind = self.size, np.dtype(f"u{bits // 8}")
+        schema = pa.schema([("node", pa.int64()), ("shingles", pa.binary())])
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in slices(batches):
+                sets = [s for s in shingle_sets_of(texts(batch), size) if len(s)]
+                yield record_batch(schema, [[_node(s) for s in sets],
+                                            [(s >> np.uint64(64 - bits)).astype(kind).tobytes() for s in sets]])
+
+        return self.texts(nodes).mapInArrow(run, "node long, shingles binary")
+
+
 def bucket_weights(documents: DataFrame, size: int) -> np.ndarray:
     """How many shingles of all documents fall into each of ``BUCKETS`` buckets."""
     part = BUCKETS // 16
@@ -102,46 +134,52 @@ def bucket_weights(documents: DataFrame, size: int) -> np.ndarray:
                           or [np.zeros(BUCKETS, np.int64)])
 
 
-def rare_shingles(documents: DataFrame, size: int, least: int) -> DataFrame:
-    """``shingle, node, core``: the rarest shingles of each set, enough for any similar pair to share one.
+def rare_shingles(source: SetSource, least: int) -> DataFrame:
+    """``node, shingles, core``: the rarest shingles of each set, enough for any similar pair to share one.
 
-    ``core`` marks the very first ones.  The smaller set of a similar pair has
-    their first common shingle among those, because everything the two share
-    must fit in from there on.
+    The first ``core`` of them hold one that the smaller set of a similar pair
+    shares, because everything the two share must fit in from there on.
     """
-    weights = documents.sparkSession.sparkContext.broadcast(bucket_weights(documents, size))
-    schema = pa.schema([("shingle", pa.int64()), ("node", pa.int64()), ("core", pa.bool_())])
+    weights = source.documents.sparkSession.sparkContext.broadcast(bucket_weights(source.documents, source.size))
+    schema = pa.schema([("node", pa.int64()), ("shingles", pa.list_(pa.int64())), ("core", pa.int64())])
+    size = source.size
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        done = set()
         for batch in slices(batches):
-            shingles, nodes, counts, core = [], [], [], []
+            out = []
             for found in shingle_sets_of(texts(batch), size):
-                if not len(found) or (node := _node(found)) in done:
-                    continue
-                done.add(node)  # equal sets in a task need to be listed once
-                keep = len(found) - -(-least * len(found) // 100) + 1
-                order = np.lexsort((found, weights.value[(found >> np.uint64(46)).astype(np.int64)]))
-                shingles.append(found[order[:keep]])
-                nodes.append(node)
-                counts.append(keep)
-                core.append(np.arange(keep) <= len(found) - -(-2 * least * len(found) // (100 + least)))
-            if nodes:
-                yield record_batch(schema, [np.concatenate(shingles).view(np.int64),
-                                            np.repeat(np.array(nodes, np.int64), counts), np.concatenate(core)])
-
-    return documents.select("text").mapInArrow(run, "shingle long, node long, core boolean")
-
-
-def cells(postings: DataFrame) -> DataFrame:
-    """``cell, node, core``: documents that share a rare shingle; equal cells are kept once."""
-    groups = postings.groupBy("shingle").agg(
+                if len(found):
+                    keep = len(found) - -(-least * len(found) // 100) + 1
+                    order = np.lexsort((found, weights.value[(found >> np.uint64(46)).astype(np.int64)]))
+                    out.append((_node(found), found[order[:keep]].view(np.int64),
+                                len(found) - -(-2 * least * len(found) // (100 + least)) + 1))
+            if out:
+                yield record_batch(schema, [list(c) for c in zip(*out)])
+
+    return source.texts().mapInArrow(run, "node long, shingles array<long>, core long")
+
+
+def cells(rare: DataFrame) -> DataFrame:
+    """``cell, node, core``: sets that share a rare shingle; equal cells are kept once.
+
+    Most shingles stand in one set only.  They are found by counting the
+    shingles alone, so they never travel with their sets.
+    """
+    common = stored(rare.select(F.explode("shingles").alias("shingle")).groupBy("shingle").agg(
+        F.count("*").alias("n")).where("n > 1").select("shingle"), "similarity-common")
+    listed = rare.select("node", "core", F.posexplode("shingles").alias("place", "shingle")).select(
+        "shingle", "node", (F.col("place") < F.col("core")).alias("core"))
+    shared = stored(listed.join(common, "shingle"), "similarity-postings")
+    groups = shared.groupBy("shingle").agg(
         F.min("node").alias("low"), F.max("node").alias("high"), F.count("*").alias("n"),
         F.sum(F.xxhash64("node", "core").cast("decimal(20,0)")).alias("members"),
         F.max("core").alias("core")).where("low != high AND core")
-    kept = groups.groupBy("low", "high", "n", "members").agg(F.min("shingle").alias("shingle"))
-    return postings.join(kept.select("shingle"), "shingle").select(
-        F.col("shingle").alias("cell"), "node", "core").distinct()
+    kept = stored(groups.groupBy("low", "high", "n", "members").agg(F.min("shingle").alias("shingle"))
+                  .select("shingle"), "similarity-cells")
+    members = stored(shared.join(kept, "shingle").select(F.col("shingle").alias("cell"), "node", "core").distinct(),
+                     "similarity-members")
+    discard(common, shared, kept)
+    return members
 
 
 def _distinct(data: pa.Scalar, kind: type) -> np.ndarray:
@@ -154,14 +192,13 @@ def _distinct(data: pa.Scalar, kind: type) -> np.ndarray:
     return (values.astype(np.int64) << 40) + places - np.repeat(first, np.diff(np.append(first, len(values))))
 
 
-def distances(pairs: DataFrame, sets: DataFrame, column: str = "shingles",
-              kind: type = np.uint64) -> DataFrame:
+def distances(pairs: DataFrame, sets: DataFrame, kind: type = np.uint64) -> DataFrame:
     """Add ``common`` and ``total``, the sizes of intersection and union, to pairs ``a, b``.
 
     ``sets`` has ``node`` and the packed sorted values of its set.
     """
-    both = (pairs.join(sets.select(F.col("node").alias("a"), F.col(column).alias("x")), "a")
-            .join(sets.select(F.col("node").alias("b"), F.col(column).alias("y")), "b"))
+    both = (pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a")
+            .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b"))
     schema = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("common", pa.int64()), ("total", pa.int64())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -174,10 +211,11 @@ def distances(pairs: DataFrame, sets: DataFrame, column: str = "shingles",
                 total.append(len(x) + len(y) - n)
             yield record_batch(schema, [batch.column("a"), batch.column("b"), common, total])
 
-    return both.select("a", "b", "x", "y").mapInArrow(run, "a long, b long, common long, total long")
+    found = both.select("a", "b", "x", "y").mapInArrow(run, "a long, b long, common long, total long")
+    return found.distinct()
 
 
-def linked_nodes(members: DataFrame, sets: DataFrame, least: int) -> DataFrame | None:
+def linked_nodes(members: DataFrame, source: SetSource, least: int) -> DataFrame | None:
     """The groups ``node, component`` of all sets that some chain of links connects.
 
     Each round picks pivots from different groups of every cell, measures all
@@ -193,7 +231,8 @@ def linked_nodes(members: DataFrame, sets: DataFrame, least: int) -> DataFrame |
     counted with repetition.  It is a metric too and never exceeds the real
     distance, so no link is lost; pairs that it leaves are verified in full.
     """
-    links = groups = None
+    coarse = stored(source.packed(members, 16), "similarity-coarse")
+    links = groups = known = open_cells = None
     far, count = 1 - least / 100, FIRST_PIVOTS
     while True:
         named = members if groups is None else members.join(groups, "node", "left")
@@ -202,8 +241,11 @@ def linked_nodes(members: DataFrame, sets: DataFrame, least: int) -> DataFrame |
         mixed = named.groupBy("cell").agg(
             F.min("group").alias("a"), F.max("group").alias("b"), F.max("core").alias("core")).where(
             "a != b AND core").select("cell")
+        spent = open_cells, known
         open_cells = stored(named.join(mixed, "cell"), "similarity-cells")
+        discard(*spent)  # the tables of the round before
         if open_cells.isEmpty():
+            discard(coarse)
             return groups
         heads = open_cells.groupBy("cell", "group").agg(F.min("node").alias("pivot"))
         # A cell's pivots are the least members of its first groups.
@@ -212,9 +254,11 @@ def linked_nodes(members: DataFrame, sets: DataFrame, least: int) -> DataFrame |
         measured = open_cells.join(pivots, "cell").where("node != pivot")
         pairs = measured.select(F.least("node", "pivot").alias("a"),
                                 F.greatest("node", "pivot").alias("b")).distinct()
-        known = stored(distances(pairs, sets, "coarse", np.uint16), "similarity-distances")
+        known = stored(distances(pairs, coarse, np.uint16), "similarity-distances")
         alike = F.col("common") * 100 >= F.col("total") * least
-        found = stored(distances(known.where(alike).select("a", "b"), sets).where(alike).select(
+        likely = known.where(alike).select("a", "b")
+        exact = source.packed(likely.select(F.explode(F.array("a", "b")).alias("node")))
+        found = stored(distances(likely, exact).where(alike).select(
             F.col("a").alias("src"), F.col("b").alias("dst")), "similarity-links")
         links = found if links is None else links.union(found)
         groups = stored(connected_components(links), "similarity-groups")
@@ -245,24 +289,12 @@ def similar_groups(documents: DataFrame, least: int = 80, size: int = 5) -> Data
     """
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     table = stored(shingle_sets(documents, size), "similarity-documents")
-    members = stored(cells(stored(rare_shingles(documents, size, least), "similarity-shingles")),
-                     "similarity-members")
-    key = F.coalesce("doc_id", F.lit(NO_ID))
-    needed = (table.join(members.select("node").distinct(), "node").groupBy("node")
-              .agg(F.min(key).alias("key")).select("key").distinct())
-    chosen = documents.withColumn("key", key).join(needed, "key", "left_semi").select("text")
-    schema = pa.schema([("node", pa.int64()), ("shingles", pa.binary()), ("coarse", pa.binary())])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            sets = [s for s in shingle_sets_of(texts(batch), size) if len(s)]
-            yield record_batch(schema, [[_node(s) for s in sets], [s.tobytes() for s in sets],
-                                        [(s >> np.uint64(48)).astype(np.uint16).tobytes() for s in sets]])
-
-    # A repeated id can bring in further texts, and the same text twice.
-    sets = stored(chosen.mapInArrow(run, "node long, shingles binary, coarse binary")
-                  .dropDuplicates(["node"]), "similarity-sets")
-    groups = linked_nodes(members, sets, least)
+    source = SetSource(documents, table, size)
+    rare = stored(rare_shingles(source, least), "similarity-shingles")
+    members = cells(rare)
+    discard(rare)
+    groups = linked_nodes(members, source, least)
+    discard(members, source.first)
     group = F.col("node")
     if groups is not None:
         table, group = table.join(groups, "node", "left"), F.coalesce("component", "node")

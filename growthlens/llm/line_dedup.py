@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
-from growthlens.llm.common import mix, record_batch, slices, stored, texts, word_hashes
+from growthlens.llm.common import discard, mix, record_batch, slices, stored, texts, word_hashes
 from growthlens.llm.jaccard_join import distances
 
 RUN = 5
@@ -146,6 +146,28 @@ def line_sets(documents: DataFrame) -> DataFrame:
     return documents.select("text", "wanted").mapInArrow(run, "node long, shingles binary")
 
 
+def ranked_members(shared: DataFrame, ranges: int = 64) -> DataFrame:
+    """Number the sets of each cell by where they first occur, as ``rank`` from 1.
+
+    Documents are cut into ranges of ids.  Each range of a cell numbers its own
+    sets and adds the number that earlier ranges hold, so a run that very many
+    lines share is spread over as many tasks.
+    """
+    cuts = shared.agg(F.percentile_approx("first.doc_id", [i / ranges for i in range(1, ranges)])).first()[0] or []
+    part = F.size(F.filter(F.array(*[F.lit(c) for c in sorted(set(cuts))]), lambda c: c < F.col("first.doc_id")))
+    placed = shared.withColumn("part", F.coalesce(part, F.lit(0)) if cuts else F.lit(0))
+    before = W.partitionBy("cell").orderBy("part").rowsBetween(W.unboundedPreceding, -1)
+    starts = stored(placed.groupBy("cell", "part").agg(F.count("*").alias("n")).select(
+        "cell", "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"),
+        F.sum("n").over(W.partitionBy("cell")).alias("total")).where("total > 1").drop("total"), "line-cells")
+    own = F.row_number().over(W.partitionBy("cell", "part").orderBy("first"))
+    members = stored(placed.withColumn("own", own).join(starts, ["cell", "part"])
+                     .withColumn("rank", F.col("own") + F.col("start")).drop("part", "own", "start", "first"),
+                     "line-members")
+    discard(starts)
+    return members
+
+
 def repeated_sets(members: DataFrame, sets: DataFrame, least: int) -> DataFrame | None:
     """``node``: the sets that resemble one that occurs earlier.
 
@@ -172,7 +194,8 @@ def repeated_sets(members: DataFrame, sets: DataFrame, least: int) -> DataFrame
                  .select(F.col("node").alias("a"), F.col("early").alias("b")).distinct())
         alike = distances(pairs, sets).where(F.col("common") * 100 >= F.col("total") * least)
         new = alike.select(F.col("a").alias("node")).distinct()
-        found = stored(new if found is None else found.union(new), "line-repeats")
+        known, found = found, stored(new if found is None else found.union(new), "line-repeats")
+        discard(known)
         low, width = low + width, 2 * width
         if members.where(F.col("rank") > low).isEmpty():
             return found
@@ -195,27 +218,32 @@ def with_repeats(documents: DataFrame, least: int = 80) -> DataFrame:
     at = F.struct("doc_id", "version", "line")
     firsts = stored(lines.groupBy("node").agg(F.min(at).alias("first")), "line-sets")
 
-    runs = lines.select("node", "size", F.posexplode("rare").alias("place", "cell"))
-    cell = W.partitionBy("cell")
-    shared = runs.withColumns({"a": F.min("node").over(cell), "b": F.max("node").over(cell)}).where("a != b")
-    members = stored(shared.drop("a", "b").distinct().join(firsts, "node")
-                     .withColumn("rank", F.row_number().over(cell.orderBy("first"))).drop("first"), "line-members")
+    # Most runs stand in one line only.  Counting the runs alone finds them, before any line moves.
+    common = stored(lines.select(F.explode("rare").alias("cell")).groupBy("cell").agg(F.count("*").alias("n"))
+                    .where("n > 1").select("cell"), "line-runs")
+    shared = stored(lines.select("node", "size", F.posexplode("rare").alias("place", "cell")).join(common, "cell")
+                    .distinct().join(firsts, "node"), "line-shared")
+    members = ranked_members(shared)
+    discard(common, shared)
     chosen = (firsts.join(members.select("node").distinct(), "node")
               .groupBy(F.col("first.doc_id").alias("_id"), F.col("first.version").alias("_version"))
               .agg(F.collect_list("first.line").alias("wanted")))
-    sources = texts_only.join(chosen, F.col("doc_id").eqNullSafe(F.col("_id")) & (version == F.col("_version")))
+    sources = texts_only.join(chosen, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("version") == F.col("_version")))
     # Repeated rows bring the same lines again.
     sets = stored(line_sets(sources).dropDuplicates(["node"]), "line-contents")
-    similar = repeated_sets(members, sets, least).distinct().withColumn("similar", F.lit(True))
+    similar = repeated_sets(members, sets, least)
+    discard(members, sets)
 
-    marked = (lines.join(firsts, "node").join(similar, "node", "left")
-              .where(F.col("similar") | (F.col("first") != at))
-              .groupBy("doc_id", "version").agg(F.sort_array(F.collect_set("line")).alias("repeats")))
-    marked = marked.select(F.col("doc_id").alias("_id"), F.col("version").alias("_version"), "repeats")
     own = documents.drop("repeats")
-    return own.join(marked, F.col("doc_id").eqNullSafe(F.col("_id")) & (version == F.col("_version")),
-                    "left").drop("_id", "_version").withColumn(
-        "repeats", F.coalesce("repeats", F.array().cast("array<long>")))
+    # Names that the documents' own columns do not have.
+    names = [next(n for n in (f"{name}{'_' * i}" for i in range(len(own.columns) + 1)) if n not in own.columns)
+             for name in ("marked_id", "marked_version")]
+    marked = (lines.join(firsts, "node").join(similar.distinct().withColumn("similar", F.lit(True)), "node", "left")
+              .where(F.col("similar") | (F.col("first") != at))
+              .groupBy(F.col("doc_id").alias(names[0]), F.col("version").alias(names[1]))
+              .agg(F.sort_array(F.collect_set("line")).alias("repeats")))
+    return own.join(marked, F.col("doc_id").eqNullSafe(F.col(names[0])) & (version == F.col(names[1])),
+                    "left").drop(*names).withColumn("repeats", F.coalesce("repeats", F.array().cast("array<long>")))
 
 
 def without_repeats(documents: DataFrame, least: int = 80) -> DataFrame:
