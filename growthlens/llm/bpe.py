@@ -23,10 +23,10 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark import Broadcast, SparkFiles
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from growthlens.llm.common import record_batch, slices, texts
+from growthlens.llm.common import discard, record_batch, slices, stored, texts
 
 # White space as Unicode defines it; unlike \s, this leaves out the separators U+001C-U+001F.
 SPACE = r"\t-\r\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -236,7 +236,11 @@ class Transducer:
 
 
 def frequent_words(documents: DataFrame, spec: Broadcast, most: int) -> list[str]:
-    """The ``most`` most frequent words of all texts, counted exactly."""
+    """Up to ``most`` of the most frequent words of all texts, counted exactly.
+
+    Counting how many words have each frequency gives the least frequency to
+    take, so no more than these words leave the executors.
+    """
     schema = pa.schema([("word", pa.string()), ("n", pa.int64())])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -251,9 +255,14 @@ def frequent_words(documents: DataFrame, spec: Broadcast, most: int) -> list[str
                 counts.clear()
         yield record_batch(schema, [list(counts), list(counts.values())])
 
-    totals = (documents.select("text").mapInArrow(count, "word string, n long")
-              .groupBy("word").agg(F.sum("n").alias("n")))
-    return [r.word for r in totals.orderBy(F.desc("n"), "word").limit(most).collect()]
+    totals = stored(documents.select("text").mapInArrow(count, "word string, n long")
+                    .groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
+    upto = F.sum("words").over(Window.orderBy(F.desc("n")))
+    least = (totals.groupBy("n").agg(F.count("*").alias("words")).withColumn("upto", upto)  # a row per frequency
+             .where(F.col("upto") <= most).agg(F.min("n")).first()[0])
+    words = [] if least is None else [r.word for r in totals.where(F.col("n") >= least).select("word").collect()]
+    discard(totals)
+    return words
 
 
 def share_lexicon(documents: DataFrame, spec: Broadcast, most: int) -> str:

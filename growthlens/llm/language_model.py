@@ -88,7 +88,7 @@ def pairs(words: np.ndarray, codes: np.ndarray, lengths: np.ndarray) -> tuple[np
 
 
 def count_pairs(blocks: DataFrame) -> DataFrame:
-    """How often every word pair occurs in the training documents, as ``pair, n``."""
+    """How often every word pair occurs in the training documents of each block, as ``pair, n``."""
     schema = pa.schema([("pair", pa.int64()), ("n", pa.int64())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,8 +103,7 @@ def count_pairs(blocks: DataFrame) -> DataFrame:
                     part = slice(i, i + (1 << 17))
                     yield record_batch(schema, [pair[part].view(np.int64), n[part]])
 
-    return (blocks.select("lengths", "held_out", "words", "codes").mapInArrow(run, "pair long, n long")
-            .groupBy("pair").agg(F.sum("n").alias("n")))
+    return blocks.select("lengths", "held_out", "words", "codes").mapInArrow(run, "pair long, n long")
 
 
 def positions(pair: np.ndarray, level: int) -> np.ndarray:
@@ -120,10 +119,10 @@ def levels(n: np.ndarray) -> np.ndarray:
 
 
 def fill_slice(table: pa.Table, counts: str = "n") -> bytes:
-    """The bits of one slice, from its pairs and their counts."""
+    """The bits of one slice, from its pairs and their counts; those of a repeated pair add up."""
     bits = np.zeros(8 * SLICE_BYTES, bool)
-    pair = np.asarray(table.column("pair")).view(np.uint64)
-    level = levels(np.asarray(table.column(counts)))
+    pair, row = np.unique(np.asarray(table.column("pair")).view(np.uint64), return_inverse=True)
+    level = levels(np.bincount(row, np.asarray(table.column(counts)), len(pair)))
     for j in range(1, int(level.max(initial=0)) + 1):
         bits[positions(pair[level >= j], j).ravel().astype(np.int64)] = True
     return np.packbits(bits, bitorder="little").tobytes()
@@ -146,17 +145,35 @@ def probe(filter_slices: np.ndarray, pair: np.ndarray) -> np.ndarray:
     return level
 
 
+FOUND_BY_CHANCE = (1 - np.exp(-PROBES / BITS_PER_ENTRY)) ** PROBES
+"""The share of absent pairs that a full filter takes for entered ones."""
+
+
 def estimates(level: np.ndarray) -> np.ndarray:
-    """The middle of the counts that each level stands for."""
-    low = GROWTH ** (level.astype(np.float64) - 1)
-    return np.where(level > 0, (low + np.maximum(low, GROWTH * low - 1)) / 2, 0.0)
+    """The lowest count that each level stands for, so that estimates never add up to more than the counts."""
+    return np.where(level > 0, GROWTH ** (level.astype(np.float64) - 1), 0.0)
+
+
+def follow_chance(level: np.ndarray, before: np.ndarray, word: np.ndarray, distinct: int) -> np.ndarray:
+    """The probability of a word after another, from their pair's level and their own counts.
+
+    Pairs found by chance take part in the total, so that the probabilities of
+    all ``distinct`` words after one add up to 1 at most.
+    """
+    n = np.minimum(estimates(level), np.minimum(before, word))
+    return n / np.maximum(before + FOUND_BY_CHANCE * distinct, 1)
 
 
 def build_filter(counted: DataFrame) -> tuple[DataFrame, int]:
-    """Enter all pairs of ``pair, n``; the slices as ``part, bits``, and their number."""
+    """Enter all pairs of ``pair, n``; the slices as ``part, bits``, and their number.
+
+    A pair may be listed several times.  Its hash names the slice, so one
+    shuffle adds up the counts and fills the slices.  Their number comes from an
+    estimate of the distinct pairs.
+    """
     level = (F.floor(F.log2("n") + F.lit(1e-9)) + 1).cast("long")
-    entries = counted.agg(F.coalesce(F.sum(level), F.lit(0))).first()[0]
-    number = max(1, -(-entries * BITS_PER_ENTRY // (SLICE_BYTES * 8)))
+    pairs, mean = counted.agg(F.approx_count_distinct("pair", 0.02), F.coalesce(F.avg(level), F.lit(0.0))).first()
+    number = max(1, int(np.ceil(pairs * mean * BITS_PER_ENTRY / (SLICE_BYTES * 8))))
     part = F.shiftright(F.shiftrightunsigned("pair", 33) * F.lit(number).cast("long"), 31)
 
     def fill(table: pa.Table) -> pa.Table:
@@ -224,7 +241,7 @@ def score_documents(documents: DataFrame, held_out: Column, pair_weight: float =
     counts = stored(entries.where("word.counts > 0").groupBy(F.col("word.words").alias("word"))
                     .agg(F.sum("word.counts").alias("n")), "language-model-words")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    filter_slices, number = build_filter(stored(count_pairs(blocks), "language-model-pairs"))
+    filter_slices, number = build_filter(count_pairs(blocks))
     shared = None
     if number <= sent_slices:
         whole = np.zeros((number, SLICE_BYTES), np.uint8)
@@ -257,8 +274,7 @@ def score_documents(documents: DataFrame, held_out: Column, pair_weight: float =
                 a, b = before[first], codes[first]
                 level = (probe(shared.value, unique) if shared else
                          np.frombuffer(b"".join(get("levels").as_py()), np.uint8))
-                n = np.minimum(estimates(level), np.minimum(c[a], c[b]))
-                follows = np.where(c[a] > 0, n / np.maximum(c[a], 1), single[b])
+                follows = np.where(c[a] > 0, follow_chance(level, c[a], c[b], distinct), single[b])
                 mixed = np.log10(pair_weight * follows + (1 - pair_weight) * single[b])
                 yield record_batch(schema, [
                     get("doc_ids").values, get("held_out").values, lengths,

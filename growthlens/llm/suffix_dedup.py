@@ -273,8 +273,9 @@ def repeated_ranges(documents: DataFrame, length: int) -> DataFrame:
     firsts = stored(known.groupBy("content").agg(
         F.min(F.struct("doc_id", "version", "start", "size", "piece")).alias("first")), "repeat-contents")
     one = firsts.select("content", "first.*")
-    edges = one.groupBy("piece").agg(F.count("*").alias("n")).where("n > 1").select(
-        "piece", F.ceil(F.col("n") / CHUNK).cast("int").alias("chunks"))
+    # Stored, so that the joins below can split a piece that very many texts share.
+    edges = stored(one.groupBy("piece").agg(F.count("*").alias("n")).where("n > 1").select(
+        "piece", F.ceil(F.col("n") / CHUNK).cast("int").alias("chunks")), "repeat-pieces")
     wanted = one.join(edges, "piece").withColumn(
         "salt", F.pmod(F.xxhash64("content"), F.col("chunks")).cast("int"))
     texts = segment_texts(documents, wanted, length).join(edges, "piece")

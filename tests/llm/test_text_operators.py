@@ -119,6 +119,27 @@ def test_filter_returns_the_level_of_a_count():
     assert (language_model.probe(np.frombuffer(bits, np.uint8)[None], absent) > 0).mean() < 0.01
 
 
+def test_chances_after_a_word_add_up_to_one_at_most():
+    import pyarrow as pa
+    source = np.random.default_rng(3)
+    words = language_model.mix(np.arange(1, 3001, dtype=np.uint64))
+    text = source.zipf(1.3, 60_000) % 3000
+    pair, n = np.unique(language_model.mix(language_model.mix(words[text[:-1]]) + words[text[1:]]), return_counts=True)
+    bits = np.frombuffer(language_model.fill_slice(pa.table({"pair": pair.view(np.int64), "n": n})), np.uint8)[None]
+    counts = np.bincount(text, minlength=3000).astype(float)
+    for before in np.flatnonzero(counts)[::20]:
+        level = language_model.probe(bits, language_model.mix(language_model.mix(words[[before]]) + words))
+        chances = language_model.follow_chance(level, counts[[before]], counts, 3000)
+        assert 0 < chances.sum() <= 1
+
+
+def test_repeated_pairs_add_up(spark):
+    pairs = language_model.mix(np.arange(1, 500, dtype=np.uint64)).view(np.int64).tolist()
+    parts, _ = language_model.build_filter(spark.createDataFrame([(p, 3) for p in pairs * 3], "pair long, n long"))
+    bits = np.frombuffer(parts.first().bits, np.uint8)[None]
+    assert (language_model.probe(bits, np.array(pairs).view(np.uint64)) == language_model.levels(np.array([9]))).mean() > 0.98
+
+
 def test_filter_grows_and_keeps_every_pair(spark, monkeypatch):
     monkeypatch.setattr(language_model, "SLICE_BYTES", 1 << 10)
     source = np.random.default_rng(5)
