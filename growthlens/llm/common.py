@@ -54,18 +54,22 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return table
 
 
-def discard(*tables: DataFrame | None) -> None:
-    """Remove tables made by :func:`stored` that no later step reads.
+def free_shuffles(spark: SparkSession) -> None:
+    """Remove the files of finished shuffles.
 
-    Files of finished shuffles go too: Spark removes those once the driver has
-    collected the objects that refer to them, which it may otherwise put off
-    until the disks are full.
+    Spark does so once the driver has collected the objects that refer to
+    them, which it may otherwise put off until the disks are full.
     """
+    spark._jvm.System.gc()
+
+
+def discard(*tables: DataFrame | None) -> None:
+    """Remove tables made by :func:`stored` that no later step reads, and finished shuffles."""
     for table in filter(None, tables):
         spark, path = table.sparkSession, STORED.pop(table)
         folder = spark._jvm.org.apache.hadoop.fs.Path(path)
         folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
-        spark._jvm.System.gc()
+        free_shuffles(spark)
 
 
 def slices(batches: Iterator[pa.RecordBatch], text: str = "text",

@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from growthlens.llm.common import mix, record_batch, slices, stored, texts
+from growthlens.llm.common import free_shuffles, mix, record_batch, slices, stored, texts
 
 SLICE_BYTES = 1 << 20
 """The filter consists of slices of this size; a pair's hash selects one."""
@@ -124,7 +124,9 @@ def fill_slice(table: pa.Table, counts: str = "n") -> bytes:
     pair, row = np.unique(np.asarray(table.column("pair")).view(np.uint64), return_inverse=True)
     level = levels(np.bincount(row, np.asarray(table.column(counts)), len(pair)))
     for j in range(1, int(level.max(initial=0)) + 1):
-        bits[positions(pair[level >= j], j).ravel().astype(np.int64)] = True
+        entered = pair[level >= j]
+        for i in range(0, len(entered), 1 << 16):
+            bits[positions(entered[i:i + (1 << 16)], j).ravel().astype(np.int64)] = True
     return np.packbits(bits, bitorder="little").tobytes()
 
 
@@ -242,6 +244,7 @@ def score_documents(documents: DataFrame, held_out: Column, pair_weight: float =
                     .agg(F.sum("word.counts").alias("n")), "language-model-words")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     filter_slices, number = build_filter(count_pairs(blocks))
+    free_shuffles(spark)
     shared = None
     if number <= sent_slices:
         whole = np.zeros((number, SLICE_BYTES), np.uint8)
