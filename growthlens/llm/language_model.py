@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from growthlens.llm.common import free_shuffles, mix, record_batch, slices, stored, texts
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 """The filter consists of slices of this size; a pair's hash selects one."""
 BITS_PER_ENTRY = 12
 PROBES = 6
@@ -58,7 +58,7 @@ def tokenised(documents: DataFrame, held_out: Column) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = TaskContext.get().partitionId() << 32
-        for number, batch in enumerate(slices(batches, most=16 << 20)):
+        for number, batch in enumerate(slices(batches, most=8 << 20)):
             index: defaultdict[bytes, int] = defaultdict()
             index.default_factory = index.__len__
             index[END]
@@ -224,7 +224,7 @@ def look_up(blocks: DataFrame, filter_slices: DataFrame, number: int) -> DataFra
 
 
 def score_documents(documents: DataFrame, held_out: Column, pair_weight: float = 0.1,
-                    sent_slices: int = 32) -> DataFrame:
+                    sent_slices: int = 64) -> DataFrame:
     """Log probabilities of all documents under a model of those not held out.
 
     ``documents`` needs ``doc_id`` and ``text``.  Words are runs of characters
@@ -234,7 +234,7 @@ def score_documents(documents: DataFrame, held_out: Column, pair_weight: float =
     of single words with half a count added to each; ``score`` mixes in the
     word before with weight ``pair_weight``.  All pairs of the training
     documents take part.  Null texts count as empty and consist of the end
-    token.  A filter of up to ``sent_slices`` megabytes is sent to every worker;
+    token.  A filter of up to ``sent_slices`` slices is sent to every worker;
     a larger one stays in the shared folder.  The scores are the same.
     """
     spark = documents.sparkSession
