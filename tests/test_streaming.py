@@ -50,6 +50,8 @@ CASES = [
     ("stream_load_subscriptions", "subscriber_events", "report_date", None),
     ("stream_flatten_fx_rates", "fx_responses", "received_at",
      lambda s, d: jobs.fx_rate_rows(s, d).drop("response_id")),
+    ("stream_fx_set_aside", "fx_responses", "received_at",
+     lambda s, d: jobs.parse_fx_responses(s, d).where("NOT usable").select("response_id")),
 ]
 
 
