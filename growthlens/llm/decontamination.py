@@ -213,6 +213,20 @@ class Matcher:
         return out
 
 
+def short_leaks(items: list[Item], batch: list[str]) -> list[list[dict]]:
+    """The items of few words that stand in each text as a whole run of words, without edits."""
+    runs: dict[tuple[bytes, ...], list[int]] = {}
+    for item in items:
+        runs.setdefault(tuple(item.words), []).append(item.item_id)
+    sizes = {len(run) for run in runs}
+    out = []
+    for text in batch:
+        words = normal_words(text) if runs else []
+        found = {run for n in sizes for run in zip(*(words[i:] for i in range(n)))} & runs.keys()
+        out.append([{"item_id": i, "edits": 0, "similarity": 1.0} for run in sorted(found) for i in runs[run]])
+    return out
+
+
 def item_blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
     """The benchmark in blocks of bounded size, so that any benchmark can be searched."""
     block, size = [], 0
@@ -235,7 +249,8 @@ def with_leaks(documents: DataFrame, benchmark: DataFrame, similarity: float = 0
     document can be turned into it with edits of at most ``1 - similarity`` of
     its characters, letter case and ASCII punctuation aside.  About ``RECALL`` of
     the copies at that limit are found, and nearly all with fewer edits.  Items of fewer
-    than five words are left out, as ordinary text contains them by chance.
+    than five words must stand in the document word for word, as ordinary text
+    resembles them by chance; items without words are never found.
     Null and empty texts have no leaks.  Each block of items is one pass over
     the documents.
     """
@@ -246,15 +261,17 @@ def with_leaks(documents: DataFrame, benchmark: DataFrame, similarity: float = 0
         shared = spark.sparkContext.broadcast(block)
 
         def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            items = [Item(i, words) for i, text in shared.value
-                     if len(words := normal_words(text)) >= LEAST_WORDS]
-            matcher = Matcher(items, similarity) if items else None
+            items = [Item(i, words) for i, text in shared.value if (words := normal_words(text))]
+            short = [i for i in items if len(i.words) < LEAST_WORDS]
+            long = [i for i in items if len(i.words) >= LEAST_WORDS]
+            matcher = Matcher(long, similarity) if long else None
             for batch in slices(batches):
                 column = batch.schema.get_field_index("leaks")
                 known = batch.column(column).to_pylist()
                 found = matcher.find(texts(batch)) if matcher else [[]] * batch.num_rows
                 kind = batch.schema.field(column).type
-                leaks = pa.array([a + b for a, b in zip(known, found)], kind)
+                exact = short_leaks(short, texts(batch))
+                leaks = pa.array([a + b + c for a, b, c in zip(known, found, exact)], kind)
                 yield batch.set_column(column, batch.schema.field(column), leaks)
 
         out = out.mapInArrow(run, schema)

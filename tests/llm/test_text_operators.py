@@ -203,11 +203,12 @@ def test_repeats_of_short_lines_go(spark):
 def test_leaks_are_found_with_edits(spark, documents):
     item = " ".join(_words(2, 60))
     changed = item.replace("ka", "ca", 3).upper() + "!"
-    benchmark = spark.createDataFrame([(7, changed), (8, " ".join(_words(99, 40))), (9, None), (10, "tu tu")],
+    benchmark = spark.createDataFrame([(7, changed), (8, " ".join(_words(99, 40))), (9, None), (10, "C, d e!"),
+                                       (11, "d c"), (12, "?")],
                                       "item_id long, text string")
     found = decontamination.with_leaks(documents, benchmark).collect()
     leaked = {r.doc_id: [x.item_id for x in r.leaks] for r in found if r.leaks}
-    assert leaked == {i: [7] for i in range(20, 26)}
+    assert leaked == {i: [7] for i in range(20, 26)} | {49: [10]}
     assert decontamination.nearest("abcd", "xxabxdyy") == 1
 
 
