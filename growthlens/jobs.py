@@ -534,3 +534,23 @@ def buyer_value_scores(spark: SparkSession, folder: str) -> DataFrame:
 def bundle_candidates(spark: SparkSession, folder: str) -> DataFrame:
     """Product pairs that the same buyers purchase, with their lift."""
     return commerce.bundle_candidates(exports.shop_purchases(spark, folder))
+
+
+def recognized_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue billed, earned and paid ahead, per month and app."""
+    return lifecycle.recognized_revenue(subscriptions(spark, folder))
+
+
+def subscription_value(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected revenue of a new paying subscription in 30, 90 and 365 days, per plan and country."""
+    return lifecycle.subscription_value(subscriptions(spark, folder))
+
+
+def spend_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Days on which a campaign spent far more or far less than in the four weeks before."""
+    return marketing.spend_alerts(ad_spend(spark, folder))
+
+
+def revenue_change_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """Why each category's revenue changed from one month to the next."""
+    return commerce.revenue_change_drivers(shop(spark, folder))

@@ -325,3 +325,46 @@ def bundle_candidates(shop: DataFrame, least_buyers: int = 2, one_in: int = 5000
     expected = F.col("buyers_a").cast("double") * F.col("buyers_b")
     return found.select("product_a", "product_b", "buyers_a", "buyers_b", "buyers_both",
                         (F.col("buyers_both").cast("double") * buyers / expected).alias("lift"))
+
+
+def revenue_change_drivers(shop: DataFrame) -> DataFrame:
+    """Each category's change in revenue since the month before, split into five effects that add up to it.
+
+    Revenue is a product of buyers, purchases per buyer, the category's share of
+    purchases, its mean price and the part of the price that is paid.  Every
+    factor's effect is the logarithm of its growth times the logarithmic mean of
+    both revenues.  Null where a month has no positive totals to compare.
+
+    Totals per month and category report to their own month and to the next, so
+    purchases are added up once and months need no join with each other.
+    """
+    sold = shop.withColumn("final_price", nan_to_null("final_price")).where(
+        "category IS NOT NULL AND final_price IS NOT NULL AND month IS NOT NULL")
+    totals = sold.groupBy("month", "category").agg(
+        F.count("*").alias("sales"), _zero("final_price").alias("paid"),
+        F.coalesce(F.sum(exact(nan_to_null("price"))), F.lit(0)).alias("price"))
+    buyers = sold.groupBy("month").agg(F.count_distinct("user_id").alias("buyers"))
+    all_sales = F.sum("sales").over(Window.partitionBy("month"))  # a row per category
+    figures = totals.withColumn("all_sales", all_sales).join(buyers, "month")
+    names = ["buyers", "all_sales", "sales", "price", "paid"]
+    reports = F.array(*[F.struct((F.col("month") + later).alias("month"), F.lit(later).alias("later"))
+                        for later in (0, 1)])
+    pairs = (figures.select("category", *names, F.inline(reports)).where(F.col("month").between(2, 12))
+             .groupBy("month", "category").agg(
+        *[F.max(F.when(F.col("later") == later, F.col(name))).alias(f"{name}_{later}")
+          for name in names for later in (0, 1)]))
+
+    def growth(over: str, under: str | None = None) -> F.Column:
+        now, before = (F.col(f"{over}_{i}").cast("double") / (F.col(f"{under}_{i}") if under else 1) for i in (0, 1))
+        return F.ln(F.try_divide(now, before))
+
+    revenue, previous = (F.coalesce(F.col(f"paid_{i}"), F.lit(0)) for i in (0, 1))
+    change = (revenue - previous).cast("double")
+    mean = F.when(revenue == previous, revenue.cast("double")).otherwise(
+        change / F.log1p(change / previous.cast("double")))
+    comparable = F.least(*[F.coalesce(F.col(f"{n}_{i}"), F.lit(0)) for n in ("paid", "price") for i in (0, 1)]) > 0
+    factors = {"buyers": ("buyers",), "frequency": ("all_sales", "buyers"), "mix": ("sales", "all_sales"),
+               "price": ("price", "sales"), "discount": ("paid", "price")}
+    return pairs.select(
+        "month", "category", revenue.cast("double").alias("revenue"), previous.cast("double").alias("previous_revenue"),
+        *[F.when(comparable, mean * growth(*columns)).alias(f"{name}_effect") for name, columns in factors.items()])

@@ -27,6 +27,7 @@ RENEWAL = "Renewal"
 RETENTION_DAYS = {"1m": 30, "3m": 90, "6m": 180}
 DRIVER_COLUMNS = ["country", "subscription_offer_type", "duration", "device"]
 MOST_UNITS = 100_000  # longer periods outlast any table
+VALUE_DAYS = (30, 90, 365)
 
 
 def period_end(start: Column, duration: Column) -> Column:
@@ -145,3 +146,58 @@ def cohort_payback(subs: DataFrame, ads: DataFrame, duration: str = SEVEN_DAY_OF
         F.sum("subscriptions").alias("subscriptions"), F.max("spend").cast("double").alias("spend"),
         F.sum("usd").cast("double").alias("revenue"),
         F.min(F.when(F.col("earned") >= F.col("spend"), F.col("day"))).alias("payback_day")))
+
+
+def recognized_revenue(subs: DataFrame) -> DataFrame:
+    """What each app billed and earned in every month, and what customers have paid ahead at its end.
+
+    A payment for a period is earned in equal parts on its days; refunds and
+    amounts without a period are earned on their own day.  Amounts of equal
+    periods are added up first, so only one row per app and period is spread
+    over months.  What is deferred adds up the parts still to come, rather than
+    a running balance, and so ends at exactly 0.
+    """
+    start, usd = F.col("event_date"), exact("customer_price_usd")
+    period = period_end(start, F.col("duration"))
+    end = F.when((usd > 0) & (period > start), period).otherwise(F.date_add(start, 1))
+    periods = subs.where((usd != 0) & start.isNotNull()).groupBy(
+        "app_apple_id", start.alias("start"), end.alias("end")).agg(F.sum(usd).cast("double").alias("usd"))
+    months = F.sequence(F.trunc("start", "month"), F.trunc(F.date_sub("end", 1), "month"), F.expr("INTERVAL 1 MONTH"))
+    parts = periods.select("*", F.explode(months).alias("month")).withColumn("next_month", F.add_months("month", 1))
+    per_day = F.col("usd") / F.datediff("end", "start")
+    days = F.datediff(F.least("end", "next_month"), F.greatest("start", "month"))
+    days_left = F.greatest(F.datediff("end", "next_month"), F.lit(0))
+    return parts.groupBy("month", "app_apple_id").agg(
+        F.sum(F.when(F.col("start") >= F.col("month"), F.col("usd")).otherwise(0.0)).alias("billed"),
+        F.sum(per_day * days).alias("earned"), F.sum(per_day * days_left).alias("deferred"))
+
+
+def subscription_value(subs: DataFrame, horizons: tuple[int, ...] = VALUE_DAYS) -> DataFrame:
+    """Mean revenue of a paying subscription in its first days, per plan and country of its first charge.
+
+    Each day's mean is taken over the subscriptions that are old enough to have
+    reached it, so recent ones count for the days they have seen.  A horizon
+    that no subscription has reached is null.
+    """
+    latest = subs.agg(F.max("event_date")).scalar()
+    known = subs.where("subs_id IS NOT NULL")
+    first = F.min(F.struct("event_date", F.col("plan_id").isNull(), "plan_id", F.col("country").isNull(), "country"))
+    starts = known.where(F.col("status") == CHARGED).groupBy("subs_id").agg(first.alias("first")).select(
+        "subs_id", F.col("first.event_date").alias("start"), "first.plan_id", "first.country")
+    daily = known.groupBy("subs_id", "event_date").agg(F.sum(exact("customer_price_usd")).alias("usd"))
+    last = max(horizons) - 1
+    day = F.datediff("event_date", "start")
+    paid = F.struct(day.alias("day"), F.coalesce("usd", F.lit(0)).alias("usd"), F.lit(0).alias("reached"))
+    # The first charge stands for its subscription, at the last day that this one has reached.
+    reached = F.struct(F.least(F.datediff(latest, "start"), F.lit(last)).alias("day"),
+                       F.lit(0).cast("decimal(38,8)").alias("usd"), F.lit(1).alias("reached"))
+    per_day = (starts.join(daily, "subs_id").where(day.between(0, last))
+               .select("plan_id", "country", F.inline(F.when(day == 0, F.array(paid, reached)).otherwise(F.array(paid))))
+               .groupBy("plan_id", "country", "day").agg(F.sum("usd").alias("usd"), F.sum("reached").alias("reached")))
+    observed = F.sum("reached").over(Window.partitionBy("plan_id", "country").orderBy(F.desc("day")))
+    means = per_day.withColumn("mean", F.col("usd").cast("double") / observed)
+    oldest = F.max(F.when(F.col("reached") > 0, F.col("day")))
+    return means.groupBy("plan_id", "country").agg(
+        F.sum("reached").alias("subscriptions"),
+        *[F.when(oldest >= n - 1, F.sum(F.when(F.col("day") < n, F.col("mean")))).alias(f"value_{n}d")
+          for n in horizons])

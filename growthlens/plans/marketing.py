@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from growthlens.functions import exact, exact_ratio, round_money, safe_ratio
@@ -291,3 +291,24 @@ def campaign_returns(kpis: DataFrame, ads: DataFrame, platform: str = "IOS") ->
         F.coalesce(F.sum(share * F.col("gross_revenue")), F.lit(0.0)).alias("revenue"))
     return campaigns.select("campaign_id", "spend", "conversions", "revenue",
                             safe_ratio("revenue", "spend").alias("roas"), safe_ratio("spend", "conversions").alias("cpa"))
+
+
+def spend_alerts(ads: DataFrame, times: int = 3, days: int = 28, least_days: int = 7) -> DataFrame:
+    """Days on which a campaign spent over ``times`` its usual amount in a country, or less than that part of it.
+
+    Usual is the median daily spend of the ``days`` before.  Days are added up
+    first, so the window holds one row a day.  Twice the median is a plain sum of
+    two days' spend, which keeps the comparison exact.
+    """
+    daily = ads.where("date IS NOT NULL AND spend_usd IS NOT NULL").groupBy("date", "campaign_id", "country").agg(
+        F.sum(exact("spend_usd")).alias("spend"))
+    before = Window.partitionBy("campaign_id", "country").orderBy(F.unix_date("date")).rangeBetween(-days, -1)
+    past = daily.withColumn("past", F.array_sort(F.collect_list("spend").over(before))).where(
+        F.size("past") >= least_days)
+    size = F.size("past")
+    middle = [F.get("past", F.floor(place).cast("int")) for place in ((size - 1) / 2, size / 2)]
+    twice = past.withColumn("twice_usual", middle[0] + middle[1])
+    spend, usual = F.col("spend") * 2, F.col("twice_usual")
+    return twice.where((usual > 0) & ((spend > usual * times) | (spend * times < usual))).select(
+        "date", "campaign_id", "country", F.col("spend").cast("double").alias("spend"),
+        (usual.cast("double") / 2).alias("usual_spend"), safe_ratio(spend, usual).alias("ratio"))
