@@ -23,12 +23,18 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from growthlens.llm.common import free_shuffles, mix, record_batch, slices, stored, texts
+from growthlens.llm.common import discard, free_shuffles, mix, record_batch, slices, stored, texts
 
 SLICE_BYTES = 1 << 19
 """The filter consists of slices of this size; a pair's hash selects one."""
 BITS_PER_ENTRY = 12
 PROBES = 6
+MARK = (1 << 32) - 1
+"""The bits of a pair's hash that tell pairs of one slice apart.
+
+A slice holds some 350,000 pairs at any size of the corpus, so hardly one in
+10,000 absent pairs shares its mark with another, far fewer than the filter finds by chance.
+"""
 GROWTH = 2.0
 """A level's counts reach up to this many times those of the level before."""
 END = b""
@@ -109,7 +115,7 @@ def count_pairs(blocks: DataFrame) -> DataFrame:
 def positions(pair: np.ndarray, level: int) -> np.ndarray:
     """The bits that stand for each pair at a level, as rows of ``PROBES`` positions."""
     steps = np.arange(1, PROBES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    start = mix(pair + np.uint64(level * 0x2545F4914F6CDD1D & (1 << 64) - 1))
+    start = mix((pair & np.uint64(MARK)) + np.uint64(level * 0x2545F4914F6CDD1D & (1 << 64) - 1))
     return mix(start[:, None] + steps) % np.uint64(8 * SLICE_BYTES)
 
 
@@ -121,7 +127,8 @@ def levels(n: np.ndarray) -> np.ndarray:
 def fill_slice(table: pa.Table, counts: str = "n") -> bytes:
     """The bits of one slice, from its pairs and their counts; those of a repeated pair add up."""
     bits = np.zeros(8 * SLICE_BYTES, bool)
-    pair, row = np.unique(np.asarray(table.column("pair")).view(np.uint64), return_inverse=True)
+    marks = np.asarray(table.column("pair")).view(np.uint64) & np.uint64(MARK)
+    pair, row = np.unique(marks, return_inverse=True)
     level = levels(np.bincount(row, np.asarray(table.column(counts)), len(pair)))
     for j in range(1, int(level.max(initial=0)) + 1):
         entered = pair[level >= j]
@@ -181,14 +188,15 @@ def build_filter(counted: DataFrame) -> tuple[DataFrame, int]:
     def fill(table: pa.Table) -> pa.Table:
         return pa.table({"part": table.column("part")[:1], "bits": pa.array([fill_slice(table)])})
 
-    return stored(counted.withColumn("part", part).groupBy("part").applyInArrow(
+    marks = counted.select(part.alias("part"), F.col("pair").bitwiseAND(F.lit(MARK)).alias("pair"), "n")
+    return stored(marks.groupBy("part").applyInArrow(
         fill, "part long, bits binary"), "language-model-filter"), number
 
 
 def look_up(blocks: DataFrame, filter_slices: DataFrame, number: int) -> DataFrame:
     """``block, levels``: the levels of each block's distinct pairs, in pieces ordered by slice.
 
-    Pairs travel to their slice, so no worker needs more than one slice at a time.
+    The marks of pairs travel to their slice, so no worker needs more than one slice at a time.
     """
     asked = pa.schema([("part", pa.int64()), ("block", pa.int64()), ("pairs", pa.binary())])
 
@@ -204,13 +212,13 @@ def look_up(blocks: DataFrame, filter_slices: DataFrame, number: int) -> DataFra
                     some = part[i:i + 1024]
                     yield record_batch(asked, [
                         some, np.full(len(some), batch.column("block")[row].as_py()),
-                        [unique[a:b].tobytes() for a, b in zip(edges[:len(some)], edges[1:])]])
+                        [unique[a:b].astype("<u4").tobytes() for a, b in zip(edges[:len(some)], edges[1:])]])
 
     def answer(questions: pa.Table, table: pa.Table) -> pa.Table:
         bits = (np.frombuffer(table.column("bits")[0].as_py(), np.uint8) if table.num_rows
                 else np.zeros(SLICE_BYTES, np.uint8))
         # One slice stands alone here, so it holds every pair.
-        found = [probe(bits[None], np.frombuffer(x.as_py(), np.uint64)).tobytes()
+        found = [probe(bits[None], np.frombuffer(x.as_py(), "<u4").astype(np.uint64)).tobytes()
                  for x in questions.column("pairs")]
         return pa.table({"block": questions.column("block"), "part": questions.column("part"),
                          "levels": pa.array(found, pa.binary())})
@@ -243,18 +251,24 @@ def score_documents(documents: DataFrame, held_out: Column, pair_weight: float =
     counts = stored(entries.where("word.counts > 0").groupBy(F.col("word.words").alias("word"))
                     .agg(F.sum("word.counts").alias("n")), "language-model-words")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    # Each step is written before the next begins, so that only one step's shuffles lie on the disks.
+    known = stored(entries.select("block", "at", F.col("word.words").alias("word"))
+                   .join(counts, "word").groupBy("block")
+                   .agg(F.collect_list("at").alias("at"), F.collect_list("n").alias("n")), "language-model-known")
+    discard(counts)
     filter_slices, number = build_filter(count_pairs(blocks))
     free_shuffles(spark)
+    asking = blocks.drop("counts").join(known, "block", "left")
     shared = None
     if number <= sent_slices:
         whole = np.zeros((number, SLICE_BYTES), np.uint8)
         for part in filter_slices.toLocalIterator():
             whole[part.part] = np.frombuffer(part.bits, np.uint8)
         shared = spark.sparkContext.broadcast(whole)
+    else:
+        asking = asking.join(stored(look_up(blocks, filter_slices, number), "language-model-levels"), "block")
+    discard(filter_slices)
 
-    known = (entries.select("block", "at", F.col("word.words").alias("word"))
-             .join(counts, "word").groupBy("block")
-             .agg(F.collect_list("at").alias("at"), F.collect_list("n").alias("n")))
     schema = pa.schema([
         ("doc_id", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64()),
         ("n_known", pa.int64()), ("train_tokens", pa.int64()), ("base_score", pa.float64()),
@@ -285,9 +299,6 @@ def score_documents(documents: DataFrame, held_out: Column, pair_weight: float =
                     np.full(len(lengths), total), np.add.reduceat(np.log10(single)[codes], starts),
                     np.add.reduceat(mixed[back], starts)])
 
-    asking = blocks.drop("counts").join(known, "block", "left")
-    if not shared:
-        asking = asking.join(look_up(blocks, filter_slices, number), "block")
     return asking.mapInArrow(
         run, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
              "base_score double, score double")
