@@ -29,7 +29,9 @@ from growthlens.llm.graph import connected_components
 BUCKETS = 1 << 18
 """Counters for the frequency of shingles; the rarest are those in the lightest buckets."""
 FIRST_PIVOTS, MORE_PIVOTS = 6, 12
-"""Pivots of a cell in the first round, and their growth from one round to the next."""
+"""Pivots of a cell when it is first split, and their growth from one round to the next."""
+PARTS = (0, 5, 10, 16)
+"""Shingles are looked up in three parts, by their last four bits."""
 NO_ID = -(1 << 63)
 
 
@@ -89,8 +91,8 @@ class SetSource:
         self.size = size
         self.key = F.coalesce("doc_id", F.lit(NO_ID))
         self.documents = documents.withColumn("key", self.key)
-        self.first = stored(table.where("node IS NOT NULL").groupBy("node").agg(F.min(self.key).alias("key")),
-                            "similarity-sources")
+        self.first = stored(table.where("node IS NOT NULL").groupBy("node", "n_shingles").agg(
+            F.min(self.key).alias("key"), F.lit(0).cast("long").alias("alone")), "similarity-sources")
 
     def texts(self, nodes: DataFrame | None = None) -> DataFrame:
         """The text behind each node, or behind those of ``nodes``.  Repeated ids can bring in others."""
@@ -111,6 +113,41 @@ class SetSource:
         return self.texts(nodes).mapInArrow(run, "node long, shingles binary")
 
 
+def keep_possible(source: SetSource, least: int) -> None:
+    """Leave only the sets that can be similar to another one.
+
+    A similar set holds at least ``least`` percent of a set's shingles.  Most
+    documents have too many shingles that stand in no other set, also when they
+    share long passages with many others.  A third of the shingles shows this
+    for most sets, so the others are counted only for the sets that are left.
+    """
+    schema = pa.schema([("shingle", pa.int64()), ("node", pa.int64())])
+    size = source.size
+    for low, high in zip(PARTS, PARTS[1:]):
+
+        def run(batches: Iterator[pa.RecordBatch], low=low, high=high) -> Iterator[pa.RecordBatch]:
+            for batch in slices(batches, most=1 << 20):
+                sets = [s for s in shingle_sets_of(texts(batch), size) if len(s)]
+                if sets:
+                    nodes = np.repeat(np.array([_node(s) for s in sets], np.int64), list(map(len, sets)))
+                    every = np.concatenate(sets)
+                    part = every & np.uint64(PARTS[-1] - 1)
+                    own = (part >= low) & (part < high)
+                    yield record_batch(schema, [every[own].view(np.int64), nodes[own]])
+
+        # Copies of a document have its node, so the first pass needs no choice among them.
+        some = source.texts() if low else source.documents.select("text")
+        holders = some.mapInArrow(run, "shingle long, node long").groupBy("shingle").agg(
+            F.min("node").alias("node"), F.max("node").alias("other"))
+        alone = holders.where("node = other").groupBy("node").agg(F.count("*").alias("more"))
+        before = source.first
+        counted = before.join(alone, "node", "left").withColumn(
+            "alone", F.col("alone") + F.coalesce("more", F.lit(0))).drop("more")
+        source.first = stored(counted.where((F.col("n_shingles") - F.col("alone")) * 100 >= F.col("n_shingles") * least),
+                              "similarity-possible")
+        discard(before)
+
+
 def bucket_weights(documents: DataFrame, size: int) -> np.ndarray:
     """How many shingles of all documents fall into each of ``BUCKETS`` buckets."""
     part = BUCKETS // 16
@@ -140,7 +177,7 @@ def rare_shingles(source: SetSource, least: int) -> DataFrame:
     The first ``core`` of them hold one that the smaller set of a similar pair
     shares, because everything the two share must fit in from there on.
     """
-    weights = source.documents.sparkSession.sparkContext.broadcast(bucket_weights(source.documents, source.size))
+    weights = source.documents.sparkSession.sparkContext.broadcast(bucket_weights(source.texts(), source.size))
     schema = pa.schema([("node", pa.int64()), ("shingles", pa.list_(pa.int64())), ("core", pa.int64())])
     size = source.size
 
@@ -225,7 +262,9 @@ def linked_nodes(members: DataFrame, source: SetSource, least: int) -> DataFrame
     document of region p can only link to one of region q if it is no more
     than 2e farther from q than from p.  Pivots are done after their round, so
     regions shrink until none joins two groups.  One document of a link is a
-    core member of their cell, so only core members are copied.
+    core member of their cell, so only core members are copied.  The first round
+    has one pivot, thus one region; it settles most groups of near copies before
+    any member is copied.
 
     Regions are made with the Jaccard distance of the shingles' first 16 bits,
     counted with repetition.  It is a metric too and never exceeds the real
@@ -233,7 +272,7 @@ def linked_nodes(members: DataFrame, source: SetSource, least: int) -> DataFrame
     """
     coarse = stored(source.packed(members, 16), "similarity-coarse")
     links = groups = known = open_cells = None
-    far, count = 1 - least / 100, FIRST_PIVOTS
+    far, count, first = 1 - least / 100, 1, True
     while True:
         named = members if groups is None else members.join(groups, "node", "left")
         group = F.col("node") if groups is None else F.coalesce("component", "node")
@@ -262,6 +301,11 @@ def linked_nodes(members: DataFrame, source: SetSource, least: int) -> DataFrame
             F.col("a").alias("src"), F.col("b").alias("dst")), "similarity-links")
         links = found if links is None else links.union(found)
         groups = stored(connected_components(links), "similarity-groups")
+        if first:
+            first, count = False, FIRST_PIVOTS
+            members = open_cells.join(pivots.withColumnRenamed("pivot", "node"), ["cell", "node"], "left_anti").select(
+                "cell", "node", "core")
+            continue
 
         near = measured.withColumns({"a": F.least("node", "pivot"), "b": F.greatest("node", "pivot")}).join(
             known, ["a", "b"]).select("cell", "node", "core", "pivot", (1 - F.col("common") / F.col("total")).alias("d"))
@@ -290,6 +334,7 @@ def similar_groups(documents: DataFrame, least: int = 80, size: int = 5) -> Data
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     table = stored(shingle_sets(documents, size), "similarity-documents")
     source = SetSource(documents, table, size)
+    keep_possible(source, least)
     rare = stored(rare_shingles(source, least), "similarity-shingles")
     members = cells(rare)
     discard(rare)
