@@ -16,8 +16,8 @@ def connected_components(edges: DataFrame, left: str = "src", right: str = "dst"
     Larger neighbours are linked to the smallest one ("large star"), then
     smaller ones are ("small star"), until every node links straight to its
     component's smallest node.  This takes about log(nodes) rounds, also on
-    long chains.  Minima are combined before the shuffle, and only joins
-    that adaptive execution can split see a node with very many links.
+    long chains.  Minima are combined before the shuffle and stored before they
+    are joined, so that adaptive execution can split a node with very many links.
     """
     a, b = F.col(left), F.col(right)
     links = (edges.where(a.isNotNull() & b.isNotNull() & (a != b))
@@ -27,11 +27,11 @@ def connected_components(edges: DataFrame, left: str = "src", right: str = "dst"
     while True:
         both = links.union(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
         least = both.groupBy("u").agg(F.min("v").alias("m")).select(
-            "u", F.least("u", "m").alias("m"))
+            "u", F.least("u", "m").alias("m")).checkpoint()
         large = (links.select(F.col("v").alias("u"), F.col("u").alias("w"))
                  .join(least, "u").select(F.col("w").alias("u"), F.col("m").alias("v")))
-        large = large.where("u != v").distinct()
-        least = large.groupBy("u").agg(F.min("v").alias("m"))
+        large = large.where("u != v").distinct().checkpoint()
+        least = large.groupBy("u").agg(F.min("v").alias("m")).checkpoint()
         small = large.join(least, "u")
         links = (small.select(F.col("v").alias("u"), F.col("m").alias("v"))
                  .union(least.select("u", F.col("m").alias("v")))
