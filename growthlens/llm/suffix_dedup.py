@@ -18,10 +18,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from growthlens.llm.common import mix, record_batch, slices, stored
+from growthlens.llm.common import discard, free_shuffles, mix, record_batch, slices, stored
 
 PIECE = 20
 """Bytes in the short piece that equal strings have in common."""
@@ -29,6 +30,10 @@ SHALLOW = 24
 """Depth in bytes to which the quicksort works."""
 CHUNK = 4096
 """Segments that are sorted together; more of them with one piece are merged afterwards."""
+FILTER_BITS = 27
+"""Bits of a piece's hash that tell whether it may occur twice; the filter takes 16 MB, however long the texts."""
+BLOCK = 4096
+"""Bytes of the filter that are built together."""
 
 
 def piece_hashes(data: np.ndarray) -> np.ndarray:
@@ -156,8 +161,21 @@ def blind_trie(data: bytes, starts: np.ndarray, members: np.ndarray, group: np.n
     return fresh
 
 
-def find_segments(documents: DataFrame, length: int) -> DataFrame:
-    """``doc_id, version, start, size, piece, content`` of all segments."""
+def piece_filter(pieces: DataFrame) -> np.ndarray:
+    """One bit for each value of the hashes' last ``FILTER_BITS`` bits, set if some piece has it."""
+    value = F.col("piece").bitwiseAND(F.lit((1 << FILTER_BITS) - 1)) + 1
+    blocks = pieces.select(F.bitmap_bucket_number(value).alias("block"), F.bitmap_bit_position(value).alias("bit"))
+    bits = np.zeros((1 << FILTER_BITS) // 8, np.uint8)
+    for row in blocks.repartition("block").groupBy("block").agg(F.bitmap_construct_agg("bit").alias("bits")).collect():
+        bits[(row.block - 1) * BLOCK:row.block * BLOCK] = np.frombuffer(row.bits, np.uint8)
+    return bits
+
+
+def find_segments(documents: DataFrame, length: int, among: Broadcast | None = None) -> DataFrame:
+    """``doc_id, version, start, size, piece, content`` of all segments.
+
+    With a ``piece_filter``, most segments whose piece it lacks are left out.
+    """
     schema = pa.schema([("doc_id", pa.int64()), ("version", pa.int64()), ("start", pa.int32()),
                         ("size", pa.int32()), ("piece", pa.int64()), ("content", pa.int64())])
 
@@ -166,6 +184,10 @@ def find_segments(documents: DataFrame, length: int) -> DataFrame:
             data = [t or b"" for t in batch.column("text").cast(pa.binary()).to_pylist()]
             text, *found = segments(np.frombuffer(b"".join(data), np.uint8),
                                     np.array(list(map(len, data)), np.int64), length)
+            if among is not None:
+                value = found[2] & ((1 << FILTER_BITS) - 1)
+                maybe = np.flatnonzero(among.value[value >> 3] >> (value & 7).astype(np.uint8) & 1)
+                text, found = text[maybe], [column[maybe] for column in found]
             for i in range(0, len(text), 1 << 16):
                 part = slice(i, i + (1 << 16))
                 row = pa.array(text[part])
@@ -179,9 +201,9 @@ def find_segments(documents: DataFrame, length: int) -> DataFrame:
 def segment_texts(documents: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
     """Add the text of each wanted segment, cut from its document."""
     lists = wanted.groupBy("doc_id", "version").agg(
-        F.collect_list(F.struct("start", "size", "content", "piece", "salt")).alias("parts"))
+        F.collect_list(F.struct("start", "size", "chunks", "piece", "salt")).alias("parts"))
     schema = pa.schema([("doc_id", pa.int64()), ("version", pa.int64()), ("start", pa.int32()), ("size", pa.int32()),
-                        ("content", pa.int64()), ("piece", pa.int64()), ("salt", pa.int32()), ("text", pa.binary())])
+                        ("chunks", pa.int32()), ("piece", pa.int64()), ("salt", pa.int32()), ("text", pa.binary())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -195,7 +217,7 @@ def segment_texts(documents: DataFrame, wanted: DataFrame, length: int) -> DataF
                                         *fields, cut])
 
     return _match(documents, lists).select("doc_id", "version", "text", "parts").mapInArrow(
-        run, "doc_id long, version long, start int, size int, content long, piece long, salt int, text binary")
+        run, "doc_id long, version long, start int, size int, chunks int, piece long, salt int, text binary")
 
 
 def _match(documents: DataFrame, lists: DataFrame, how: str = "inner") -> DataFrame:
@@ -205,13 +227,15 @@ def _match(documents: DataFrame, lists: DataFrame, how: str = "inner") -> DataFr
 
 
 def sort_strings(texts: DataFrame, length: int) -> DataFrame:
-    """Every string of the segments, as ``piece, word, doc_id, version, start, content, at, first``.
+    """Repeated strings of the segments, as ``doc_id, version, start, size, word``.
 
-    Segments with the same piece and salt are sorted together; ``first`` tells
-    whether a string has no equal before it among them, and ``word`` is its hash.
+    Segments with the same piece and salt are sorted together.  Neighbouring
+    strings with an equal before them become one row without a ``word``.  A
+    string without one gets a row only if its piece has other parts, where
+    ``word``, its hash, can meet it again.
     """
-    schema = pa.schema([("doc_id", pa.int64()), ("version", pa.int64()), ("at", pa.int64()),
-                        ("content", pa.int64()), ("piece", pa.int64()), ("word", pa.binary()), ("first", pa.bool_())])
+    schema = pa.schema([("doc_id", pa.int64()), ("version", pa.int64()), ("start", pa.int32()),
+                        ("size", pa.int32()), ("word", pa.binary())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = None
@@ -249,49 +273,64 @@ def sort_strings(texts: DataFrame, length: int) -> DataFrame:
         # A repeated row brings in the same string at the same place again.
         first = np.zeros(len(row), bool)
         first[order] = (document[order] == document[head]) & (at[order] == at[head])
-        shared = column("chunks")[row] > 1
-        keep = np.flatnonzero(~first | shared)
+        again = np.flatnonzero(~first)
+        head = np.ones(len(again), bool)
+        head[1:] = (np.diff(again) > 1) | (row[again[1:]] != row[again[:-1]])
+        head = np.flatnonzero(head)
+        alone = np.flatnonzero(first & (column("chunks")[row] > 1))
+        keep = np.concatenate([again[head], alone])
+        size = np.concatenate([np.diff(np.append(head, len(again))), np.ones(len(alone), np.int64)])
         for i in range(0, len(keep), 1 << 16):
             part = keep[i:i + (1 << 16)]
             rows = pa.array(row[part])
             words = [hashlib.blake2b(joined[w:w + length], digest_size=16).digest() if f else None
-                     for w, f in zip(where[part].tolist(), (first & shared)[part].tolist())]
+                     for w, f in zip(where[part].tolist(), first[part].tolist())]
             yield record_batch(schema, [
                 table.column("doc_id").combine_chunks().take(rows), table.column("version").combine_chunks().take(rows),
-                at[part], column("content")[row[part]], column("piece")[row[part]], words, first[part]])
+                pa.array(at[part]).cast(pa.int32()), pa.array(size[i:i + (1 << 16)]).cast(pa.int32()), words])
 
-    return texts.mapInArrow(run, "doc_id long, version long, at long, content long, piece long, "
-                                 "word binary, first boolean")
+    return texts.mapInArrow(run, "doc_id long, version long, start int, size int, word binary")
 
 
 def repeated_ranges(documents: DataFrame, length: int) -> DataFrame:
     """``doc_id, version, ranges``: starts of strings that occur earlier, as ``start`` and ``size``."""
-    found = find_segments(documents, length)
-    pieces = found.groupBy("piece").count().where("count > 1").select("piece")
-    known = stored(found.join(pieces, "piece"), "repeat-segments")
+    spark = documents.sparkSession
+    # Pieces are counted alone, so that few other segments than those that may repeat travel.
+    pieces = stored(find_segments(documents, length).select("piece").groupBy("piece").count()
+                    .where("count > 1").select("piece"), "repeat-pieces")
+    free_shuffles(spark)
+    among = spark.sparkContext.broadcast(piece_filter(pieces))
+    known = stored(find_segments(documents, length, among).join(pieces, "piece"), "repeat-segments")
+    discard(pieces)
     at = F.struct("doc_id", "version", "start")
     firsts = stored(known.groupBy("content").agg(
         F.min(F.struct("doc_id", "version", "start", "size", "piece")).alias("first")), "repeat-contents")
+    free_shuffles(spark)
+    whole = stored(known.join(firsts, "content").where(
+        at != F.struct("first.doc_id", "first.version", "first.start")).select("doc_id", "version", "start", "size"),
+        "repeat-copies")
+    discard(known)
     one = firsts.select("content", "first.*")
     # Stored, so that the joins below can split a piece that very many texts share.
     edges = stored(one.groupBy("piece").agg(F.count("*").alias("n")).where("n > 1").select(
-        "piece", F.ceil(F.col("n") / CHUNK).cast("int").alias("chunks")), "repeat-pieces")
+        "piece", F.ceil(F.col("n") / CHUNK).cast("int").alias("chunks")), "repeat-edges")
     wanted = one.join(edges, "piece").withColumn(
         "salt", F.pmod(F.xxhash64("content"), F.col("chunks")).cast("int"))
-    texts = segment_texts(documents, wanted, length).join(edges, "piece")
+    texts = stored(segment_texts(documents, wanted, length), "repeat-texts")
+    discard(firsts)
     strings = stored(sort_strings(
-        texts.repartition("piece", "salt").sortWithinPartitions("piece", "salt"), length), "repeat-strings")
+        texts.repartition("piece", "salt").sortWithinPartitions("piece", "salt"), length),
+        "repeat-strings")
+    discard(texts, edges)
     # Strings that were first among their own part meet those of the other parts.
-    place = F.struct("doc_id", "version", "at")
-    winners = strings.where("word is not null").groupBy("word").agg(F.min(place).alias("winner"), F.count("*").alias("n"))
-    late = strings.where("word is not null").join(winners.where("n > 1"), "word").where(place != F.col("winner"))
-    single = strings.where("not first").select("doc_id", "version", "at").union(
-        late.select("doc_id", "version", "at")).select(
-        "doc_id", "version", F.col("at").cast("int").alias("start"), F.lit(1).alias("size"))
-    whole = known.join(firsts, "content").where(
-        at != F.struct("first.doc_id", "first.version", "first.start")).select("doc_id", "version", "start", "size")
-    return whole.union(single).groupBy("doc_id", "version").agg(
-        F.collect_list(F.struct("start", "size")).alias("ranges"))
+    winners = strings.where("word is not null").groupBy("word").agg(F.min(at).alias("winner"), F.count("*").alias("n"))
+    late = strings.where("word is not null").join(winners.where("n > 1"), "word").where(at != F.col("winner"))
+    place = ["doc_id", "version", "start", "size"]
+    single = strings.where("word is null").select(place).union(late.select(place))
+    ranges = stored(whole.union(single).groupBy("doc_id", "version").agg(
+        F.collect_list(F.struct("start", "size")).alias("ranges")), "repeat-ranges")
+    discard(whole, strings)
+    return ranges
 
 
 def remove_repeats(documents: DataFrame, length: int = 100) -> DataFrame:

@@ -7,6 +7,7 @@ import os
 import random
 from collections import Counter, defaultdict
 from math import log10
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -15,6 +16,7 @@ from tokenizers import Tokenizer
 
 from growthlens.llm import (
     bpe, decontamination, jaccard_join, language_model, line_dedup, lz_fingerprint, suffix_dedup, toxicity)
+from growthlens.llm.common import shared_path
 
 SCHEMA = "doc_id long, text string, lang string, component string, leaks int, node int"
 
@@ -84,6 +86,25 @@ def test_repeated_strings_go(documents, rows):
         assert row.n_removed == row.n_bytes - len(row.kept)
 
 
+def test_repeat_search_keeps_only_its_result(documents):
+    folder = Path(shared_path(documents.sparkSession, "x").removeprefix("file:")).parent
+    before = set(folder.glob("*-*"))
+    result = suffix_dedup.remove_repeats(documents)
+    assert result.count() == documents.count()
+    assert [path.name.rsplit("-", 1)[0] for path in set(folder.glob("repeat-*")) - before] == ["repeat-ranges"]
+
+
+def test_piece_filter_keeps_every_listed_piece(spark):
+    documents = spark.createDataFrame([(i, f"{i % 7} " + "made up text " * 20) for i in range(30)],
+                                      "doc_id long, text string").withColumn("version", F.lit(0).cast("long"))
+    every = suffix_dedup.find_segments(documents, 100)
+    one = every.orderBy("piece").select("piece").limit(1)
+    among = spark.sparkContext.broadcast(suffix_dedup.piece_filter(one))
+    kept = suffix_dedup.find_segments(documents, 100, among)
+    assert 0 < kept.count() < every.count()
+    assert kept.join(one, "piece").count() == every.join(one, "piece").count()
+
+
 def test_suffix_sort_tells_strings_apart():
     source = random.Random(3)
     data = bytes(source.choice(b"ab") for _ in range(300)) * 2 + bytes(300)
