@@ -2,9 +2,9 @@
 
 A plain ``Window.partitionBy(key)`` sends every row of a key to one task;
 a single subscription can hold a large share of all events.  These
-operators split each key into segments of (day, hash bucket), work inside
+operators split such a key into segments of (day, hash bucket), work inside
 segments with ordinary windows, and link neighbouring segments through a
-much smaller table of segment heads and tails.
+table of segment heads and tails.  All other keys take one plain window.
 """
 
 from __future__ import annotations
@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 # Hash buckets per (key, day).  A hot key's rows of one day are spread
 # over this many tasks; segments per key stay bounded by days * buckets.
 DEFAULT_BUCKETS = 32
+# Rows of a key that one task sorts; keys with more are split into segments.
+LARGE_KEY = 100_000
 
 _FAR_FUTURE = "9999-12-31"
 
@@ -35,16 +37,35 @@ def _key_columns(df: DataFrame, key: str, order: str) -> DataFrame:
 
 
 def with_neighbours(df: DataFrame, key: str, order: str, tiebreak: str,
-                    fields: list[str], buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                    fields: list[str], buckets: int = DEFAULT_BUCKETS, large: int = LARGE_KEY) -> DataFrame:
     """Add ``previous_<f>`` and ``next_<f>`` for each field in ``fields``.
 
     Rows are grouped by ``key`` (null keys form one group) and ordered by
     ``order`` (nulls last).  Same-day rows are ordered by a hash bucket of
     ``tiebreak`` and then ``tiebreak`` itself, which must be unique: one
     consistent total order, so a row's next is the row whose previous it is.
+    Only keys with more than ``large`` rows are split into segments, as these
+    need a join of nearly as many rows as the key has.
     """
     base = _key_columns(df, key, order).withColumn(
         "_b", F.pmod(F.xxhash64(F.col(tiebreak)), F.lit(buckets)))
+    # At most one key for every ``large`` rows, so the list stays small.
+    split = F.broadcast(base.groupBy("_kv", "_kn").count().where(F.col("count") > large).select("_kv", "_kn"))
+    whole = _neighbours_in_key(base.join(split, ["_kv", "_kn"], "left_anti"), tiebreak, fields)
+    parts = _neighbours_in_segments(base.join(split, ["_kv", "_kn"], "left_semi"), tiebreak, fields)
+    columns = [*df.columns, *[f"{side}_{f}" for f in fields for side in ("previous", "next")]]
+    return whole.select(columns).union(parts.select(columns))
+
+
+def _neighbours_in_key(base: DataFrame, tiebreak: str, fields: list[str]) -> DataFrame:
+    """Neighbours of keys that one task can sort."""
+    inner = Window.partitionBy("_kv", "_kn").orderBy("_dn", "_dv", "_b", tiebreak)
+    return base.withColumns({f"{side}_{f}": shift(f).over(inner) for f in fields
+                             for side, shift in (("previous", F.lag), ("next", F.lead))})
+
+
+def _neighbours_in_segments(base: DataFrame, tiebreak: str, fields: list[str]) -> DataFrame:
+    """Neighbours of keys of any size, from segments and the heads and tails of those next to them."""
     seg_keys = ["_kv", "_kn", "_dn", "_dv", "_b"]
     inner = Window.partitionBy(*seg_keys).orderBy(tiebreak)
     row = F.struct(*[F.col(f) for f in fields])

@@ -69,3 +69,12 @@ def test_first_last_events_keeps_every_row(spark, sf001):
         for c in ["first_event", "first_event_date", "last_event", "last_event_date"]]).toPandas()
     assert (per.drop(columns="subs_id") <= 1).all().all()
     assert isinstance(per, pd.DataFrame)
+
+
+def test_large_and_small_keys_have_the_same_neighbours(spark):
+    rows = spark.range(400).select(
+        "id", F.when(F.col("id") % 4 > 0, F.lit("large")).when(F.col("id") % 8 > 0, F.concat(F.lit("s"), F.col("id") % 5))
+        .alias("key"), F.expr("date_add(date'2023-01-01', int(id % 7))").alias("day"))
+    found = [sorted(map(str, with_neighbours(rows, "key", "day", "id", ["id", "day"], large=large).collect()))
+             for large in (0, 100, 1000)]
+    assert len(found[0]) == 400 and found[0] == found[1] == found[2]
