@@ -5,7 +5,8 @@ Texts without a common shingle are all equally far apart, where pivots tell
 nothing; so the join first gathers documents that share one of their rarest
 shingles, which every pair of similar documents does.  Inside such a cell,
 pivots create Voronoi regions, documents near a border are copied to the
-region next to them, and the regions are joined in the same way.
+region next to them, and the regions are joined in the same way until they are
+small.
 
 The result is the groups that links connect.  A cell whose documents are in one
 group already needs no more comparisons, which keeps large groups of near
@@ -19,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
@@ -30,6 +31,8 @@ BUCKETS = 1 << 18
 """Counters for the frequency of shingles; the rarest are those in the lightest buckets."""
 FIRST_PIVOTS, MORE_PIVOTS = 6, 12
 """Pivots of a cell when it is first split, and their growth from one round to the next."""
+SMALL_CELL = 512
+"""Cells of no more members are compared pair by pair instead of being split."""
 PARTS = (0, 5, 10, 16)
 """Shingles are looked up in three parts, by their last four bits."""
 NO_ID = -(1 << 63)
@@ -252,72 +255,115 @@ def distances(pairs: DataFrame, sets: DataFrame, kind: type = np.uint64) -> Data
     return found.distinct()
 
 
+def _in_order(a: str, b: str) -> list[Column]:
+    return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
+
+
+def _open_cells(members: DataFrame, groups: DataFrame | None) -> DataFrame:
+    """The members of cells that still hold several groups, with their ``group`` and the cell's size ``n``."""
+    named = members if groups is None else members.join(groups, "node", "left")
+    group = F.col("node") if groups is None else F.coalesce("component", "node")
+    named = named.select("cell", "node", "core", "whole", group.alias("group"))
+    mixed = named.groupBy("cell").agg(
+        F.min("group").alias("a"), F.max("group").alias("b"), F.max("core").alias("core"),
+        F.count("*").alias("n")).where("a != b AND core").select("cell", "n")
+    return stored(named.join(mixed, "cell"), "similarity-cells")
+
+
+def _regions(cells: DataFrame, pivots: DataFrame, known: DataFrame, far: float) -> DataFrame:
+    """The regions around the pivots of each cell, or the cell itself where they would not save half the pairs."""
+    near = cells.join(pivots, "cell").where("node != pivot").withColumns(
+        dict(zip("ab", _in_order("node", "pivot")))).join(known, ["a", "b"]).select(
+        "cell", "node", "core", "n", "pivot", (1 - F.col("common") / F.col("total")).alias("d"))
+    near = near.join(pivots.select("cell", F.col("pivot").alias("node")), ["cell", "node"], "left_anti")
+    home = F.min(F.struct("d", "pivot")).over(W.partitionBy("cell", "node"))
+    near_border = F.col("core") & (F.col("d") <= F.col("home.d") + 2 * far + 1e-9)
+    spread = stored(near.withColumn("home", home).where(near_border | (F.col("pivot") == F.col("home.pivot"))).select(
+        "cell", "n", "pivot", "node", "core", (F.col("pivot") == F.col("home.pivot")).alias("settled")),
+        "similarity-regions")
+    sizes = spread.groupBy("cell", "n", "pivot").agg(
+        F.count("*").cast("double").alias("size"), F.max("settled").alias("settled")).where("settled")
+    split = sizes.groupBy("cell", "n").agg(F.sum(F.col("size") * F.col("size")).alias("pairs")).where(
+        F.col("pairs") * 2 <= F.col("n").cast("double") * F.col("n")).select("cell")
+    parts = spread.join(sizes.join(split, "cell").select("cell", "pivot"), ["cell", "pivot"]).select(
+        F.xxhash64("cell", "pivot").alias("cell"), "node", "core", F.lit(False).alias("whole"))
+    rest = cells.join(split, "cell", "left_anti").select("cell", "node", "core", F.lit(True).alias("whole"))
+    members = stored(parts.union(rest), "similarity-members")
+    discard(spread)
+    return members
+
+
 def linked_nodes(members: DataFrame, source: SetSource, least: int) -> DataFrame | None:
     """The groups ``node, component`` of all sets that some chain of links connects.
 
-    Each round picks pivots from different groups of every cell, measures all
-    members against them, and splits the cell into the pivots' regions.  A
-    member goes to its nearest pivot, and also to every region that may hold a
-    similar one: with pivots p and q and the greatest distance e of a link, a
-    document of region p can only link to one of region q if it is no more
-    than 2e farther from q than from p.  Pivots are done after their round, so
-    regions shrink until none joins two groups.  One document of a link is a
-    core member of their cell, so only core members are copied.  The first round
-    has one pivot, thus one region; it settles most groups of near copies before
-    any member is copied.
+    First, all members of a cell are measured against one pivot, which settles
+    most groups of near copies.  Of the cells that still hold several groups,
+    small ones are compared pair by pair, leaving out pairs of one group.  Cells
+    overlap much, so their pairs are far fewer than their members suggest, and
+    each is measured once.
+
+    Larger cells are split: all members are measured against pivots from
+    different groups.  A member goes to the region of its nearest pivot, and
+    also to every region that may hold a similar one: with pivots p and q and
+    the greatest distance e of a link, a document of region p can only link to
+    one of region q if it is no more than 2e farther from q than from p.  One
+    document of a link is a core member of their cell, so only core members are
+    copied.  Regions are cells of the next round.  Where most members lie near
+    all borders, regions would only repeat the cell, which then is compared
+    pair by pair too.
 
     Regions are made with the Jaccard distance of the shingles' first 16 bits,
     counted with repetition.  It is a metric too and never exceeds the real
     distance, so no link is lost; pairs that it leaves are verified in full.
     """
     coarse = stored(source.packed(members, 16), "similarity-coarse")
-    links = groups = known = open_cells = None
-    far, count, first = 1 - least / 100, 1, True
+    alike = F.col("common") * 100 >= F.col("total") * least
+    groups = None
+
+    def measured(pairs: DataFrame) -> DataFrame:
+        """The distances of the pairs, after their links have joined the groups."""
+        nonlocal groups
+        known = stored(distances(pairs.distinct(), coarse, np.uint16), "similarity-distances")
+        likely = known.where(alike).select("a", "b")
+        exact = source.packed(likely.select(F.explode(F.array("a", "b")).alias("node")))
+        links = distances(likely, exact).where(alike).select("a", "b")
+        before = groups
+        if before is not None:
+            links = links.union(before.select("node", "component"))
+        groups = stored(connected_components(links, "a", "b"), "similarity-groups")
+        discard(before)
+        return known
+
+    cells = _open_cells(members.withColumn("whole", F.lit(False)), None)
+    first = cells.groupBy("cell").agg(F.min("node").alias("pivot"))
+    others = cells.join(first, "cell").where("node != pivot")
+    discard(measured(others.select(_in_order("node", "pivot"))))
+    members, count = stored(others.select("cell", "node", "core", "whole"), "similarity-members"), FIRST_PIVOTS
     while True:
-        named = members if groups is None else members.join(groups, "node", "left")
-        group = F.col("node") if groups is None else F.coalesce("component", "node")
-        named = named.select("cell", "node", "core", group.alias("group"))
-        mixed = named.groupBy("cell").agg(
-            F.min("group").alias("a"), F.max("group").alias("b"), F.max("core").alias("core")).where(
-            "a != b AND core").select("cell")
-        spent = open_cells, known
-        open_cells = stored(named.join(mixed, "cell"), "similarity-cells")
-        discard(*spent)  # the tables of the round before
-        if open_cells.isEmpty():
-            discard(coarse)
+        discard(cells)
+        cells = _open_cells(members, groups)
+        discard(members)
+        if cells.isEmpty():
+            discard(coarse, cells)
+            return groups
+        direct = F.col("whole") | (F.col("n") <= SMALL_CELL)
+        x, y = cells.where(direct).alias("x"), cells.where(direct).alias("y")
+        pairs = x.join(y, (F.col("x.cell") == F.col("y.cell")) & (F.col("x.node") < F.col("y.node"))
+                       & (F.col("x.group") != F.col("y.group")) & (F.col("x.core") | F.col("y.core"))).select(
+            F.col("x.node").alias("a"), F.col("y.node").alias("b"))
+        large = cells.where(~direct)
+        if large.isEmpty():
+            discard(measured(pairs), coarse, cells)
             return groups
-        heads = open_cells.groupBy("cell", "group").agg(F.min("node").alias("pivot"))
         # A cell's pivots are the least members of its first groups.
         rank = F.row_number().over(W.partitionBy("cell").orderBy("pivot"))
-        pivots = heads.withColumn("rank", rank).where(F.col("rank") <= count).select("cell", "pivot")
-        measured = open_cells.join(pivots, "cell").where("node != pivot")
-        pairs = measured.select(F.least("node", "pivot").alias("a"),
-                                F.greatest("node", "pivot").alias("b")).distinct()
-        known = stored(distances(pairs, coarse, np.uint16), "similarity-distances")
-        alike = F.col("common") * 100 >= F.col("total") * least
-        likely = known.where(alike).select("a", "b")
-        exact = source.packed(likely.select(F.explode(F.array("a", "b")).alias("node")))
-        found = stored(distances(likely, exact).where(alike).select(
-            F.col("a").alias("src"), F.col("b").alias("dst")), "similarity-links")
-        links = found if links is None else links.union(found)
-        groups = stored(connected_components(links), "similarity-groups")
-        if first:
-            first, count = False, FIRST_PIVOTS
-            members = open_cells.join(pivots.withColumnRenamed("pivot", "node"), ["cell", "node"], "left_anti").select(
-                "cell", "node", "core")
-            continue
-
-        near = measured.withColumns({"a": F.least("node", "pivot"), "b": F.greatest("node", "pivot")}).join(
-            known, ["a", "b"]).select("cell", "node", "core", "pivot", (1 - F.col("common") / F.col("total")).alias("d"))
-        near = near.join(pivots.select("cell", F.col("pivot").alias("node")), ["cell", "node"], "left_anti")
-        home = near.groupBy("cell", "node").agg(F.min(F.struct("d", "pivot")).alias("home"))
-        spread = near.join(home, ["cell", "node"])
-        settled = home.select("cell", F.col("home.pivot").alias("pivot")).distinct()
+        pivots = large.groupBy("cell", "group").agg(F.min("node").alias("pivot")).withColumn("rank", rank).where(
+            F.col("rank") <= count).select("cell", "pivot")
+        known = measured(pairs.union(large.join(pivots, "cell").where("node != pivot").select(
+            _in_order("node", "pivot"))))
+        members = _regions(large, pivots, known, 1 - least / 100)
+        discard(known)
         count *= MORE_PIVOTS
-        near_border = F.col("core") & (F.col("d") <= F.col("home.d") + 2 * far + 1e-9)
-        members = (spread.where(near_border | (F.col("pivot") == F.col("home.pivot")))
-                   .join(settled, ["cell", "pivot"])
-                   .select(F.xxhash64("cell", "pivot").alias("cell"), "node", "core"))
 
 
 def similar_groups(documents: DataFrame, least: int = 80, size: int = 5) -> DataFrame:

@@ -36,11 +36,9 @@ def groups() -> list[tuple[int, str]]:
     return list(enumerate(rows))
 
 
-@pytest.mark.parametrize("pivots, growth", [(1, 1), (6, 12)])
-def test_regions_lose_no_link(spark, monkeypatch, groups, pivots, growth):
-    monkeypatch.setattr(jaccard_join, "FIRST_PIVOTS", pivots)
-    monkeypatch.setattr(jaccard_join, "MORE_PIVOTS", growth)
-    sets = [_shingles(text) for _, text in groups]
+def _linked(rows: list[tuple[int, str]]) -> dict[int, int]:
+    """The smallest number that links reach from each text, by comparing all pairs."""
+    sets = [_shingles(text) for _, text in rows]
     group = list(range(len(sets)))
     changed = True
     while changed:
@@ -50,8 +48,40 @@ def test_regions_lose_no_link(spark, monkeypatch, groups, pivots, growth):
                 if group[a] != group[b] and _alike(sets[a], sets[b]):
                     group[a] = group[b] = min(group[a], group[b])
                     changed = True
+    return dict(enumerate(group))
+
+
+@pytest.mark.parametrize("small", [1, 512])
+@pytest.mark.parametrize("pivots, growth", [(1, 1), (6, 12)])
+def test_regions_lose_no_link(spark, monkeypatch, groups, pivots, growth, small):
+    monkeypatch.setattr(jaccard_join, "FIRST_PIVOTS", pivots)
+    monkeypatch.setattr(jaccard_join, "MORE_PIVOTS", growth)
+    monkeypatch.setattr(jaccard_join, "SMALL_CELL", small)
     found = jaccard_join.similar_groups(spark.createDataFrame(groups, "doc_id long, text string").repartition(4))
-    assert {r.doc_id: r.component_id for r in found.collect()} == dict(enumerate(group))
+    assert {r.doc_id: r.component_id for r in found.collect()} == _linked(groups)
+
+
+def test_each_pair_of_overlapping_cells_is_measured_once(spark, monkeypatch):
+    """Texts that are almost similar share many cells, yet few pairs of them exist."""
+    source = random.Random(5)
+    base = [f"w{i}" for i in range(200)]
+    rows = []
+    for i in range(24):
+        text = list(base)
+        for place in source.sample(range(200), 6):
+            text[place] = f"x{source.randrange(12)}"
+        rows.append((i, " ".join(text)))
+    counts, distances = [], jaccard_join.distances
+
+    def counted(pairs, sets, kind=jaccard_join.np.uint64):
+        if kind is jaccard_join.np.uint16:
+            counts.append(pairs.count())
+        return distances(pairs, sets, kind)
+
+    monkeypatch.setattr(jaccard_join, "distances", counted)
+    found = jaccard_join.similar_groups(spark.createDataFrame(rows, "doc_id long, text string").repartition(4))
+    assert {r.doc_id: r.component_id for r in found.collect()} == _linked(rows)
+    assert len(counts) <= 2 and sum(counts) <= 24 * 23
 
 
 def test_lines_of_tables_with_clashing_columns(spark, groups):
