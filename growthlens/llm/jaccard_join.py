@@ -31,10 +31,14 @@ BUCKETS = 1 << 18
 """Counters for the frequency of shingles; the rarest are those in the lightest buckets."""
 FIRST_PIVOTS, MORE_PIVOTS = 6, 12
 """Pivots of a cell when it is first split, and their growth from one round to the next."""
-SMALL_CELL = 512
-"""Cells of no more members are compared pair by pair instead of being split."""
+SMALL_CELL = 4096
+"""Cells of no more members are compared pair by pair instead of being split.
+
+Counts alone rule out most of these pairs, so few of them are measured."""
 PARTS = (0, 5, 10, 16)
 """Shingles are looked up in three parts, by their last four bits."""
+SET = ("node", "size", "shared")
+"""A set, how many shingles it has, and how many of them stand in other sets too."""
 NO_ID = -(1 << 63)
 
 
@@ -200,15 +204,15 @@ def rare_shingles(source: SetSource, least: int) -> DataFrame:
 
 
 def cells(rare: DataFrame) -> DataFrame:
-    """``cell, node, core``: sets that share a rare shingle; equal cells are kept once.
+    """``cell, node, size, shared, core``: sets that share a rare shingle; equal cells are kept once.
 
     Most shingles stand in one set only.  They are found by counting the
     shingles alone, so they never travel with their sets.
     """
     common = stored(rare.select(F.explode("shingles").alias("shingle")).groupBy("shingle").agg(
         F.count("*").alias("n")).where("n > 1").select("shingle"), "similarity-common")
-    listed = rare.select("node", "core", F.posexplode("shingles").alias("place", "shingle")).select(
-        "shingle", "node", (F.col("place") < F.col("core")).alias("core"))
+    listed = rare.select(*SET, "core", F.posexplode("shingles").alias("place", "shingle")).select(
+        "shingle", *SET, (F.col("place") < F.col("core")).alias("core"))
     shared = stored(listed.join(common, "shingle"), "similarity-postings")
     groups = shared.groupBy("shingle").agg(
         F.min("node").alias("low"), F.max("node").alias("high"), F.count("*").alias("n"),
@@ -216,7 +220,7 @@ def cells(rare: DataFrame) -> DataFrame:
         F.max("core").alias("core")).where("low != high AND core")
     kept = stored(groups.groupBy("low", "high", "n", "members").agg(F.min("shingle").alias("shingle"))
                   .select("shingle"), "similarity-cells")
-    members = stored(shared.join(kept, "shingle").select(F.col("shingle").alias("cell"), "node", "core").distinct(),
+    members = stored(shared.join(kept, "shingle").select(F.col("shingle").alias("cell"), *SET, "core").distinct(),
                      "similarity-members")
     discard(common, shared, kept)
     return members
@@ -255,6 +259,21 @@ def distances(pairs: DataFrame, sets: DataFrame, kind: type = np.uint64) -> Data
     return found.distinct()
 
 
+def _possible(a: str, b: str, least: int) -> Column:
+    """Whether two sets can be similar: what stands in no other set is not common to them."""
+    common = F.least(f"{a}shared", f"{b}shared")
+    return common * 100 >= (F.col(f"{a}size") + F.col(f"{b}size") - common) * least
+
+
+def _central() -> Column:
+    """Orders sets by their share of shingles that stand in no other set.
+
+    A text that others were copied from has few of them, and most copies are
+    nearer to it than to each other.
+    """
+    return F.struct((1 - F.col("shared") / F.col("size")).alias("own"), *SET)
+
+
 def _in_order(a: str, b: str) -> list[Column]:
     return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
 
@@ -263,7 +282,7 @@ def _open_cells(members: DataFrame, groups: DataFrame | None) -> DataFrame:
     """The members of cells that still hold several groups, with their ``group`` and the cell's size ``n``."""
     named = members if groups is None else members.join(groups, "node", "left")
     group = F.col("node") if groups is None else F.coalesce("component", "node")
-    named = named.select("cell", "node", "core", "whole", group.alias("group"))
+    named = named.select("cell", *SET, "core", "whole", group.alias("group"))
     mixed = named.groupBy("cell").agg(
         F.min("group").alias("a"), F.max("group").alias("b"), F.max("core").alias("core"),
         F.count("*").alias("n")).where("a != b AND core").select("cell", "n")
@@ -274,20 +293,20 @@ def _regions(cells: DataFrame, pivots: DataFrame, known: DataFrame, far: float)
     """The regions around the pivots of each cell, or the cell itself where they would not save half the pairs."""
     near = cells.join(pivots, "cell").where("node != pivot").withColumns(
         dict(zip("ab", _in_order("node", "pivot")))).join(known, ["a", "b"]).select(
-        "cell", "node", "core", "n", "pivot", (1 - F.col("common") / F.col("total")).alias("d"))
+        "cell", *SET, "core", "n", "pivot", (1 - F.col("common") / F.col("total")).alias("d"))
     near = near.join(pivots.select("cell", F.col("pivot").alias("node")), ["cell", "node"], "left_anti")
     home = F.min(F.struct("d", "pivot")).over(W.partitionBy("cell", "node"))
     near_border = F.col("core") & (F.col("d") <= F.col("home.d") + 2 * far + 1e-9)
     spread = stored(near.withColumn("home", home).where(near_border | (F.col("pivot") == F.col("home.pivot"))).select(
-        "cell", "n", "pivot", "node", "core", (F.col("pivot") == F.col("home.pivot")).alias("settled")),
+        "cell", "n", "pivot", *SET, "core", (F.col("pivot") == F.col("home.pivot")).alias("settled")),
         "similarity-regions")
-    sizes = spread.groupBy("cell", "n", "pivot").agg(
-        F.count("*").cast("double").alias("size"), F.max("settled").alias("settled")).where("settled")
-    split = sizes.groupBy("cell", "n").agg(F.sum(F.col("size") * F.col("size")).alias("pairs")).where(
+    regions = spread.groupBy("cell", "n", "pivot").agg(
+        F.count("*").cast("double").alias("members"), F.max("settled").alias("settled")).where("settled")
+    split = regions.groupBy("cell", "n").agg(F.sum(F.col("members") * F.col("members")).alias("pairs")).where(
         F.col("pairs") * 2 <= F.col("n").cast("double") * F.col("n")).select("cell")
-    parts = spread.join(sizes.join(split, "cell").select("cell", "pivot"), ["cell", "pivot"]).select(
-        F.xxhash64("cell", "pivot").alias("cell"), "node", "core", F.lit(False).alias("whole"))
-    rest = cells.join(split, "cell", "left_anti").select("cell", "node", "core", F.lit(True).alias("whole"))
+    parts = spread.join(regions.join(split, "cell").select("cell", "pivot"), ["cell", "pivot"]).select(
+        F.xxhash64("cell", "pivot").alias("cell"), *SET, "core", F.lit(False).alias("whole"))
+    rest = cells.join(split, "cell", "left_anti").select("cell", *SET, "core", F.lit(True).alias("whole"))
     members = stored(parts.union(rest), "similarity-members")
     discard(spread)
     return members
@@ -296,11 +315,12 @@ def _regions(cells: DataFrame, pivots: DataFrame, known: DataFrame, far: float)
 def linked_nodes(members: DataFrame, source: SetSource, least: int) -> DataFrame | None:
     """The groups ``node, component`` of all sets that some chain of links connects.
 
-    First, all members of a cell are measured against one pivot, which settles
-    most groups of near copies.  Of the cells that still hold several groups,
-    small ones are compared pair by pair, leaving out pairs of one group.  Cells
-    overlap much, so their pairs are far fewer than their members suggest, and
-    each is measured once.
+    First, the members of a cell are measured against its most central one, which
+    settles most groups of near copies.  Of the cells that still hold several
+    groups, small ones are compared pair by pair, leaving out pairs of one group
+    and those with too many shingles that stand in no other set.  Cells overlap
+    much, so their pairs are far fewer than their members suggest, and each is
+    measured once.
 
     Larger cells are split: all members are measured against pivots from
     different groups.  A member goes to the region of its nearest pivot, and
@@ -335,10 +355,10 @@ def linked_nodes(members: DataFrame, source: SetSource, least: int) -> DataFrame
         return known
 
     cells = _open_cells(members.withColumn("whole", F.lit(False)), None)
-    first = cells.groupBy("cell").agg(F.min("node").alias("pivot"))
-    others = cells.join(first, "cell").where("node != pivot")
-    discard(measured(others.select(_in_order("node", "pivot"))))
-    members, count = stored(others.select("cell", "node", "core", "whole"), "similarity-members"), FIRST_PIVOTS
+    first = cells.groupBy("cell").agg(F.min(_central()).alias("pivot"))
+    others = cells.join(first, "cell").where("node != pivot.node")
+    discard(measured(others.where(_possible("", "pivot.", least)).select(_in_order("node", "pivot.node"))))
+    members, count = stored(others.select("cell", *SET, "core", "whole"), "similarity-members"), FIRST_PIVOTS
     while True:
         discard(cells)
         cells = _open_cells(members, groups)
@@ -349,16 +369,17 @@ def linked_nodes(members: DataFrame, source: SetSource, least: int) -> DataFrame
         direct = F.col("whole") | (F.col("n") <= SMALL_CELL)
         x, y = cells.where(direct).alias("x"), cells.where(direct).alias("y")
         pairs = x.join(y, (F.col("x.cell") == F.col("y.cell")) & (F.col("x.node") < F.col("y.node"))
-                       & (F.col("x.group") != F.col("y.group")) & (F.col("x.core") | F.col("y.core"))).select(
+                       & (F.col("x.group") != F.col("y.group")) & (F.col("x.core") | F.col("y.core"))
+                       & _possible("x.", "y.", least)).select(
             F.col("x.node").alias("a"), F.col("y.node").alias("b"))
         large = cells.where(~direct)
         if large.isEmpty():
             discard(measured(pairs), coarse, cells)
             return groups
-        # A cell's pivots are the least members of its first groups.
+        # A cell's pivots are the most central members of its groups.
         rank = F.row_number().over(W.partitionBy("cell").orderBy("pivot"))
-        pivots = large.groupBy("cell", "group").agg(F.min("node").alias("pivot")).withColumn("rank", rank).where(
-            F.col("rank") <= count).select("cell", "pivot")
+        pivots = large.groupBy("cell", "group").agg(F.min(_central()).alias("pivot")).withColumn("rank", rank).where(
+            F.col("rank") <= count).select("cell", F.col("pivot.node").alias("pivot"))
         known = measured(pairs.union(large.join(pivots, "cell").where("node != pivot").select(
             _in_order("node", "pivot"))))
         members = _regions(large, pivots, known, 1 - least / 100)
@@ -381,7 +402,9 @@ def similar_groups(documents: DataFrame, least: int = 80, size: int = 5) -> Data
     table = stored(shingle_sets(documents, size), "similarity-documents")
     source = SetSource(documents, table, size)
     keep_possible(source, least)
-    rare = stored(rare_shingles(source, least), "similarity-shingles")
+    sizes = source.first.select("node", F.col("n_shingles").alias("size"),
+                                (F.col("n_shingles") - F.col("alone")).alias("shared"))
+    rare = stored(rare_shingles(source, least).join(sizes, "node"), "similarity-shingles")
     members = cells(rare)
     discard(rare)
     groups = linked_nodes(members, source, least)

@@ -84,6 +84,29 @@ def test_each_pair_of_overlapping_cells_is_measured_once(spark, monkeypatch):
     assert len(counts) <= 2 and sum(counts) <= 24 * 23
 
 
+def test_copies_of_one_text_are_measured_against_that_text(spark, monkeypatch):
+    """The copies differ too much from each other to be linked directly."""
+    source = random.Random(3)
+    base = [f"w{i}" for i in range(200)]
+    rows = [(40, " ".join(base))]
+    for i in range(40):
+        text = list(base)
+        for place in source.sample(range(5, 195, 10), 3):
+            text[place] = f"x{i}"
+        rows.append((i, " ".join(text)))
+    counts, distances = [], jaccard_join.distances
+
+    def counted(pairs, sets, kind=jaccard_join.np.uint64):
+        if kind is jaccard_join.np.uint16:
+            counts.append(pairs.count())
+        return distances(pairs, sets, kind)
+
+    monkeypatch.setattr(jaccard_join, "distances", counted)
+    found = jaccard_join.similar_groups(spark.createDataFrame(rows, "doc_id long, text string").repartition(4))
+    assert {r.component_id for r in found.collect()} == {0}
+    assert sum(counts) == 40
+
+
 def test_lines_of_tables_with_clashing_columns(spark, groups):
     lines = [text for _, text in groups]
     rows = [(i, "\n".join(lines[i:i + 3]), "a", 7, 8) for i in range(0, len(lines), 3)]
