@@ -51,6 +51,13 @@ def test_bad_files_fail(spark, tmp_path):
             read_csv(spark, str(tmp_path / f"{name}.csv"), SCHEMA).collect()
 
 
+def test_rows_are_parsed_once(spark, tmp_path):
+    (tmp_path / "one.csv").write_text('a,n,x,b\n"",1,,"two\nlines"\n')
+    found = read_csv(spark, str(tmp_path / "one.csv"), SCHEMA)
+    assert "csv" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert [tuple(r) for r in found.collect()] == [(None, 1, None, "two\nlines")]
+
+
 def test_subscription_files_load_like_the_table(spark, sf001, tmp_path):
     raw = spark.read.parquet(f"{sf001}/subscriber_events.parquet")
     raw.select(*reversed(raw.columns)).repartition(3).write.options(
