@@ -15,16 +15,18 @@ import heapq
 import json
 from bisect import bisect_right, insort
 from collections.abc import Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from growthlens.llm.bpe import Splitter, WordBpe
+from growthlens.llm.bpe import SPACE, Splitter, WordBpe
 from growthlens.llm.common import record_batch, slices, texts
 
 TIERS = (4096, 2048, 1024, 512, 256)
@@ -34,11 +36,19 @@ STEP_TOKENS = 1 << 18
 POOL_TOKENS = 1 << 22
 """Tokens a task holds before it packs them."""
 WORDS_AT_ONCE = 2_000
-WORDS_IN_MEMORY = 1_000_000
+WORDS_IN_MEMORY = 1_500_000
+SEPARATORS = regex.compile("[\x1c-\x1f]")
+"""Characters at which Python splits a text, but the vocabulary does not."""
+BETWEEN = b"\xff" * 4
+"""Stands between the ids of two strings; no token has this id."""
 
 
 class WordEncoder:
-    """Encodes texts with the tokenizers library, each distinct word once."""
+    """Encodes texts with the tokenizers library, each distinct word once.
+
+    No token reaches across white space, so the ids of every string between
+    white space are remembered too, and a text is put together from those.
+    """
 
     def __init__(self, vocabulary: str) -> None:
         bpe = WordBpe(json.loads(vocabulary))
@@ -46,10 +56,14 @@ class WordEncoder:
         self.library.no_truncation()
         self.library.no_padding()
         self.splitter = Splitter(bpe)
+        self.lines = Splitter(bpe)
+        self.lines.find = regex.compile(bpe.pattern + r"|\n").findall
+        self.strings = regex.compile(f"[^{SPACE}]+").findall
         self.marks = {mark: np.array([i], "<u4").tobytes() for mark, i in bpe.special.items()} | {None: b""}
         self.ends = np.zeros(max(bpe.ids.values()) + 1, bool)
         self.ends[[i for token, i in bpe.ids.items() if token.endswith(bpe.end)]] = True
         self.known: dict[str, bytes] = {}
+        self.whole: dict[str, bytes] = {}
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.library.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
@@ -61,20 +75,41 @@ class WordEncoder:
             ids = self._ids(" ".join(part))
             cuts = np.flatnonzero(self.ends[ids]) + 1
             if len(cuts) == len(part):
-                pieces = (p.tobytes() for p in np.split(ids, cuts[:-1]))
+                data, places = ids.tobytes(), [0, *(4 * cuts).tolist()]
+                pieces = (data[a:b] for a, b in zip(places, places[1:]))
             else:  # some word has no closing token of its own
                 pieces = (self._ids(word).tobytes() for word in part)
             self.known.update(zip(part, pieces))
 
+    def learn_strings(self, strings: list[str]) -> None:
+        """Encode new strings without white space."""
+        plain = [s for s in strings if "<|" not in s]
+        for i in range(0, len(plain), 16 * WORDS_AT_ONCE):
+            part = plain[i:i + 16 * WORDS_AT_ONCE]
+            words = self.lines.words("\n".join(part))
+            self.learn(list(set(words) - self.known.keys() - {"\n"}))
+            ids = b"".join([BETWEEN if w == "\n" else self.known[w] for w in words])
+            self.whole.update(zip(part, ids.split(BETWEEN), strict=True))
+        for string in set(strings).difference(plain):
+            pieces = self.splitter.pieces(string)
+            self.learn(list({w for _, words in pieces for w in words} - self.known.keys()))
+            self.whole[string] = b"".join(part for mark, words in pieces
+                                          for part in (*map(self.known.__getitem__, words), self.marks[mark]))
+
     def encode(self, batch: list[str]) -> list[bytes]:
         """Token ids of each text as packed little-endian 32-bit integers."""
-        split = [self.splitter.pieces(text) for text in batch]
-        if len(self.known) > WORDS_IN_MEMORY:
+        split = [self.strings(text) if SEPARATORS.search(text) else text.split() for text in batch]
+        if len(self.known) + len(self.whole) > WORDS_IN_MEMORY:
             self.known.clear()
-        self.learn(list({w for pieces in split for _, words in pieces for w in words} - self.known.keys()))
-        return [b"".join(part for mark, words in pieces
-                         for part in (*map(self.known.__getitem__, words), self.marks[mark]))
-                for pieces in split]
+            self.whole.clear()
+        self.learn_strings(list(set().union(*split) - self.whole.keys()))
+        return [b"".join(map(self.whole.__getitem__, strings)) for strings in split]
+
+
+@lru_cache(maxsize=1)
+def word_encoder(vocabulary: str) -> WordEncoder:
+    """The encoder of a worker, which keeps the words of earlier tasks."""
+    return WordEncoder(vocabulary)
 
 
 class Piece(NamedTuple):
@@ -166,7 +201,7 @@ def pack_documents(documents: DataFrame, tokenizer: str, end_id: int, tiers: tup
         ("window", pa.int32()), ("step_group", pa.int64())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = WordEncoder(vocabulary.value), np.array([end_id], "<u4").tobytes()
+        encoder, end = word_encoder(vocabulary.value), np.array([end_id], "<u4").tobytes()
         next_sequence = next_group = TaskContext.get().partitionId() << 32
         held: dict[int, tuple[int | None, bytes]] = {}
         pool: list[Piece] = []

@@ -60,6 +60,19 @@ def test_packed_tokens_are_whole_and_sequences_full(documents, rows):
     assert {k: sum(p.length for p in own) for k, own in texts.items()} == {k: k[1] * n for k, n in expected.items()}
 
 
+def test_each_string_is_split_once():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        encoder, library = packing.WordEncoder(vocabulary := f.read()), Tokenizer.from_str(vocabulary)
+    split, words = [], encoder.lines.words
+    encoder.lines.words = lambda text: split.append(text) or words(text)
+    # Made up: a separator that only Python splits at, a lone accent, capitals that share a small form.
+    texts = ["Don't stop, don't!", "a\x1cb c", "x \u0301e ΣΑΣ İ", "stop,<|endoftext|>don't <|", "Don't stop, " * 500]
+    for text, ids in zip(texts * 2, encoder.encode(texts) + encoder.encode(texts)):
+        assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+    strings = "\n".join(split).split("\n")
+    assert len(strings) == len(set(strings)) == 9
+
+
 def test_windows_are_filled_from_shorter_tiers():
     pieces = [packing.Piece(n, i, 0) for i, n in enumerate([900, 70, 40, 30, 10, 6, 200, 8])]
     windows, left = packing.fill_windows(pieces, (1024, 256, 64))
