@@ -26,6 +26,8 @@ STEPS, SAMPLED = 32, 14
 """Steps of a random walk, and how many of them make up its sample."""
 RECALL = 0.99
 """The share of copies to find among those with as many edits as are allowed."""
+CHECKPOINTS = (4, 6, 8)
+"""After so many sampled characters, walks are dropped that no item's walk has begun like."""
 AGREE = 0.03
 """How likely one word start of such a copy gives the item's sample, at the default similarity."""
 PIECE = 60
@@ -86,6 +88,11 @@ def word_starts(symbols: np.ndarray) -> np.ndarray:
     return np.flatnonzero(blank[:-1] & ~blank[1:])
 
 
+def character_classes(symbols: np.ndarray) -> np.ndarray:
+    """The row of random numbers for each character, with room for a walk behind the last one."""
+    return np.concatenate([symbols & np.uint32(0xFFFF), np.zeros(STEPS, np.uint32)]).astype(np.intp)
+
+
 class Matcher:
     """Finds the items of one block inside a task."""
 
@@ -105,12 +112,14 @@ class Matcher:
         starts = word_starts(symbols)
         begin = np.cumsum(self.lengths + 1) - self.lengths - 1
         item = np.searchsorted(begin, starts, "right") - 1
+        classes = character_classes(symbols)
         self.tables = []
         for walk in range(len(self.moves)):
             own = walks[item] > walk
-            keys = self._sample(self._coded(symbols, walk), starts[own], walk)
+            begun = [np.zeros(1 << 18, bool) for _ in CHECKPOINTS]
+            keys = self._sample(self.moves[walk].take(classes, mode="clip"), starts[own], walk, begun, learn=True)[1]
             order = np.argsort(keys)
-            self.tables.append((keys[order], item[own][order], (starts - begin[item])[own][order]))
+            self.tables.append((keys[order], item[own][order], (starts - begin[item])[own][order], begun))
 
         # The edits of a copy spread over the pieces, so one of them has no more than its share.
         self.pieces = -(-self.lengths // PIECE)
@@ -126,31 +135,42 @@ class Matcher:
             at = begin[owner[row]] + self.offsets[row] + i
             self.masks[row, symbols[at] & np.uint32(63)] |= np.uint64(1 << i)
 
-    def _coded(self, symbols: np.ndarray, walk: int) -> np.ndarray:
-        return self.moves[walk][np.concatenate([symbols, np.zeros(STEPS, np.uint32)]) & np.uint32(0xFFFF)]
+    def _sample(self, coded: np.ndarray, starts: np.ndarray, walk: int, begun: list[np.ndarray],
+                learn: bool = False) -> tuple[np.ndarray, np.ndarray]:
+        """Walk from each start: read the current character, then move on or not, as its number says.
 
-    def _sample(self, coded: np.ndarray, starts: np.ndarray, walk: int) -> np.ndarray:
-        """Walk from each start: read the current character, then move on or not, as its number says."""
-        at, keys = starts.copy(), np.zeros(len(starts), np.int64)
+        Returns the starts that are left and their samples.  ``begun`` marks how
+        the items' walks begin; ``learn`` enters these walks instead of dropping
+        those that begin otherwise.
+        """
+        at, keys, taken = starts.copy(), np.zeros(len(starts), np.int64), 0
         for step in range(max(self.samples[walk]) + 1):
-            now = coded[at]
+            now = coded.take(at, mode="clip")
             if step in self.samples[walk]:
                 keys ^= now
                 keys *= np.int64(0x1E3779B97F4A7C15)
                 keys ^= keys >> 29
+                taken += 1
             now >>= step
             now &= 1
             at += now
-        return keys
+            if step in self.samples[walk] and taken in CHECKPOINTS:
+                marks, place = begun[CHECKPOINTS.index(taken)], keys & 0x3FFFF
+                if learn:
+                    marks[place] = True
+                else:
+                    left = np.flatnonzero(marks[place])
+                    starts, at, keys = starts[left], at[left], keys[left]
+        return starts, keys
 
     def candidates(self, symbols: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Rows of document, item and place; the item would start less than its allowed edits after it."""
         every, found = word_starts(symbols), [np.zeros((0, 3), np.int64)]
-        for walk, (keys, items, places) in enumerate(self.tables):
-            coded = self._coded(symbols, walk)
+        classes = character_classes(symbols)
+        for walk, (keys, items, places, begun) in enumerate(self.tables):
+            coded = self.moves[walk].take(classes, mode="clip")
             for i in range(0, len(every), 1 << 14):
-                starts = every[i:i + (1 << 14)]
-                own = self._sample(coded, starts, walk)
+                starts, own = self._sample(coded, every[i:i + (1 << 14)], walk, begun)
                 low = np.searchsorted(keys, own)
                 hit = np.flatnonzero(keys[np.minimum(low, len(keys) - 1)] == own)
                 low = low[hit]

@@ -259,6 +259,20 @@ def test_copies_with_scattered_typos_are_found():
         assert all(expected[i] == edits for i, edits in found.items())
 
 
+def test_walks_unlike_any_item_end_early():
+    # Items and texts are made up for this test.
+    source = random.Random(12)
+    make = lambda letters: " ".join("".join(source.choices(letters, k=6)) for _ in range(2000))
+    item, other = make("abcdefgh"), make("stuvwxyz")
+    matcher = decontamination.Matcher([decontamination.Item(1, decontamination.normal_words(item)[:20])], 0.8)
+    left = []
+    for text in (matcher.texts[0], other):
+        symbols = decontamination.symbols_of(text)
+        coded = matcher.moves[0][decontamination.character_classes(symbols)]
+        left.append(len(matcher._sample(coded, decontamination.word_starts(symbols), 0, matcher.tables[0][3])[0]))
+    assert left == [20, 0]
+
+
 def test_toxic_texts_score_higher(spark):
     # Made-up words stand for insults.
     texts = [(i, " ".join(_words(i, 80) + ["grobnak", "vilsnot"] * (i % 4 == 0) * 3)) for i in range(400)]
