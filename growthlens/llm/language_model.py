@@ -27,6 +27,8 @@ from growthlens.llm.common import discard, free_shuffles, mix, record_batch, sli
 
 SLICE_BYTES = 1 << 19
 """The filter consists of slices of this size; a pair's hash selects one."""
+AT_ONCE = 1 << 16
+"""Pairs that are hashed or looked up together; more would only take more memory."""
 BITS_PER_ENTRY = 12
 PROBES = 6
 MARK = (1 << 32) - 1
@@ -90,7 +92,11 @@ def pairs(words: np.ndarray, codes: np.ndarray, lengths: np.ndarray) -> tuple[np
     before = np.empty_like(codes)
     before[1:] = codes[:-1]
     before[np.cumsum(lengths) - lengths] = 0
-    return before, mix(mix(words[before]) + words[codes])
+    found = np.empty(len(codes), np.uint64)
+    for i in range(0, len(codes), AT_ONCE):
+        part = slice(i, i + AT_ONCE)
+        found[part] = mix(mix(words[before[part]]) + words[codes[part]])
+    return before, found
 
 
 def count_pairs(blocks: DataFrame) -> DataFrame:
@@ -144,13 +150,16 @@ def slice_of(pair: np.ndarray, number: int) -> np.ndarray:
 
 def probe(filter_slices: np.ndarray, pair: np.ndarray) -> np.ndarray:
     """The level of each pair; 0 for pairs that were not entered."""
-    at = slice_of(pair, len(filter_slices))
-    level, alive = np.zeros(len(pair), np.uint8), np.arange(len(pair))
-    while len(alive):
-        spots = positions(pair[alive], int(level[alive[0]]) + 1).astype(np.int64)
-        found = (filter_slices[at[alive][:, None], spots >> 3] >> (spots & 7).astype(np.uint8) & 1).all(axis=1)
-        alive = alive[found]
-        level[alive] += 1
+    level = np.zeros(len(pair), np.uint8)
+    for i in range(0, len(pair), AT_ONCE):
+        alive = np.arange(i, min(i + AT_ONCE, len(pair)))
+        while len(alive):
+            asked = pair[alive]
+            spots = positions(asked, int(level[alive[0]]) + 1).astype(np.int64)
+            at = slice_of(asked, len(filter_slices))[:, None]
+            found = (filter_slices[at, spots >> 3] >> (spots & 7).astype(np.uint8) & 1).all(axis=1)
+            alive = alive[found]
+            level[alive] += 1
     return level
 
 

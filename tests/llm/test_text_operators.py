@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 from math import log10
 from pathlib import Path
@@ -259,6 +260,22 @@ def test_copies_with_scattered_typos_are_found():
         assert all(expected[i] == edits for i, edits in found.items())
 
 
+def test_pairs_are_hashed_and_looked_up_in_little_memory():
+    words = np.arange(1, 1001, dtype=np.uint64)
+    codes = np.random.default_rng(3).integers(0, 1000, 600_000)
+    tracemalloc.start()
+    _, found = language_model.pairs(words, codes, np.array([len(codes)]))
+    hashing = tracemalloc.get_traced_memory()[1]
+    filter_slices = np.full((2, language_model.SLICE_BYTES), 0x77, np.uint8)
+    tracemalloc.reset_peak()
+    level = language_model.probe(filter_slices, found)
+    looking = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    some = np.r_[:50, 65_500:65_600, 599_950:600_000]
+    assert (language_model.probe(filter_slices, found[some]) == level[some]).all() and level.max() > 1
+    assert hashing < 2.5 * codes.nbytes and looking < 6 * codes.nbytes
+
+
 def test_walks_unlike_any_item_end_early():
     # Items and texts are made up for this test.
     source = random.Random(12)
