@@ -35,6 +35,8 @@ SMALL_CELL = 4096
 """Cells of no more members are compared pair by pair instead of being split.
 
 Counts alone rule out most of these pairs, so few of them are measured."""
+TEXT_AT_ONCE = 1 << 20
+"""Bytes of text whose shingles a worker holds together; they take many times the room of the text."""
 PARTS = (0, 5, 10, 16)
 """Shingles are looked up in three parts, by their last four bits."""
 SET = ("node", "size", "shared")
@@ -80,7 +82,7 @@ def shingle_sets(documents: DataFrame, size: int) -> DataFrame:
     schema = pa.schema([("doc_id", pa.int64()), ("node", pa.int64()), ("n_shingles", pa.int64())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, most=TEXT_AT_ONCE):
             sets = shingle_sets_of(texts(batch), size)
             yield record_batch(schema, [
                 batch.column("doc_id"), [_node(s) if len(s) else None for s in sets], list(map(len, sets))])
@@ -112,7 +114,7 @@ class SetSource:
         schema = pa.schema([("node", pa.int64()), ("shingles", pa.binary())])
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in slices(batches):
+            for batch in slices(batches, most=TEXT_AT_ONCE):
                 sets = [s for s in shingle_sets_of(texts(batch), size) if len(s)]
                 yield record_batch(schema, [[_node(s) for s in sets],
                                             [(s >> np.uint64(64 - bits)).astype(kind).tobytes() for s in sets]])
@@ -133,7 +135,7 @@ def keep_possible(source: SetSource, least: int) -> None:
     for low, high in zip(PARTS, PARTS[1:]):
 
         def run(batches: Iterator[pa.RecordBatch], low=low, high=high) -> Iterator[pa.RecordBatch]:
-            for batch in slices(batches, most=1 << 20):
+            for batch in slices(batches, most=TEXT_AT_ONCE):
                 sets = [s for s in shingle_sets_of(texts(batch), size) if len(s)]
                 if sets:
                     nodes = np.repeat(np.array([_node(s) for s in sets], np.int64), list(map(len, sets)))
@@ -162,7 +164,7 @@ def bucket_weights(documents: DataFrame, size: int) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(BUCKETS, np.int64)
-        for batch in slices(batches):
+        for batch in slices(batches, most=TEXT_AT_ONCE):
             found = np.concatenate(shingle_hashes(texts(batch), size))
             total += np.bincount((found >> np.uint64(46)).astype(np.int64), minlength=BUCKETS)
         yield record_batch(schema, [list(range(16)), [total[i * part:(i + 1) * part].tobytes()
@@ -189,7 +191,7 @@ def rare_shingles(source: SetSource, least: int) -> DataFrame:
     size = source.size
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, most=TEXT_AT_ONCE):
             out = []
             for found in shingle_sets_of(texts(batch), size):
                 if len(found):

@@ -11,6 +11,7 @@ from math import log10
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -276,6 +277,23 @@ def test_pairs_are_hashed_and_looked_up_in_little_memory():
     assert hashing < 2.5 * codes.nbytes and looking < 6 * codes.nbytes
 
 
+def test_shingles_take_little_more_room_than_texts():
+    class Documents:
+        """Hands out the function that workers run."""
+
+        def mapInArrow(self, run, schema):
+            return run
+
+    text = " ".join(_words(5, 16_000))
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(40), "text": [f"{i} {text}" for i in range(40)]})
+    run = jaccard_join.shingle_sets(Documents(), 5)
+    tracemalloc.start()
+    rows = sum(b.num_rows for b in run(iter([batch])))
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert rows == 40 and most < 9 * batch.nbytes
+
+
 def test_walks_unlike_any_item_end_early():
     # Items and texts are made up for this test.
     source = random.Random(12)
