@@ -283,31 +283,30 @@ def score_documents(documents: DataFrame, held_out: Column, pair_weight: float =
         ("n_known", pa.int64()), ("train_tokens", pa.int64()), ("base_score", pa.float64()),
         ("score", pa.float64())])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(batch.num_rows):
-                get = lambda name: batch.column(name)[row]
-                lengths = np.asarray(get("lengths").values)
-                starts = np.cumsum(lengths) - lengths
-                words = np.asarray(get("words").values).view(np.uint64)
-                codes = unpack(get("codes").as_py())
-                c = np.zeros(len(words))
-                if get("at").is_valid:
-                    c[np.asarray(get("at").values)] = np.asarray(get("n").values)
-                single = (c + 0.5) / (total + 0.5 * (distinct + 1))
-                before, pair = pairs(words, codes, lengths)
-                unique, first, back = np.unique(pair, return_index=True, return_inverse=True)
-                a, b = before[first], codes[first]
-                level = (probe(shared.value, unique) if shared else
-                         np.frombuffer(b"".join(get("levels").as_py()), np.uint8))
-                follows = np.where(c[a] > 0, follow_chance(level, c[a], c[b], distinct), single[b])
-                mixed = np.log10(pair_weight * follows + (1 - pair_weight) * single[b])
-                yield record_batch(schema, [
-                    get("doc_ids").values, get("held_out").values, lengths,
-                    np.add.reduceat((c[codes] > 0).astype(np.int64), starts),
-                    np.full(len(lengths), total), np.add.reduceat(np.log10(single)[codes], starts),
-                    np.add.reduceat(mixed[back], starts)])
-
-    return asking.mapInArrow(
-        run, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
-             "base_score double, score double")
+    def score(block: pa.Table) -> pa.Table:
+        get = lambda name: block.column(name)[0]
+        lengths = np.asarray(get("lengths").values)
+        starts = np.cumsum(lengths) - lengths
+        words = np.asarray(get("words").values).view(np.uint64)
+        codes = unpack(get("codes").as_py())
+        c = np.zeros(len(words))
+        if get("at").is_valid:
+            c[np.asarray(get("at").values)] = np.asarray(get("n").values)
+        single = (c + 0.5) / (total + 0.5 * (distinct + 1))
+        before, pair = pairs(words, codes, lengths)
+        unique, first, back = np.unique(pair, return_index=True, return_inverse=True)
+        a, b = before[first], codes[first]
+        level = (probe(shared.value, unique) if shared else
+                 np.frombuffer(b"".join(get("levels").as_py()), np.uint8))
+        follows = np.where(c[a] > 0, follow_chance(level, c[a], c[b], distinct), single[b])
+        mixed = np.log10(pair_weight * follows + (1 - pair_weight) * single[b])
+        return pa.Table.from_batches([record_batch(schema, [
+            get("doc_ids").values, get("held_out").values, lengths,
+            np.add.reduceat((c[codes] > 0).astype(np.int64), starts),
+            np.full(len(lengths), total), np.add.reduceat(np.log10(single)[codes], starts),
+            np.add.reduceat(mixed[back], starts)])])
+
+    # Blocks are large, so each goes to its worker alone and not in a batch with others.
+    return asking.groupBy("block").applyInArrow(
+        score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
+               "base_score double, score double")
